@@ -1 +1 @@
-"""Column expressions for text, scores, times and JSON. All of them run inside the JVM."""
+"""Column expressions for text, scores, times and JSON."""

@@ -45,10 +45,14 @@ def from_percent(score: Column, top_score: float | Column = TOP_SCORE) -> Column
     return round_half_even(score / (PERCENT_TOP / top_score), 2)
 
 
+def within_scale(score: Column, top_score: float | Column = TOP_SCORE) -> Column:
+    """``score`` forced into the scale. Null stays null; zero is never negative."""
+    return F.when(score <= 0, 0.0).when(score > top_score, top_score).otherwise(score)
+
+
 def clamp_round(score: Column, top_score: float | Column = TOP_SCORE) -> Column:
-    """``score`` forced into the scale, to one place. Null stays null; zero is never negative."""
-    clamped = F.when(score <= 0, 0.0).when(score > top_score, top_score).otherwise(score)
-    return round_half_even(clamped, 1)
+    """``score`` as a clean score: within the scale, to one place."""
+    return round_half_even(within_scale(score, top_score), 1)
 
 
 def is_out_of_range(score: Column, top_score: float = TOP_SCORE) -> Column:

@@ -1,5 +1,9 @@
 """White space, keys and spellings."""
 
+import re
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +41,22 @@ def none_empty(*names: str) -> Column:
 def is_email(text: Column) -> Column:
     """Whether ``text`` could be an address, as opposed to a note such as 'sin correo'."""
     return text.contains("@")
+
+
+def fold_spelling(text: Column) -> Column:
+    """``text`` without accents, in lower case, with each run of white space as one space.
+
+    Spark has no Unicode normalization, so this runs in Python. Apply it to distinct values.
+    """
+
+    def fold(spelling: str) -> str:
+        decomposed = unicodedata.normalize("NFD", spelling)
+        bare = "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
+        return re.sub(r"\s+", " ", bare.lower())
+
+    @F.arrow_udf("string")
+    def fold_batch(spellings: pa.Array) -> pa.Array:
+        folded = [None if value is None else fold(value) for value in spellings.to_pylist()]
+        return pa.array(folded, pa.string())
+
+    return fold_batch(text)

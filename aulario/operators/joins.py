@@ -5,12 +5,14 @@ never on the optional side of an outer join. These operators cover the other cas
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.keyed import dedup_keep_first
-from aulario.operators.skew import hot_keys, join_hot
+from aulario.operators.skew import FINGERPRINT, hot_keys, join_hot
 from aulario.storage import scratch_folder
 
 BROADCAST_BYTES_OPTION = "spark.aulario.broadcastBytes"
@@ -34,14 +36,16 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    right = right.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
     salted_left, salted_right, salts = left, right.withColumn("_matched", F.lit(True)), []
+    paired = bool(split_left_by and split_right_by)
     if split_left_by:
-        hot = hot_keys(left, keys)
+        hot = hot_keys(left, keys, paired=paired)
         salted_left = _cut(salted_left, hot, keys, split_left_by, "_left_part")
         salted_right = _copy(salted_right, hot, keys, "_left_part")
         salts.append("_left_part")
     if split_right_by:
-        hot = hot_keys(right, keys)
+        hot = hot_keys(right, keys, paired=paired)
         salted_left = _copy(salted_left, hot, keys, "_right_part")
         salted_right = _cut(salted_right, hot, keys, split_right_by, "_right_part")
         salts.append("_right_part")
@@ -70,21 +74,20 @@ def lookup_join(
     """Attach a computed table with one row per key to many, possibly skewed, rows.
 
     ``lookup`` is written out at once, uncompressed, and measured. If it is small it is broadcast
-    and ``rows`` aren't shuffled at all. Otherwise this is a ``salted_join`` that cuts ``rows`` by
-    the column ``split_by``.
+    and ``rows`` aren't shuffled at all. Otherwise the hot keys of ``rows`` are cut by the column
+    ``split_by``, as in ``salted_join``.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "lookup") / "rows"
     lookup.write.option("parquet.enable.dictionary", False).parquet(folder.path, compression="none")
     stored = spark.read.schema(lookup.schema).parquet(folder.path)
-    if folder.size_bytes() <= broadcast_limit(rows):
+    limit = int(spark.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+    if folder.size_bytes() <= limit:
         return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how, split_left_by=split_by)
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The largest measured table, in bytes, that the session of ``rows`` allows to be broadcast."""
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+    hot, salted_keys = hot_keys(rows, keys), [*keys, "_part"]
+    # The copies are distinct already. Saying so lets Spark drop the join where it isn't needed.
+    copies = _copy(stored, hot, keys, "_part").dropDuplicates(salted_keys)
+    return _cut(rows, hot, keys, split_by, "_part").join(copies, salted_keys, how).drop("_part")
 
 
 def drop_hot_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,8 +97,8 @@ def drop_hot_orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str
     discard these rows too, but only after one task had gathered them all.
     """
     hot = hot_keys(children, keys)
-    with_parent = join_hot(parents.select(*keys), hot, keys, "inner").select("_hot_hash")
-    return join_hot(children, hot.join(with_parent, "_hot_hash", "anti"), keys, "anti")
+    with_parent = join_hot(parents.select(*keys), hot, keys, "inner").select(*FINGERPRINT)
+    return join_hot(children, hot.join(with_parent, FINGERPRINT, "anti"), keys, "anti")
 
 
 def nest_children(

@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,29 +13,40 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 100_000
 MAX_PARTS = 100_000
 
+FINGERPRINT = ["_hot_hash", "_hot_check"]
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
 
+def fingerprint(*values: Column | str) -> list[Column]:
+    """Two independent hashes, 96 bits in all, that stand for a key of any length."""
+    return [F.xxhash64(*values), F.hash(*values)]
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``_hot_hash`` and the number of ``_parts`` to cut into, for each key with too many rows.
 
-    The list is safe to broadcast: at most ``MAX_HOT_KEYS`` rows of two integers. It only steers
-    where rows are processed, so a key that is left off it or shares a hash still gets exact results.
+def hot_keys(rows: DataFrame, keys: Sequence[str], *, paired: bool = False) -> DataFrame:
+    """The ``FINGERPRINT`` of each key with too many rows, and the number of ``_parts`` it needs.
+
+    The list is safe to broadcast: at most ``MAX_HOT_KEYS`` rows of three integers. It only steers
+    where rows are processed, so a key that is left off it still gets exact results.
+
+    ``paired`` lowers the limit for rows that will each meet many others, since work then grows with
+    the square of a part's size.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+    if paired:
+        limit = min(limit, 5 * math.isqrt(limit))
     parts = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_PARTS))
     return (
-        rows.groupBy(key_hash(keys).alias("_hot_hash"))
+        rows.select(*fingerprint(*keys))
+        .toDF(*FINGERPRINT)
+        .groupBy(*FINGERPRINT)
         .count()
         .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), "_hot_hash")
+        .orderBy(F.desc("count"), *FINGERPRINT)
         .limit(MAX_HOT_KEYS)
-        .select("_hot_hash", parts.alias("_parts"))
+        .select(*FINGERPRINT, parts.alias("_parts"))
     )
 
 
 def join_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join ``rows`` with all or part of a ``hot_keys`` list, without shuffling them."""
-    return rows.join(F.broadcast(hot), key_hash(keys) == F.col("_hot_hash"), how)
+    same = [own == F.col(listed) for own, listed in zip(fingerprint(*keys), FINGERPRINT)]
+    return rows.join(F.broadcast(hot), same, how)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario import schemas
+from aulario.monitoring.monitor import last_per_run, run_records
 from aulario.operators.columns import union_all
 from aulario.plans import publish
 from aulario.plans.refresh import RejectedFilesError, Run, Target, refresh
@@ -16,7 +17,9 @@ from aulario.records.results import RESULT_COLUMNS
 from aulario.settings import Settings
 from aulario.sinks import exports
 from aulario.sinks.catalog import scratch_database, unique_database_name
+from aulario.sinks.jdbc import SqlDatabase
 from aulario.sources.deliveries import InputFolders
+from aulario.sources.landed import read_table
 from aulario.storage import scratch_folder
 
 # Queries that load twice see what had arrived by the start of 2025, and then everything.
@@ -131,3 +134,19 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         publish.publish(database, publish.landed_tables(records), records.settings.pass_mark)
     return publish.inventory(database)
+
+
+def external_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean tables, the final dataset and the run records into an outside SQL database.
+
+    Returns each table's number of rows as the database counts them. The database is the one named by
+    ``spark.aulario.jdbc.url``; only in local mode can an embedded one stand in for it.
+    """
+    database = SqlDatabase.of_session(spark)
+    database.replace_tables(publish.landed_tables(Records(spark, data_dir)), indexed="id_alumno")
+    reports = read_table(spark, data_dir, schemas.RUN_REPORTS)
+    database.upsert(schemas.MONITOR, last_per_run(run_records(reports)), "run_id")
+    return union_all(
+        database.row_count(name).select(F.lit(name).alias("table_name"), "row_count")
+        for name in (*publish.TABLES, schemas.MONITOR)
+    )

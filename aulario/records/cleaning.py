@@ -82,22 +82,29 @@ def delivery_ceiling() -> Column:
 
 
 def detect_rescale(
-    tidy: DataFrame, settings: Settings = DEFAULTS, delivery: str | None = "lote"
+    tidy: DataFrame,
+    settings: Settings = DEFAULTS,
+    delivery: str | None = "lote",
+    *,
+    whole: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rescaled``: whether a grade's score is to be read as a percentage.
 
     In ``auto`` mode each ``delivery`` decides from all of its scores; with ``None`` the whole table
-    is one delivery. Records of grade files already carry their delivery's ``scale_ceiling``.
+    is one delivery. Records of grade files already carry their delivery's ``scale_ceiling``. If
+    ``tidy`` holds only some of the grades, pass all of them as ``whole``.
     """
+    whole = tidy if whole is None else whole
     is_percent = scores.looks_like_percent(F.col("scale_ceiling"), settings.top_score)
     if settings.scale_mode != "auto":
         return tidy.withColumn("rescaled", F.lit(settings.scale_mode == "percent"))
     if "scale_ceiling" in tidy.columns:
         return tidy.withColumn("rescaled", is_percent).drop("scale_ceiling")
     if delivery is None:
-        return tidy.withColumn("rescaled", tidy.agg(delivery_ceiling()).select(is_percent).scalar())
+        decision = whole.agg(delivery_ceiling()).select(is_percent)
+        return tidy.withColumn("rescaled", decision.scalar())
     percent_deliveries = (
-        tidy.groupBy(delivery)
+        whole.groupBy(delivery)
         .agg(delivery_ceiling())
         .where(is_percent)
         .select(delivery, F.lit(True).alias("rescaled"))

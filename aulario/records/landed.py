@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.records import cleaning
+from aulario.records.results import student_results
 from aulario.schemas import ENROLLMENTS, GRADES, STUDENT_COLUMNS, STUDENTS
 from aulario.settings import DEFAULTS, Settings
 from aulario.sources.landed import read_table, received_before
@@ -50,3 +51,8 @@ class Records:
     @cached_property
     def enrollments(self) -> DataFrame:
         return cleaning.clean_enrollments(self.raw(ENROLLMENTS))
+
+    @cached_property
+    def results(self) -> DataFrame:
+        """Every student with their grade indicators and performance class."""
+        return student_results(self.students, self.grades, self.settings.pass_mark)

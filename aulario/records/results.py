@@ -130,3 +130,25 @@ def join_three_way(students: DataFrame, grades: DataFrame, enrollments: DataFram
 def of_known_students(per_student: DataFrame, students: DataFrame) -> DataFrame:
     """The rows whose student is in the roster. Aggregate first: this shuffles by student."""
     return per_student.join(students.select("id_alumno"), "id_alumno")
+
+
+def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The students of ``new`` results who aren't in ``old``, or whose mean or grade count differs."""
+    compared = {"mean": "promedio_general", "grades": "asignaturas_cursadas", "class": CLASS}
+    before, after = (
+        run.select("id_alumno", F.struct(*compared.values()).alias(side))
+        for side, run in (("old", old), ("new", new))
+    )
+    return (
+        after.join(before, "id_alumno", "left")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "id_alumno",
+            F.when(F.col("old").isNull(), "new").otherwise("changed").alias("change_type"),
+            *(
+                F.col(side)[name].alias(f"{side}_{label}")
+                for label, name in compared.items()
+                for side in ("old", "new")
+            ),
+        )
+    )

@@ -32,6 +32,8 @@ COURSE = ("id_alumno", "anio", "asignatura")
 TERMS = ("1", "2", "3", "4")
 ACTIVE = "Activa"
 WITHDRAWN = "Retirada"
+MORNING = "M"
+AFTERNOON = "T"
 
 RUNNING = "RUNNING"
 OK = "OK"

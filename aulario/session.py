@@ -29,6 +29,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM, as opposed to on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none waits on another's last task.
 

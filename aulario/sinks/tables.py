@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from aulario.operators.columns import union_all
 from aulario.operators.keyed import dedup_keep_first, same_key, upsert_by_key
 from aulario.sinks import versions
-from aulario.storage import Folder
+from aulario.storage import Folder, materialize
 
-# Upserts write only their own rows until this many versions are live; the next folds them in one.
+# An upsert writes only its own rows. Beyond this many live versions, they are folded into one.
 MAX_LIVE_VERSIONS = 8
 
 
@@ -32,7 +32,7 @@ class StoredTable:
         return any(versions.complete_versions(self.folder))
 
     def has_batch(self, batch: str | int | None) -> bool:
-        return batch is not None and any(versions.complete_versions(self.folder, str(batch)))
+        return self._written_by(batch) is not None
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
@@ -55,21 +55,30 @@ class StoredTable:
         self._schema = rows.schema
         return self._scan(path)
 
-    def append(self, rows: DataFrame, batch: str | int | None = None) -> None:
-        """Add ``rows`` without touching what is stored."""
-        if not self.has_batch(batch):
-            writer = rows.write.format("parquet")
-            versions.add_version(self.folder, writer, _label(batch), full=False)
-            self._schema = rows.schema
+    def append(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
+        """Add ``rows`` without touching what is stored, and return them as stored.
 
-    def upsert(self, rows: DataFrame, batch: str | int | None = None) -> None:
-        """Insert ``rows``, which have one row per key, or replace the whole rows of their keys."""
+        If ``batch`` was written before, this returns the rows that it wrote then.
+        """
+        written = self._written_by(batch)
+        if written:
+            return self._scan((self.folder / written.name).path)
+        writer = rows.write.format("parquet")
+        path = versions.add_version(self.folder, writer, _label(batch), full=False)
+        self._schema = rows.schema
+        return self._scan(path)
+
+    def upsert(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
+        """Insert ``rows``, which have one row per key, or replace the whole rows of their keys.
+
+        Returns what ``append`` does.
+        """
         if not self.keys:
             raise ValueError(f"the table in {self.folder.path} has no key to upsert by")
-        if len(versions.live_versions(self.folder)) < MAX_LIVE_VERSIONS:
-            self.append(rows, batch)
-        elif not self.has_batch(batch):
-            self.replace(upsert_by_key(self.read(), rows, self.keys), batch)
+        changes = self.append(rows, batch)
+        if len(versions.live_versions(self.folder)) > MAX_LIVE_VERSIONS:
+            self.replace(self.read())
+        return changes
 
     def merge(
         self,
@@ -79,14 +88,24 @@ class StoredTable:
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
-        ``combine`` must return one row per key, with the columns that it was given.
+        ``combine`` must return one row per key, with the columns that it was given, and must
+        give the same result whether rows are combined at once or in stages.
         """
+        if self.has_batch(batch):
+            return
         if self.exists():
+            # Once its size is known, a small batch finds its rows without shuffling the table.
+            rows = materialize(combine(rows))
             matching = same_key("old", "new", self.keys)
             stored = self.read().alias("old").join(rows.alias("new"), matching, "semi")
             rows = rows.unionByName(stored)
         self.upsert(combine(rows), batch)
 
+    def _written_by(self, batch: str | int | None) -> versions.Version | None:
+        if batch is None:
+            return None
+        return next(versions.complete_versions(self.folder, str(batch)), None)
+
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.folder.spark.read
         rows = (reader if self._schema is None else reader.schema(self._schema)).parquet(*paths)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.functions.times import to_utc
+from aulario.operators.columns import union_all
 from aulario.schemas import ENROLLMENTS, GRADES, SOURCES, STUDENTS
 from aulario.sources import enrollment_xml, grade_json, roster_csv
 from aulario.sources.landed import received_before, table_path
@@ -25,6 +27,23 @@ def as_file_table(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file table of a folder with its subfolders, a file or a glob pattern.
+
+    Spark lists an empty file but yields no row for it. Such files are added from the listing, without
+    a time of arrival, so that they are reported like any other unusable file.
+    """
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    empty = (
+        listing.select(F.regexp_replace(listed_path, r"\A(\w+):///", "$1:/").alias("path"))
+        .join(scan.select("path"), "path", "anti")
+        .withColumn("content", F.lit("").cast("binary"))
+    )
+    return as_file_table(union_all([scan, empty]))
+
+
 @dataclass(frozen=True)
 class InputFolders:
     """Where the roster, grade and enrollment files lie.
@@ -51,10 +70,7 @@ class InputFolders:
     def files(self, spark: SparkSession, source: str) -> DataFrame:
         """One row per file of ``source``, with its whole content."""
         path = {STUDENTS: self.students, GRADES: self.grades, ENROLLMENTS: self.enrollments}[source]
-        if self.packed:
-            files = spark.read.parquet(path)
-        else:
-            files = as_file_table(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+        files = spark.read.parquet(path) if self.packed else read_loose_files(spark, path)
         return files.where(received_before(self.cutoff)) if self.cutoff else files
 
     def parsed(self, spark: SparkSession, source: str) -> DataFrame:

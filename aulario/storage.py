@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aulario.session import is_single_process
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -62,7 +64,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="aulario-"))
     return context.getCheckpointDir()
@@ -75,12 +77,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     The result has no lineage, survives the loss of any executor, and gives the planner a real size.
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
