@@ -1,6 +1,6 @@
 """How students' results move over terms and years."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aulario.functions.scores import (
@@ -12,13 +12,14 @@ from aulario.functions.scores import (
     tenths,
 )
 from aulario.functions.times import is_calendar_year
+from aulario.operators.columns import where_computed
 from aulario.records.results import of_known_students
 from aulario.schemas import STUDENT_YEAR, TERMS
 from aulario.settings import PASS_MARK
 
 
-def _dated_scores(grades: DataFrame) -> DataFrame:
-    return grades.where(F.col("nota").isNotNull() & is_calendar_year(F.col("anio")))
+def _is_dated_score() -> Column:
+    return F.col("nota").isNotNull() & is_calendar_year(F.col("anio"))
 
 
 def _terms_in_order() -> WindowSpec:
@@ -28,8 +29,7 @@ def _terms_in_order() -> WindowSpec:
 def term_trend(students: DataFrame, grades: DataFrame) -> DataFrame:
     """Each student's mean per term, their mean to date, and the change since their previous term."""
     terms = (
-        _dated_scores(grades)
-        .where(F.col("periodo").isin(*TERMS))
+        where_computed(grades, _is_dated_score() & F.col("periodo").isin(*TERMS))
         .groupBy(*STUDENT_YEAR, "periodo")
         .agg(F.count("*").alias("scores"), F.sum(tenths()).alias("total"))
     )
@@ -73,7 +73,7 @@ def failing_streaks(trend: DataFrame, pass_mark: float = PASS_MARK, min_terms: i
 def class_transitions(students: DataFrame, grades: DataFrame) -> DataFrame:
     """How many of each year's students in each class are in each class the year after."""
     years = (
-        _dated_scores(grades)
+        where_computed(grades, _is_dated_score())
         .groupBy(*STUDENT_YEAR)
         .agg(classify_bands(rounded_average()).alias("from_class"))
     )

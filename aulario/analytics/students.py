@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.scores import AT_RISK, exact_mean, rounded_average
 from aulario.functions.text import none_empty
+from aulario.operators.columns import where_computed
 from aulario.operators.joins import lookup_join
 from aulario.operators.keyed import dedup_keep_first, top_per_key
 from aulario.operators.percentiles import histogram
@@ -14,7 +15,7 @@ from aulario.schemas import ACTIVE, COURSE, TERMS
 from aulario.settings import PASS_MARK
 from aulario.storage import materialize
 
-REVIEW_PERCENTILES = (10, 25, 50, 75, 90)
+MEAN_PERCENTILES = (10, 25, 50, 75, 90)
 
 
 def class_distribution(student_results: DataFrame) -> DataFrame:
@@ -56,9 +57,9 @@ def class_ranking(student_results: DataFrame) -> DataFrame:
 
 
 def mean_quantiles(student_results: DataFrame) -> DataFrame:
-    """``REVIEW_PERCENTILES`` of the students' means in each level, to a thousandth in rank."""
-    shares = [percent / 100 for percent in REVIEW_PERCENTILES]
-    quantiles = F.arrays_zip(F.lit(list(REVIEW_PERCENTILES)).alias("pct"), "approx_mean")
+    """``MEAN_PERCENTILES`` of the students' means in each level, to a thousandth in rank."""
+    shares = [percent / 100 for percent in MEAN_PERCENTILES]
+    quantiles = F.arrays_zip(F.lit(list(MEAN_PERCENTILES)).alias("pct"), "approx_mean")
     return (
         student_results.dropna(subset=["promedio_general"])
         .groupBy("grado")
@@ -86,7 +87,7 @@ def honor_roll(
 ) -> DataFrame:
     """The best students of each subject and year, among those with enough scores in it."""
     candidates = (
-        grades.where(none_empty(*COURSE))
+        where_computed(grades, none_empty(*COURSE))
         .groupBy(*COURSE)
         .agg(F.count("nota").alias("scores"), rounded_average().alias("mean_score"))
         .where(F.col("scores") >= min_scores)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.scores import exact_average, exact_mean, tenths
 from aulario.functions.text import none_empty
+from aulario.operators.columns import where_computed
 from aulario.operators.joins import lookup_join, salted_join
 from aulario.records.results import of_known_students
 from aulario.schemas import COURSE, STUDENT_YEAR
@@ -18,7 +19,7 @@ from aulario.storage import materialize
 def _subject_totals(students: DataFrame, grades: DataFrame) -> DataFrame:
     """The number of ``scores`` and their ``total`` in tenths, per known student and named subject."""
     totals = (
-        grades.where(F.col("nota").isNotNull() & none_empty("id_alumno", "asignatura"))
+        where_computed(grades, F.col("nota").isNotNull() & none_empty("id_alumno", "asignatura"))
         .groupBy("id_alumno", "asignatura")
         .agg(F.count("*").alias("scores"), F.sum(tenths()).alias("total"))
     )
@@ -101,7 +102,7 @@ def failed_together(
     A case is a student's year with at least one failed subject.
     """
     failed = (
-        grades.where(none_empty(*COURSE))
+        where_computed(grades, none_empty(*COURSE))
         .groupBy(*COURSE)
         .agg(exact_average().alias("mean"))
         .where(F.col("mean") < pass_mark)

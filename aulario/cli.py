@@ -1,4 +1,4 @@
-"""The command line: run the daily refresh, check delivered files, or run a ready-made query."""
+"""The command line: run the daily refresh, check delivered files, and query the results."""
 
 import argparse
 import dataclasses
@@ -48,14 +48,17 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--enrollments", required=True, help="folder, file or glob of enrollment XML")
     inputs.add_argument("--packed", action="store_true", help="inputs are Parquet, one file per row")
 
-    job = add("refresh", _refresh, inputs)
-    job.add_argument("--output", required=True, help="folder for tables, exports, monitor and log")
-    job.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database to publish in")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--output", required=True, help="folder of tables, exports and run records")
+    target.add_argument("--database", default=DEFAULT_DATABASE, help="their name in the catalog")
+
+    job = add("refresh", _refresh, inputs, target)
     job.add_argument("--settings", help="YAML file with the pass mark and the scale")
     job.add_argument("--strict", action="store_true", help="fail if any source file is rejected")
     job.add_argument("--run-id", help="the run's id; an earlier id finishes that run from its stage")
 
     add("validate", _validate, inputs)
+    add("sql", _sql, target).add_argument("statement", help="a Spark SQL query")
     add("list", _list)
 
     query = add("query", _query)
@@ -92,6 +95,14 @@ def _validate(arguments: argparse.Namespace) -> int:
     return 1
 
 
+def _sql(arguments: argparse.Namespace) -> int:
+    """Preview a SQL query on the published tables, the report views and etl_monitor."""
+    spark = start_session()
+    Target(spark, arguments.output, arguments.database).open_for_sql()
+    spark.sql(arguments.statement).show(_SHOWN_ROWS, truncate=False)
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     """Name the ready-made queries."""
     for name, query in all_queries().items():

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aulario.functions.text import WHITE_SPACE_CLASS
+from aulario.functions.text import WHITE_SPACE_CLASS, ends_between
 from aulario.settings import TOP_SCORE
 
 PERCENT_TOP = 100.0
@@ -31,7 +31,10 @@ _PADDED_DECIMAL = rf"\A{WHITE_SPACE_CLASS}*+({_DECIMAL}){WHITE_SPACE_CLASS}*+\z"
 
 def coerce_numeric(text: Column) -> Column:
     """The plain decimal number in ``text``, else null. A bare cast would take '4.5d' and 'NaN'."""
-    return F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double")
+    # Between two digits a cast takes nothing but decimals and hexadecimals, which start with 0x.
+    is_plain = ends_between(text, "0", "9") & ~text.between("0:", "0~")
+    number = F.when(is_plain, text).otherwise(F.regexp_extract(text, _PADDED_DECIMAL, 1))
+    return number.try_cast("double")
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -12,11 +12,19 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
+def ends_between(text: Column, low: str, high: str) -> Column:
+    """A quick test that ``text`` starts and ends with ASCII characters from ``low`` to ``high``.
+
+    It is for choosing a fast path, and may say no when the first character is ``high`` itself.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between(low, high) & last_byte.between(low.encode(), high.encode())
+
+
 def strip(text: Column) -> Column:
     """``text`` without Unicode white space at either end. Null stays null."""
     # Trimming against a set of characters is slow, and most values plainly don't need it.
-    printable_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(printable_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(ends_between(text, "!", "~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def or_empty(text: Column) -> Column:

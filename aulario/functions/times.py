@@ -70,7 +70,8 @@ def to_utc(instant: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, to the microsecond."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    microseconds = F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return microseconds / 1e6
 
 
 def month_start(moment: Column) -> Column:

@@ -181,7 +181,7 @@ def _first_id() -> Column:
 def merge_pupils(linked: DataFrame) -> DataFrame:
     """One record per pupil of ``link_rows``: their first id and the latest value of each field.
 
-    ``match_probability`` is the lowest of the rows', so that doubtful merges can be reviewed first.
+    ``match_probability`` is the lowest of the rows', so that doubtful merges can be checked first.
     """
     return (
         linked.groupBy("pupil")

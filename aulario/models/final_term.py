@@ -1,12 +1,13 @@
 """A student's last-term score in a subject, predicted from the three terms before it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.functions.scores import exact_average, exact_mean, tenths, within_scale
 from aulario.functions.text import none_empty
 from aulario.functions.times import is_calendar_year
 from aulario.models.linear import LinearModel, fit_regression
+from aulario.operators.columns import where_computed
 from aulario.schemas import COURSE, STUDENT_YEAR, TERMS
 from aulario.settings import TOP_SCORE
 
@@ -18,27 +19,25 @@ def examples(grades: DataFrame) -> DataFrame:
 
     ``actual`` is the last term's mean, and null while that is still to come. No feature uses it.
     """
-    *earlier_terms, last_term = TERMS
-
-    def in_terms(*terms: str) -> Column:
-        return F.when(F.col("periodo").isin(*terms), F.col("nota"))
-
-    earlier = in_terms(*earlier_terms)
+    terms = {"earlier": TERMS[:-1], "latest": TERMS[-2:-1], "last": TERMS[-1:]}
+    scores = {name: F.when(F.col("periodo").isin(*terms[name]), F.col("nota")) for name in terms}
     student = Window.partitionBy(*STUDENT_YEAR)
+    student_mean = exact_mean(F.sum("total").over(student), F.sum("scores").over(student))
     return (
-        grades.where(none_empty(*COURSE) & is_calendar_year(F.col("anio")))
+        where_computed(grades, none_empty(*COURSE) & is_calendar_year(F.col("anio")))
+        .withColumns(scores)
         .groupBy(*COURSE)
         .agg(
-            F.sum(tenths(earlier)).alias("total"),
-            F.count(earlier).alias("scores"),
-            exact_average(earlier).alias("earlier_mean"),
-            F.max(earlier).alias("earlier_best"),
-            F.min(earlier).alias("earlier_worst"),
-            F.coalesce(exact_average(in_terms(earlier_terms[-1])), exact_average(earlier)).alias("latest_mean"),
-            exact_average(in_terms(last_term)).alias("actual"),
+            F.sum(tenths("earlier")).alias("total"),
+            F.count("earlier").alias("scores"),
+            F.max("earlier").alias("earlier_best"),
+            F.min("earlier").alias("earlier_worst"),
+            exact_average("latest").alias("latest_mean"),
+            exact_average("last").alias("actual"),
         )
         .where(F.col("scores") > 0)
-        .withColumn("student_mean", exact_mean(F.sum("total").over(student), F.sum("scores").over(student)))
+        .withColumns({"earlier_mean": exact_mean("total", "scores"), "student_mean": student_mean})
+        .withColumn("latest_mean", F.coalesce("latest_mean", "earlier_mean"))
         .select(*COURSE, *FEATURES, "actual")
     )
 

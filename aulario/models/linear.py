@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aulario.operators.columns import single_row
 from aulario.sinks.tables import StoredTable
 from aulario.storage import Folder
 
@@ -38,8 +39,7 @@ class LinearModel:
     def save(self, folder: Folder) -> None:
         """Store the model as a one-row table, replacing an earlier one."""
         values = {"intercept": self.intercept, **self.weights}
-        columns = (F.lit(float(value)).alias(name) for name, value in values.items())
-        StoredTable(folder).replace(folder.spark.range(1, numPartitions=1).select(*columns))
+        StoredTable(folder).replace(single_row(folder.spark, values))
 
     @classmethod
     def load(cls, folder: Folder) -> LinearModel:

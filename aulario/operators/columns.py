@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.functions.text import is_blank, normalize_key
+from aulario.functions.text import normalize_key
 
 
 def require_columns(rows: DataFrame, source: str, *required: str | tuple[str, ...]) -> DataFrame:
@@ -36,10 +36,10 @@ def trim_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def rename_aliases(rows: DataFrame, name_of_alias: Mapping[str, str]) -> DataFrame:
-    """Fold alternative column names into the usual ones. With both, the alias fills blanks."""
+    """Fold alternative column names into the usual ones. With both, the alias fills null and ``''``."""
     for alias, name in name_of_alias.items():
         if {alias, name} <= set(rows.columns):
-            value = F.when(is_blank(F.col(name)), F.col(alias)).otherwise(F.col(name))
+            value = F.when(F.col(name) != "", F.col(name)).otherwise(F.col(alias))
             rows = rows.withColumn(name, value).drop(alias)
         else:
             rows = rows.withColumnRenamed(alias, name)
@@ -67,6 +67,12 @@ def suffix_clashes(
     )
 
 
+def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    """A table of one row, made inside the JVM."""
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``tables``, matched by column name; a column that a table lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
@@ -79,3 +85,13 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     a generator's output alone.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a condition on cleaned or parsed columns, which no scan could make use of.
+
+    An ordinary filter is pushed below those columns and computes them all over again. That can also
+    grow the generated code beyond what the JVM compiles, making the whole stage many times slower.
+    """
+    once_if_kept = F.when(condition, F.array(F.lit(True)))
+    return rows.withColumn("_kept", F.explode(once_if_kept)).drop("_kept")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aulario.operators.keyed import dedup_keep_first
 from aulario.operators.skew import FINGERPRINT, hot_keys, join_hot
-from aulario.storage import scratch_folder
+from aulario.storage import materialize, scratch_folder
 
 BROADCAST_BYTES_OPTION = "spark.aulario.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -84,7 +84,7 @@ def lookup_join(
     limit = int(spark.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
     if folder.size_bytes() <= limit:
         return rows.join(F.broadcast(stored), list(keys), how)
-    hot, salted_keys = hot_keys(rows, keys), [*keys, "_part"]
+    hot, salted_keys = materialize(hot_keys(rows, keys)), [*keys, "_part"]
     # The copies are distinct already. Saying so lets Spark drop the join where it isn't needed.
     copies = _copy(stored, hot, keys, "_part").dropDuplicates(salted_keys)
     return _cut(rows, hot, keys, split_by, "_part").join(copies, salted_keys, how).drop("_part")

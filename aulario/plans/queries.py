@@ -86,7 +86,7 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(target, RESUMED_RUN)
     run.extract(inputs)
     run.transform()
-    run.store([schemas.STUDENTS])
+    run.store(schemas.STUDENTS)
 
     refresh(inputs, target, run_id=RESUMED_RUN)
     outputs = {

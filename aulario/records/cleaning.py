@@ -29,7 +29,7 @@ from aulario.schemas import (
 from aulario.settings import DEFAULTS, Settings
 
 STRIPPED_ROSTER_FIELDS = ("id_alumno", "nombre", "apellido", "correo")
-STRIPPED_GRADE_FIELDS = ("id_alumno", "asignatura", "periodo", "anio")
+STRIPPED_GRADE_FIELDS = ("id_alumno", "asignatura", "materia", "periodo", "anio")
 GRADE_ALIASES = {"materia": "asignatura"}
 
 
@@ -62,10 +62,10 @@ def tidy_grades(grades: DataFrame) -> DataFrame:
 
     The score as typed becomes ``raw_nota``, and the number in it ``parsed_score``.
     """
-    rows = rename_aliases(require_columns(grades, GRADES, *REQUIRED_GRADE_FIELDS), GRADE_ALIASES)
+    rows = add_absent(require_columns(grades, GRADES, *REQUIRED_GRADE_FIELDS), ["periodo"])
     typed = F.col("nota").cast("string")
     return (
-        trim_text(add_absent(rows, ["periodo"]), STRIPPED_GRADE_FIELDS)
+        rename_aliases(trim_text(rows, STRIPPED_GRADE_FIELDS), GRADE_ALIASES)
         .withColumns({"raw_nota": typed, "parsed_score": scores.coerce_numeric(typed)})
         .drop("nota")
     )

@@ -63,6 +63,11 @@ def student_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.student_documents(records.students, records.grades, records.enrollments)
 
 
+def student_grade_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id's grades in documents of a thousand, for stores that limit a document's size."""
+    return documents.grade_pages(Records(spark, data_dir).grades)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the final dataset as CSV, and return it as an analyst would read it."""
     dataset = final_dataset(spark, data_dir)

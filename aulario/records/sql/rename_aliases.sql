@@ -1,3 +1 @@
-SELECT fila,
-    if(trim(coalesce(asignatura, ''), (FROM white_space)) = '', materia, asignatura) AS asignatura
-FROM calificaciones
+SELECT fila, asignatura FROM tidy_grades

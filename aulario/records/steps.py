@@ -32,7 +32,7 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grade's subject, under whichever of its two names it was sent."""
-    grades = read_table(spark, data_dir, GRADES)
+    grades = columns.trim_text(read_table(spark, data_dir, GRADES), cleaning.STRIPPED_GRADE_FIELDS)
     return columns.rename_aliases(grades, cleaning.GRADE_ALIASES).select("fila", "asignatura")
 
 

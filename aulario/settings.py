@@ -73,7 +73,10 @@ class Settings:
             import yaml
         except ImportError as error:
             raise ImportError("reading a settings file needs the PyYAML package") from error
-        values = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
+        try:
+            values = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
+        except yaml.YAMLError as error:
+            raise ValueError(f"{path} isn't valid YAML: {error}") from error
         if not isinstance(values, dict):
             raise ValueError(f"{path} must hold 'key: value' pairs")
         return cls.from_mapping(values)

@@ -34,7 +34,11 @@ def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
     a time of arrival, so that they are reported like any other unusable file.
     """
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    uris = scan.inputFiles()
+    if not uris:
+        # Far likelier a wrong path or a failed transfer than a reason to publish empty tables.
+        raise FileNotFoundError(f"there are no files in {path}")
+    listing = spark.createDataFrame(pa.table({"uri": uris}))
     listed_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     empty = (
         listing.select(F.regexp_replace(listed_path, r"\A(\w+):///", "$1:/").alias("path"))

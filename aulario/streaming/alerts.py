@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.functions.text import is_email, none_empty
-from aulario.operators.columns import union_all
+from aulario.operators.columns import union_all, where_computed
 from aulario.operators.keyed import top_per_key
 from aulario.records.cleaning import score_as, tidy_grades
 from aulario.schemas import COURSE, STUDENT_YEAR
@@ -19,7 +19,8 @@ ALERT_SUBJECTS = 3
 
 def _failing(arrivals: DataFrame, settings: Settings) -> DataFrame:
     nota = score_as(settings.scale_mode == "percent", settings.top_score)
-    return tidy_grades(arrivals).withColumn("nota", nota).where(F.col("nota") < settings.pass_mark)
+    grades = tidy_grades(arrivals).withColumn("nota", nota)
+    return where_computed(grades, F.col("nota") < settings.pass_mark)
 
 
 class FailingGradeNotices(StreamingJob):
@@ -69,7 +70,7 @@ class RiskAlerts(StreamingJob):
         return self._alerts.read()
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        failing = _failing(arrivals, self.settings).where(none_empty(*COURSE))
+        failing = where_computed(_failing(arrivals, self.settings), none_empty(*COURSE))
         return failing.select(*COURSE, "fila", "recibido").writeStream.foreachBatch(self._apply)
 
     def _apply(self, failing: DataFrame, batch: int) -> None:

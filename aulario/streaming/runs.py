@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.functions.times import parse_time, seconds_between
+from aulario.operators.columns import where_computed
 from aulario.operators.keyed import dedup_keep_first
 from aulario.operators.temporal import as_of_join
 from aulario.schemas import OK
@@ -61,15 +62,17 @@ class ExportMatcher(StreamingJob):
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
         succeeded = log_lines.text_of("status") == OK
-        events = log_lines.parse_lines(arrivals).select(
+        lines = log_lines.parse_lines(arrivals).withColumn("ts", log_lines.text_of("ts"))
+        events = lines.select(
             "linea_id",
             "log_path",
-            F.coalesce(parse_time(log_lines.text_of("ts")), "recibido").alias("moment"),
+            F.coalesce(parse_time(F.col("ts")), "recibido").alias("moment"),
             F.when(succeeded, log_lines.run_id()).alias("run_id"),
             (log_lines.text_of("event") == log_lines.EXPORT_EVENT).alias("is_export"),
         )
-        relevant = events.where(F.col("run_id").isNotNull() | F.col("is_export"))
-        return relevant.withColumn("slot", _slot(F.col("moment"))).writeStream.foreachBatch(self._apply)
+        relevant = where_computed(events, F.col("run_id").isNotNull() | F.col("is_export"))
+        slotted = relevant.withColumn("slot", _slot(F.col("moment")))
+        return slotted.writeStream.foreachBatch(self._apply)
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
         new, events = self._events.append(arrived, batch), self._events.read()

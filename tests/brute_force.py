@@ -31,7 +31,7 @@ class Reading(NamedTuple):
 
 def read_roster(text: str) -> Reading:
     # The closing line is swallowed by a quote that is left open.
-    closed = io.StringIO(text.removeprefix("﻿") + "\n\0closing", newline="")
+    closed = io.StringIO(text.removeprefix("\ufeff") + "\n\0closing", newline="")
     *lines, last = filter(None, csv.reader(closed))
     header, *rows = lines or [[]]
     if last != ["\0closing"] or any(len(row) > len(header) for row in rows):

@@ -51,7 +51,7 @@ COLUMNS = {
 
 ROSTER_FILES = [
     "id_alumno,nombre,apellido,grado,correo,fecha_nacimiento\n007,Ana,NA, 7,,2012-2-30\nS1,Luz\n",
-    '﻿nombre,id_alumno,sede,id_alumno\r\n"Ro, ""Rí""\r\nsa", S1 ,Norte,X\r\n\r\nEva,S2\r\n',
+    '\ufeffnombre,id_alumno,sede,id_alumno\r\n"Ro, ""Rí""\r\nsa", S1 ,Norte,X\r\n\r\nEva,S2\r\n',
     'id_alumno,nombre,Anio,año escolar\nS3,d"Or,2020,"a"b\n \n""\nS4," NA",null,x\\\nS1,Otra',
     '"id_alumno"',
     "id_alumno\nS1\nS2\n",
@@ -98,7 +98,8 @@ ENROLLMENT_FILES = [
     b"<m><matricula><id_alumno>S2</id_alumno></matricula><matricula>",
     b"<m><matricula><id_alumno>S2 & S3</id_alumno></matricula></m>",
     b"<m>\nS2\n2025\nActiva\nT\n</m>",
-    "# título\r\nS3 2024\x85 Activa \r\n\r\nM\nS4\n2024\nS9\n2025\nActiva\nT\nS1\n2024\n".encode(),
+    "# título\r\nS3\u20282024\x85 Activa\u00a0\r\n\r\nM\n"
+    "S4\n2024\nS9\n2025\nActiva\nT\nS1\n2024\n".encode(),
     b"S-1\n2024\n2025\nActiva\nM\nS\xfe1\n20245\nActiva\nM",
     b"\xff\xfe",
     b"",
@@ -137,7 +138,7 @@ class _Maker:
 
     def student(self, known: int = 24):
         ids = [f"S{number}" for number in range(known)]
-        return self.pick("S1", ids, [None, "", " \t", "s2", " S3\x1f", "S4　", "Ñ𝒳"])
+        return self.pick("S1", ids, [None, "", " \t", "s2", "\u00a0S3\x1f", "S4\u3000", "Ñ𝒳"])
 
     def year(self):
         return self.pick("2025", ["2022", "2024", "2025"], [None, "24", " 2023", "２０２４"])
@@ -169,14 +170,14 @@ class _Maker:
             score = self.pick("55", [str(self.random.randrange(10001) / 100)], odd)
         else:
             bad = [None, " ", "4,5", "NaN", "4.5d", "0x1p2", "Infinity", "٤", ".", "4.5\n1"]
-            odd = ["-0.2", "-0.0", " .5 ", "+4.", "5.1", "1e3", "2.95", *bad * (delivery % 3 == 0)]
+            odd = ["-0.2", "-0.0", " .5\u00a0", "+4.", "5.1", "1e3", "2.95", *bad * (delivery % 3 == 0)]
             score = self.pick("2.5", [str(self.random.randrange(101) / 20)], odd)
         subjects = ["Física", "Música", "Álgebra"]
         return {
             "lote": delivery,
             "id_alumno": self.student(),
-            "asignatura": self.pick("Arte", subjects, [None, " ", "FÍSICA", "Física", " Arte"]),
-            "materia": self.pick(None, ["Ed. Física", "ed.  fisica"]),
+            "asignatura": self.pick("Arte", subjects, [None, " ", "FÍSICA", "Fi\u0301sica", " Arte"]),
+            "materia": self.pick(None, ["Ed. Física", "ed.\u00a0 fisica"]),
             "periodo": self.pick("1", "234", [None, "P3", " 4", "1.0"]),
             "nota": score,
             "anio": self.year(),
@@ -230,7 +231,12 @@ class _Maker:
 
     def files(self, contents: list) -> list[dict]:
         return [
-            {"archivo_id": number, "ruta": f"entrada/{number % 4}", "contenido": content, "recibido": self.moment()}
+            {
+                "archivo_id": number,
+                "ruta": f"entrada/{number % 4}",
+                "contenido": content,
+                "recibido": self.moment(),
+            }
             for number, content in enumerate(contents)
         ]
 

@@ -104,5 +104,6 @@ def test_times_ignore_the_session_zone(spark):
     start = F.lit("2025-03-09 01:30:00.000001").cast("timestamp_ntz")
     elapsed = evaluate(spark, lambda end: times.seconds_between(start, end), moments[:1], "timestamp_ntz")
     assert elapsed == [3599.999999]
-    instants = evaluate(spark, lambda text: times.to_utc(text.cast("timestamp")), ["2025-03-09T02:30:00.000007Z"])
+    zoned = ["2025-03-09T02:30:00.000007Z"]
+    instants = evaluate(spark, lambda value: times.to_utc(value.cast("timestamp")), zoned)
     assert instants == [datetime(2025, 3, 9, 2, 30, 0, 7)]

@@ -93,7 +93,8 @@ def test_estimates_beat_subject_means_without_seeing_held_out_scores(records):
     found = table(missing_scores.estimate_scores(records.grades).orderBy("fila"))
     training = table(records.grades.where("fila % 10 <> 0").select("asignatura", "nota"))
     held_out = found[found.kind == "held_out"]
-    baseline = held_out.asignatura.map(training.groupby("asignatura").nota.mean()).fillna(training.nota.mean())
+    subject_means = training.groupby("asignatura").nota.mean()
+    baseline = held_out.asignatura.map(subject_means).fillna(training.nota.mean())
     assert rmse(held_out.estimate - held_out.nota) <= 0.9 * rmse(baseline - held_out.nota)
 
     zeroed = F.col("nota") * (F.col("fila") % 10 != 0).cast("int")

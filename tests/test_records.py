@@ -136,3 +136,11 @@ def test_a_roster_column_that_clashes_with_an_enrollment_column_is_suffixed(spar
     roster = frame(spark, "id_alumno string, estado string", [("S1", "Soltero")])
     joined = results.join_enrollments(roster, enrollments(spark, ("S1", "Activa")))
     assert tuples(joined.select("estado_x", "estado_y")) == [("Soltero", "Activa")]
+
+
+def test_pages_hold_all_grades_in_source_order(spark, either_size):
+    scores = [tenths / 10 for tenths in range(50, 0, -1)]
+    pages = documents.grade_pages(grades(spark, {"S1": scores, "S2": [1.0]}), page_size=7)
+    expected = [("S1", start // 7 + 1, scores[start : start + 7]) for start in range(0, 50, 7)]
+    found = pages.select("id_alumno", "page", "calificaciones.nota")
+    assert_rows(found, [*expected, ("S2", 1, [1.0])])

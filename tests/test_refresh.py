@@ -2,6 +2,8 @@
 
 import json
 import re
+import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,8 @@ from aulario.sources.deliveries import InputFolders
 from tests.support import assert_rows, dicts, tuples
 
 FILES = {
-    "alumnos/a/alumnos.csv": "id_alumno,nombre,fecha_nacimiento,acudiente\n007,Íñigo,5/2/2013,Rut\nS2,Eva,ayer,\n",
+    "alumnos/a/alumnos.csv": "id_alumno,nombre,fecha_nacimiento,acudiente\n"
+    "007,Íñigo,5/2/2013,Rut\nS2,Eva,ayer,\n",
     "alumnos/b/alumnos.csv": "id_alumno,nombre,estado\n 007,Otro,x\nS3,Luz,y\n",
     "notas/1.json": '[{"id_alumno": "007", "asignatura": "Arte", "periodo": 1, "nota": 64}]',
     "notas/2.json": '{"calificaciones": [{"id_alumno": "007", "materia": "Arte", "nota": 4.5},'
@@ -91,6 +94,27 @@ def test_a_second_run_repeats_the_data_and_adds_a_record(inputs, target):
     assert tuples(view.select("asignaturas_aprobadas", "asignaturas_reprobadas")) == [(1, 1)]
 
 
+def test_another_catalog_gets_the_last_complete_publication(inputs, target):
+    refresh(inputs, target, Settings(pass_mark=4))
+    (Path(inputs.students) / "c.csv").write_text("id_alumno\nS4\n")
+    unfinished = Run(target, "unfinished")
+    unfinished.extract(inputs)
+    unfinished.store("alumnos")
+
+    session = target.spark.newSession()
+    Target(session, target.folder.path, unique_database_name()).open_for_sql()
+    totals = "SELECT count(*), sum(asignaturas_aprobadas) FROM vista_rendimiento_alumno"
+    assert tuples(session.sql(totals)) == [(3, 1)]
+    assert tuples(session.sql("SELECT status FROM etl_monitor")) == [("OK",)]
+
+
+def test_a_killed_run_stays_visible_as_running(inputs, target, monkeypatch):
+    monkeypatch.setattr(Run, "transform", lambda _: sys.exit())
+    with pytest.raises(SystemExit):
+        refresh(inputs, target)
+    assert tuples(target.monitor.read().select("status", "end_ts")) == [("RUNNING", None)]
+
+
 def test_a_failed_run_is_finished_from_its_stage_without_the_input(inputs, target, monkeypatch):
     def lose_the_cluster(_):
         raise ConnectionError("made-up outage")
@@ -128,6 +152,11 @@ def test_an_empty_file_in_a_folder_is_rejected(inputs, target):
         refresh(inputs, target, Settings(strict=True))
 
 
+def test_a_folder_without_files_fails_the_run(inputs, target, tmp_path_factory):
+    with pytest.raises(FileNotFoundError, match="no files"):
+        refresh(replace(inputs, grades=str(tmp_path_factory.mktemp("unmounted"))), target)
+
+
 def test_command_line(spark, inputs, target, small_data_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda: spark)
     folders = ["--students", inputs.students, "--grades", inputs.grades, "--enrollments", inputs.enrollments]

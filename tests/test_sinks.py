@@ -75,7 +75,7 @@ def test_misuse_of_a_table_is_refused(spark, folder):
 
 
 def test_csv_keeps_every_value_for_spark_and_for_other_readers(spark, folder):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "NA", "ñ𝒳", "\0", "﻿"]
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "NA", "ñ𝒳", "\0", "\ufeff"]
     values = sorted({"".join(parts) for parts in product(pieces, repeat=3)})
     rows = frame(spark, "first string, n bigint, last string", [(v, 1, v) for v in values]).coalesce(1)
     exports.export_csv(frame(spark, PAIRS, [("old", 0)]), folder)

@@ -6,6 +6,7 @@ All contents are made up for the tests.
 import json
 import random
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,8 @@ def test_corrupted_grade_files(spark):
 def test_grade_files_of_every_wrong_shape(spark):
     record = {"id_alumno": "S1", "materia": "Arte", "nota": 3}
     strays = [None, 1, "x", "", True, [], [record], [[]], {}]
-    arrays = [[*[record] * before, stray, *[record] * after] for stray in strays for before in (0, 1) for after in (0, 2)]
+    places = product((0, 1), strays, (0, 2))
+    arrays = [[record] * before + [stray] + [record] * after for before, stray, after in places]
     bodies = [*strays, record, *arrays]
     envelopes = [{"a": body, "calificaciones": body, "z": body} for body in bodies]
     assert_read_like_python(spark, GRADES, [json.dumps(body) for body in bodies + envelopes])
@@ -83,10 +85,11 @@ def test_corrupted_enrollment_files(spark):
 def test_long_files_and_long_values_are_read_whole(spark, source):
     long_value, records = 'a "b",\n\\' * 10_000 + "z", 20_000
     quoted = long_value.replace('"', '""')
+    element = f"<matricula><id_alumno>{long_value}</id_alumno></matricula>"
     content = {
         STUDENTS: "id_alumno\n" + "S1\n" * records + f'"{quoted}"',
         GRADES: json.dumps([{"materia": "A", "nota": 1}] * records + [{"id_alumno": long_value}]),
-        ENROLLMENTS: f"<m>{'<matricula/>' * records}<matricula><id_alumno>{long_value}</id_alumno></matricula></m>".encode(),
+        ENROLLMENTS: f"<m>{'<matricula/>' * records}{element}</m>".encode(),
     }[source]
     last = expanded(spark, source, [content]).agg(F.max(F.struct("record_no", "id_alumno"))).first()
     assert tuple(last[0]) == (records + 1, long_value)

@@ -14,7 +14,7 @@ from aulario.streaming.replay import replay
 from aulario.streaming.runs import ExportMatcher, LiveMonitor
 from aulario.streaming.summary import LiveStudentSummary
 from tests.brute_force import read_files
-from tests.support import assert_matches_sql, assert_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_rows, frame
 
 JOBS = {
     "stream_roster_dedup": (RosterDeduplicator, STUDENTS),
@@ -76,14 +76,15 @@ def test_later_rows_overturn_a_deliverys_scale_twice(spark, folder):
     ]
     for rows, expected in steps:
         job.catch_up(deliver(frame(spark, ddl, rows), folder))
-        first = job.read().where("id_alumno = 'S1'")
-        assert tuples(first.select("promedio_general", "nota_minima", "nota_maxima", "aprobadas")) == [expected]
+        first = job.read().where("id_alumno = 'S1'").first()
+        assert (first.promedio_general, first.nota_minima, first.nota_maxima, first.aprobadas) == expected
 
 
 def test_rejected_files_and_unreadable_lines_are_set_aside(spark, odd_dir, folder):
     loader, monitor = GradeFileLoader(folder / "files"), LiveMonitor(folder / "log")
     replay(loader, read_table(spark, odd_dir, "archivos_calificaciones"), "archivo_id", batches=2)
-    rejected = [(file["archivo_id"], reading.verdict) for file, reading in read_files(odd_dir, GRADES) if reading.verdict != "ok"]
+    files = read_files(odd_dir, GRADES)
+    rejected = [(file["archivo_id"], reading.verdict) for file, reading in files if reading.verdict != "ok"]
     assert_rows(loader.rejected_files().dropna().select("archivo_id", "verdict"), rejected)
     replay(monitor, read_table(spark, odd_dir, LOG), "linea_id", batches=2)
     assert monitor.unreadable.read().count() == 6
