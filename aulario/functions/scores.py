@@ -81,6 +81,11 @@ def rescale(score: Column, is_percent: Column, top_score: float | Column = TOP_S
     return F.when(is_percent, from_percent(score, top_score)).otherwise(score)
 
 
+def credible(score: Column, top_score: float = TOP_SCORE) -> Column:
+    """A clean score, or null if it is so low that its delivery was probably mistaken for percentages."""
+    return F.when(score > top_score / 10, score)
+
+
 def tenths(score: Column | str = "nota") -> Column:
     """A clean score as a whole number of tenths."""
     return F.rint((F.col(score) if isinstance(score, str) else score) * 10)

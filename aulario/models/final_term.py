@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aulario.functions.scores import exact_average, exact_mean, tenths, within_scale
+from aulario.functions.scores import credible, exact_average, exact_mean, tenths, within_scale
 from aulario.functions.text import none_empty
 from aulario.functions.times import is_calendar_year
 from aulario.models.linear import LinearModel, fit_regression
@@ -11,13 +11,14 @@ from aulario.operators.columns import where_computed
 from aulario.schemas import COURSE, STUDENT_YEAR, TERMS
 from aulario.settings import TOP_SCORE
 
-FEATURES = ("earlier_mean", "earlier_best", "earlier_worst", "latest_mean", "student_mean")
+FEATURES = ("earlier_mean", "credible_mean", "latest_mean", "student_mean")
 
 
 def examples(grades: DataFrame) -> DataFrame:
     """One row per course with a score before the last term: the ``FEATURES`` and ``actual``.
 
     ``actual`` is the last term's mean, and null while that is still to come. No feature uses it.
+    ``student_mean`` is over the credible earlier scores of all the student's courses in that year.
     """
     terms = {"earlier": TERMS[:-1], "latest": TERMS[-2:-1], "last": TERMS[-1:]}
     scores = {name: F.when(F.col("periodo").isin(*terms[name]), F.col("nota")) for name in terms}
@@ -26,25 +27,26 @@ def examples(grades: DataFrame) -> DataFrame:
     return (
         where_computed(grades, none_empty(*COURSE) & is_calendar_year(F.col("anio")))
         .withColumns(scores)
+        .withColumn("credible", credible(F.col("earlier")))
         .groupBy(*COURSE)
         .agg(
-            F.sum(tenths("earlier")).alias("total"),
-            F.count("earlier").alias("scores"),
-            F.max("earlier").alias("earlier_best"),
-            F.min("earlier").alias("earlier_worst"),
+            F.sum(tenths("credible")).alias("total"),
+            F.count("credible").alias("scores"),
+            exact_average("earlier").alias("earlier_mean"),
             exact_average("latest").alias("latest_mean"),
             exact_average("last").alias("actual"),
         )
-        .where(F.col("scores") > 0)
-        .withColumns({"earlier_mean": exact_mean("total", "scores"), "student_mean": student_mean})
+        .dropna(subset=["earlier_mean"])
+        .withColumn("student_mean", F.coalesce(student_mean, "earlier_mean"))
+        .withColumn("credible_mean", F.coalesce(exact_mean("total", "scores"), "student_mean"))
         .withColumn("latest_mean", F.coalesce("latest_mean", "earlier_mean"))
         .select(*COURSE, *FEATURES, "actual")
     )
 
 
 def train(all_examples: DataFrame, year: str) -> LinearModel:
-    """A model of the step from the earlier mean to the last term, fitted to the years before ``year``."""
-    finished = all_examples.where((F.col("anio") < year) & F.col("actual").isNotNull())
+    """A model of the step from the earlier mean to a credible last term, from the years before ``year``."""
+    finished = all_examples.where((F.col("anio") < year) & credible(F.col("actual")).isNotNull())
     return fit_regression(finished, FEATURES, F.col("actual") - F.col("earlier_mean"))
 
 

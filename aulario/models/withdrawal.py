@@ -1,53 +1,40 @@
 """The risk that a student withdraws during a year, judged after its first term."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.scores import exact_average, population_variance
+from aulario.functions.scores import credible, exact_average
 from aulario.functions.text import none_empty
 from aulario.functions.times import is_calendar_year
 from aulario.models.linear import LinearModel, fit_classifier
 from aulario.records.enrollment import student_years
-from aulario.schemas import AFTERNOON, MORNING, STUDENT_YEAR
-from aulario.settings import PASS_MARK
+from aulario.schemas import NIGHT, STUDENT_YEAR
 
-FEATURES = (
-    "first_term_mean",
-    "first_term_spread",
-    "first_term_fail_share",
-    "morning",
-    "afternoon",
-    "newcomer",
-    "withdrew_before",
-)
+# Withdrawals are rare, and on a few schools' records any further feature adds more noise than signal.
+FEATURES = ("first_term_mean", "credible_mean", "night_shift")
 
 
-def examples(grades: DataFrame, enrollments: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
+def examples(grades: DataFrame, enrollments: DataFrame) -> DataFrame:
     """One row per student and year with a first-term score: the ``FEATURES`` and ``withdrawn``.
 
-    Features use only earlier years, the first term, and the shift of the year's first enrollment.
+    Features use only the first term and the shift of the year's first enrollment.
     """
+    nota = F.col("nota")
     first_term = (
-        grades.where((F.col("periodo") == "1") & F.col("nota").isNotNull())
+        grades.where((F.col("periodo") == "1") & nota.isNotNull())
         .groupBy(*STUDENT_YEAR)
         .agg(
             exact_average().alias("first_term_mean"),
-            F.sqrt(population_variance()).alias("first_term_spread"),
-            (F.count_if(F.col("nota") < pass_mark) / F.count("*")).alias("first_term_fail_share"),
+            F.coalesce(exact_average(credible(nota)), exact_average()).alias("credible_mean"),
         )
     )
-    earlier = Window.partitionBy("id_alumno").orderBy("anio").rowsBetween(Window.unboundedPreceding, -1)
-    withdrew_before = F.max("withdrawn").over(earlier)
     dated = enrollments.where(none_empty("id_alumno") & is_calendar_year(F.col("anio")))
-    years = student_years(dated).withColumns(
-        {
-            "morning": (F.col("jornada") == MORNING).cast("double"),
-            "afternoon": (F.col("jornada") == AFTERNOON).cast("double"),
-            "newcomer": withdrew_before.isNull().cast("double"),
-            "withdrew_before": withdrew_before.eqNullSafe(True).cast("double"),
-        }
+    return (
+        student_years(dated)
+        .withColumn("night_shift", (F.col("jornada") == NIGHT).cast("double"))
+        .join(first_term, list(STUDENT_YEAR))
+        .select(*STUDENT_YEAR, "withdrawn", *FEATURES)
     )
-    return years.join(first_term, list(STUDENT_YEAR)).select(*STUDENT_YEAR, "withdrawn", *FEATURES)
 
 
 def train(all_examples: DataFrame, year: str) -> LinearModel:

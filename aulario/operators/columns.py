@@ -1,7 +1,7 @@
 """Checking, filling, renaming and aligning columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,13 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 def trim_text(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Bring those of the named columns that exist to stripped text, with ``''`` for null."""
     present = [name for name in names if name in rows.columns]
-    return rows.withColumns({name: normalize_key(F.col(name)) for name in present})
+    return rows.withColumns({name: _trimmed(name) for name in present})
+
+
+@cache
+def _trimmed(name: str) -> Column:
+    # Every job needs the same few of these, and each takes hundreds of calls into the JVM to build.
+    return normalize_key(F.col(name))
 
 
 def rename_aliases(rows: DataFrame, name_of_alias: Mapping[str, str]) -> DataFrame:

@@ -28,7 +28,11 @@ def same_key(left: str, right: str, keys: Sequence[str]) -> list[Column]:
     return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
 
 
+def join_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows whose keys, null included, are (``semi``) or aren't (``anti``) among ``others``."""
+    return rows.alias("own").join(others.alias("other"), same_key("own", "other", keys), how)
+
+
 def upsert_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` with each row of ``changes``, one per key, inserted or replacing a whole row."""
-    untouched = target.alias("old").join(changes.alias("new"), same_key("old", "new", keys), "anti")
-    return untouched.unionByName(changes)
+    return join_keys(target, changes, keys, "anti").unionByName(changes)

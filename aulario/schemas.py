@@ -34,6 +34,7 @@ ACTIVE = "Activa"
 WITHDRAWN = "Retirada"
 MORNING = "M"
 AFTERNOON = "T"
+NIGHT = "N"
 
 RUNNING = "RUNNING"
 OK = "OK"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.operators.columns import union_all
-from aulario.operators.keyed import dedup_keep_first, same_key, upsert_by_key
+from aulario.operators.keyed import dedup_keep_first, join_keys
 from aulario.sinks import versions
 from aulario.storage import Folder, materialize
 
@@ -36,18 +36,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        paths = [(self.folder / live.name).path for live in versions.live_versions(self.folder)]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        if not self.keys or len(paths) == 1:
-            return self._scan(*paths)
-        base, *parts = paths
-        changes = union_all(
-            self._scan(path).withColumn("_write", F.lit(number)) for number, path in enumerate(parts)
-        )
-        if len(parts) > 1:
-            changes = dedup_keep_first(changes, self.keys, F.desc("_write"))
-        return upsert_by_key(self._scan(base), changes.drop("_write"), self.keys)
+        base, *parts = self._live_paths()
+        if not (self.keys and parts):
+            return self._scan(base, *parts)
+        changes = self._numbered(parts)
+        untouched = join_keys(self._scan(base), changes, self.keys, "anti")
+        return untouched.unionByName(self._newest(changes) if len(parts) > 1 else self._scan(*parts))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys are in ``wanted``. If that is small, only those rows are shuffled."""
+        paths = self._live_paths()
+        found = join_keys(self._numbered(paths), wanted, self.keys, "semi")
+        return self._newest(found) if len(paths) > 1 else found.drop("_write")
 
     def replace(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -94,11 +94,8 @@ class StoredTable:
         if self.has_batch(batch):
             return
         if self.exists():
-            # Once its size is known, a small batch finds its rows without shuffling the table.
             rows = materialize(combine(rows))
-            matching = same_key("old", "new", self.keys)
-            stored = self.read().alias("old").join(rows.alias("new"), matching, "semi")
-            rows = rows.unionByName(stored)
+            rows = rows.unionByName(self.read_keys(rows))
         self.upsert(combine(rows), batch)
 
     def _written_by(self, batch: str | int | None) -> versions.Version | None:
@@ -106,6 +103,20 @@ class StoredTable:
             return None
         return next(versions.complete_versions(self.folder, str(batch)), None)
 
+    def _live_paths(self) -> list[str]:
+        live = versions.live_versions(self.folder)
+        if not live:
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return [(self.folder / version.name).path for version in live]
+
+    def _numbered(self, paths: Sequence[str]) -> DataFrame:
+        return union_all(
+            self._scan(path).withColumn("_write", F.lit(number)) for number, path in enumerate(paths)
+        )
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        return dedup_keep_first(numbered, self.keys, F.desc("_write")).drop("_write")
+
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.folder.spark.read
         rows = (reader if self._schema is None else reader.schema(self._schema)).parquet(*paths)

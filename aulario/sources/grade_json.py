@@ -33,10 +33,6 @@ def parse(files: DataFrame) -> DataFrame:
     ).drop("_objects")
 
 
-def _value(record: Column, key: str) -> Column:
-    return json_text.scalar_text(json_text.member(record, key))
-
-
 def expand(parsed: DataFrame) -> DataFrame:
     """One row per record, with values as they were written and other keys in the map ``extras``.
 
@@ -44,7 +40,10 @@ def expand(parsed: DataFrame) -> DataFrame:
     ``scale_ceiling`` at no cost in shuffles.
     """
     record = F.col("record")
-    ceilings = F.transform("records", lambda one: scale_ceiling(coerce_numeric(_value(one, "nota"))))
+    # One step per transform, since a lambda computes a subexpression anew wherever it is used.
+    tagged = F.transform("records", lambda one: json_text.member(one, "nota"))
+    typed = F.transform(tagged, json_text.scalar_text)
+    ceilings = F.transform(typed, lambda score: scale_ceiling(coerce_numeric(score)))
     per_file = {
         "scale_ceiling": F.array_max(ceilings),
         "_extra_names": F.array_except("columns", F.lit(list(GRADE_FIELDS))),
@@ -55,7 +54,7 @@ def expand(parsed: DataFrame) -> DataFrame:
     return verdicts.explode_records(parsed.withColumns(per_file)).select(
         *verdicts.FILE_COLUMNS,
         "record_no",
-        *(_value(record, name).alias(name) for name in GRADE_FIELDS),
+        *(json_text.scalar_text(json_text.member(record, name)).alias(name) for name in GRADE_FIELDS),
         F.map_from_arrays("_extra_names", extra_values).alias("extras"),
         "scale_ceiling",
     )

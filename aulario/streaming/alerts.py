@@ -63,7 +63,7 @@ class RiskAlerts(StreamingJob):
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self._failures = self._table("failures")
+        self._failures = self._table("failures", *COURSE)
         self._alerts = self._table("alerts")
 
     def read(self) -> DataFrame:
@@ -74,7 +74,7 @@ class RiskAlerts(StreamingJob):
         return failing.select(*COURSE, "fila", "recibido").writeStream.foreachBatch(self._apply)
 
     def _apply(self, failing: DataFrame, batch: int) -> None:
-        added = self._failures.append(self._newly_failed(failing), batch)
+        added = self._failures.upsert(self._newly_failed(failing), batch)
         alerts = added.where(F.col("place") == ALERT_SUBJECTS)
         self._alerts.append(alerts.select(*STUDENT_YEAR, "fila", "asignatura", "recibido"), batch)
 

@@ -75,7 +75,10 @@ class ExportMatcher(StreamingJob):
         return slotted.writeStream.foreachBatch(self._apply)
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
-        new, events = self._events.append(arrived, batch), self._events.read()
+        new = self._events.append(arrived, batch)
+        # The bounds reach the scan, which then skips the files of other days.
+        first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+        events = self._events.read().where(F.col("slot").between(first, last))
 
         def near_new(offsets: list[int]) -> DataFrame:
             slots = F.explode(F.array(*(F.col("slot") + offset for offset in offsets)))

@@ -54,7 +54,8 @@ class LiveStudentSummary(StreamingJob):
         arrived = scores.groupBy("lote").agg(delivery_ceiling())
         if not self._deliveries.exists():
             return arrived.withColumn("overturned", F.lit(False))
-        before = self._deliveries.read().select("lote", F.col("scale_ceiling").alias("before"))
+        arrived = materialize(arrived)
+        before = self._deliveries.read_keys(arrived).select("lote", F.col("scale_ceiling").alias("before"))
         was_percent, is_percent = (
             looks_like_percent(F.col(name), self.settings.top_score)
             for name in ("before", "scale_ceiling")
@@ -76,7 +77,7 @@ class LiveStudentSummary(StreamingJob):
         )
 
     def _added_to_stored(self, totals: DataFrame) -> DataFrame:
-        stored = self._totals.read().join(totals, "id_alumno", "semi")
+        stored = self._totals.read_keys(totals)
         return totals.unionByName(stored).groupBy("id_alumno").agg(*results.merged_totals())
 
     def _recomputed(self, overturned: DataFrame) -> DataFrame:
