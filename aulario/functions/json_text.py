@@ -6,7 +6,7 @@ becomes ``"=abc"`` and the literal ``1.50`` becomes ``"1.50="``. Tagging neither
 a document. Objects are then read as maps of tagged text, which the functions below take apart.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,12 +73,19 @@ def last_key_wins(parsed: Column) -> Column:
 def key_names(objects: Column) -> Column:
     """The distinct keys of an array of objects, in order of first use."""
     keys = F.array_distinct(F.flatten(F.transform(objects, lambda parsed: F.map_keys(parsed))))
-    return F.transform(keys, lambda key: F.substr(key, F.lit(2)))
+    return F.transform(keys, string_value)
 
 
-def member(parsed: Column, key: str | Column) -> Column:
+def member(parsed: Column, key: str) -> Column:
     """The tagged value under ``key``; null if it is absent or null."""
-    return parsed[f"={key}" if isinstance(key, str) else F.concat(F.lit("="), key)]
+    return parsed[f"={key}"]
+
+
+def other_members(parsed: Column, known_keys: Iterable[str]) -> Column:
+    """An ordinary map of an object's other keys, each with its ``any_text``."""
+    others = F.map_filter(parsed, lambda key, _: ~key.isin(*(f"={known}" for known in known_keys)))
+    texts = F.transform_values(others, lambda _, value: any_text(value))
+    return F.transform_keys(texts, lambda key, _: string_value(key))
 
 
 def string_value(value: Column) -> Column:

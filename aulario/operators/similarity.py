@@ -10,12 +10,12 @@ until no bucket is crowded. No candidate is ever dropped.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.columns import union_all
+from aulario.operators.columns import union_all, where_computed
 from aulario.storage import materialize
 
 MAX_EDITS = 2
@@ -23,6 +23,9 @@ CROWDED_BUCKET = 200
 
 _SEGMENTS = 5
 
+# Spark's levenshtein takes quadratic time even with a threshold, so longer texts are kept from it.
+_LONG_TEXT = 200
+
 
 def similar_texts(
     rows: DataFrame, keys: Sequence[str], text: str, crowded_bucket: int = CROWDED_BUCKET
@@ -114,15 +117,44 @@ def _compare(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     ones = shorter.select("_bucket", "_keys", F.col("_text").alias("one"))
     others = longer.select("_bucket", "_keys", F.col("_text").alias("other"))
     # The planner can't see how much signing multiplied the rows, and might broadcast them.
+    met = ones.hint("merge").join(others, ["_bucket", "_keys"]).where(F.col("one") != F.col("other"))
+    pairs = met.withColumns({"text_a": F.least("one", "other"), "text_b": F.greatest("one", "other")})
+    for from_start in (True, False):
+        pairs = _without_shared_end(pairs, from_start)
+    measured = pairs.select("_keys.*", "text_a", "text_b", _distance().alias("distance"))
+    return where_computed(measured, F.col("distance") > 0)
+
+
+def _both_long() -> Column:
+    return F.least(F.length("one"), F.length("other")) > _LONG_TEXT
+
+
+def _without_shared_end(pairs: DataFrame, from_start: bool) -> DataFrame:
+    """Cut from long texts ``one`` and ``other`` all that they share at one end, found by bisection."""
+    end, remainder = (F.left, F.right) if from_start else (F.right, F.left)
+
+    def extend(shared: Column, step: Column) -> Column:
+        more = shared + step
+        return F.when(end("one", more) == end("other", more), more).otherwise(shared)
+
+    steps = F.lit([2**power for power in range(30, -1, -1)])
+    shared = F.when(_both_long(), F.aggregate(steps, F.lit(0), extend)).otherwise(0)
+    cut = {name: remainder(name, F.length(name) - F.col("_shared")) for name in ("one", "other")}
+    return pairs.withColumn("_shared", shared).withColumns(cut)
+
+
+def _distance() -> Column:
+    """The edits between ``one`` and ``other``, or -1 if there are more than two.
+
+    Texts that are still long differ at both ends, so they need an edit at each and must agree between.
+    """
+
+    def middles(name: str) -> Column:
+        trims = product((0, 1), repeat=2)
+        return F.array(*(F.substring(name, 1 + head, F.length(name) - head - tail) for head, tail in trims))
+
     return (
-        ones.hint("merge")
-        .join(others, ["_bucket", "_keys"])
-        .where(F.col("one") != F.col("other"))
-        .select(
-            "_keys.*",
-            F.least("one", "other").alias("text_a"),
-            F.greatest("one", "other").alias("text_b"),
-            F.levenshtein("one", "other", MAX_EDITS).alias("distance"),
-        )
-        .where(F.col("distance") > 0)
+        F.when(~_both_long(), F.levenshtein("one", "other", MAX_EDITS))
+        .when(F.arrays_overlap(middles("one"), middles("other")), MAX_EDITS)
+        .otherwise(-1)
     )

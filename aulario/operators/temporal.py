@@ -85,9 +85,10 @@ def overlapping_pairs(
     number, last, chunk = F.col("_number"), F.col("_last"), F.col("_chunk")
     wanted = (
         numbered.where(last > number)
-        # An interval with very many partners lists them in chunks, on different tasks.
+        # An interval with very many partners lists them in chunks, on different tasks. The number of
+        # tasks is fixed, or Spark would merge them because their input is so small.
         .withColumn("_chunk", F.explode(F.sequence(number + 1, last, F.lit(_PARTNERS_PER_ROW))))
-        .repartition("_interval", "_chunk")
+        .repartition(intervals.sparkSession.sparkContext.defaultParallelism, "_interval", "_chunk")
         .select(
             *keys,
             F.col("_interval").alias("first"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from aulario import schemas
 from aulario.plans import publish
-from aulario.plans.stage import TABLE_COLUMNS
 from aulario.records import files
 from aulario.records.landed import Records
 from aulario.sinks.catalog import scratch_database
@@ -22,7 +21,7 @@ def _scan(spark: SparkSession, data_dir: str, source: str, *fields: str) -> Data
 
 
 def _load(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    table = files.load(spark, InputFolders.landed(data_dir), source).select(*TABLE_COLUMNS[source])
+    table = files.load(source, InputFolders.landed(data_dir).files(spark, source))
     return table.select("fila.*", "*").drop("fila")
 
 

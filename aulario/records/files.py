@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from aulario.functions.text import or_empty
 from aulario.operators.keyed import dedup_keep_first
 from aulario.records import cleaning
-from aulario.schemas import GRADES, STUDENTS
+from aulario.schemas import ENROLLMENT_FIELDS, ENROLLMENTS, GRADES, ROSTER_FIELDS, STUDENTS
 from aulario.settings import DEFAULTS, Settings
-from aulario.sources.deliveries import InputFolders
+from aulario.sources.deliveries import READERS, read_loose_files
 from aulario.sources.verdicts import only_records
 
+# Columns of the clean tables that come from files. ``extras`` maps the senders' other columns.
+TABLE_COLUMNS = {
+    STUDENTS: (*ROSTER_FIELDS, "extras", "fila"),
+    GRADES: ("id_alumno", "asignatura", "periodo", "nota", "extras", "fila"),
+    ENROLLMENTS: (*ENROLLMENT_FIELDS, "fila"),
+}
+
 MAX_SPREAD_COLUMNS = 200
 
 
@@ -29,11 +36,26 @@ def clean_expanded(source: str, expanded: DataFrame, settings: Settings = DEFAUL
     return cleaning.clean_enrollments(expanded)
 
 
-def load(
-    spark: SparkSession, inputs: InputFolders, source: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The clean records of all usable files of ``source``."""
-    return only_records(clean_expanded(source, inputs.expanded(spark, source), settings))
+def load(source: str, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean table of ``source`` from all usable files of a file table."""
+    reader = READERS[source]
+    clean = clean_expanded(source, reader.expand(reader.parse(files)), settings)
+    return only_records(clean).select(*TABLE_COLUMNS[source])
+
+
+def load_students(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each student's first clean record in a folder, file or glob of roster CSV."""
+    return load(STUDENTS, read_loose_files(spark, path), settings)
+
+
+def load_grades(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean grades in a folder, file or glob of grade JSON."""
+    return load(GRADES, read_loose_files(spark, path), settings)
+
+
+def load_enrollments(spark: SparkSession, path: str) -> DataFrame:
+    """The clean enrollments in a folder, file or glob of XML or plain text."""
+    return load(ENROLLMENTS, read_loose_files(spark, path))
 
 
 def spread_extras(records: DataFrame, taken: Iterable[str] = ()) -> DataFrame:

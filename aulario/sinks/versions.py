@@ -62,7 +62,10 @@ def live_versions(folder: Folder) -> list[Version]:
 
 
 def superseded_paths(folder: Folder) -> list[str]:
-    """Versions older than the live ones. Nothing here deletes them; a retention job may."""
+    """Versions older than the live ones, which nothing here deletes.
+
+    A retention job may, once their batches can't be sent again: their names record that they were applied.
+    """
     live = live_versions(folder)
     oldest_live = live[0].number if live else 0
     return [(folder / old.name).path for old in _started(folder) if old.number < oldest_live]

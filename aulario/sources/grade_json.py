@@ -1,6 +1,6 @@
 """Grades: JSON files with an array of records, bare or under the key ``calificaciones``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions import json_text
@@ -44,17 +44,10 @@ def expand(parsed: DataFrame) -> DataFrame:
     tagged = F.transform("records", lambda one: json_text.member(one, "nota"))
     typed = F.transform(tagged, json_text.scalar_text)
     ceilings = F.transform(typed, lambda score: scale_ceiling(coerce_numeric(score)))
-    per_file = {
-        "scale_ceiling": F.array_max(ceilings),
-        "_extra_names": F.array_except("columns", F.lit(list(GRADE_FIELDS))),
-    }
-    extra_values = F.transform(
-        "_extra_names", lambda key: json_text.any_text(json_text.member(record, key))
-    )
-    return verdicts.explode_records(parsed.withColumns(per_file)).select(
+    return verdicts.explode_records(parsed.withColumn("scale_ceiling", F.array_max(ceilings))).select(
         *verdicts.FILE_COLUMNS,
         "record_no",
         *(json_text.scalar_text(json_text.member(record, name)).alias(name) for name in GRADE_FIELDS),
-        F.map_from_arrays("_extra_names", extra_values).alias("extras"),
+        json_text.other_members(record, GRADE_FIELDS).alias("extras"),
         "scale_ceiling",
     )

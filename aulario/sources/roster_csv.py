@@ -72,14 +72,21 @@ def parse(files: DataFrame) -> DataFrame:
 def expand(parsed: DataFrame) -> DataFrame:
     """One row per record, with ``''`` for missing values and other columns in the map ``extras``."""
 
-    def value(name: Column | str) -> Column:
-        field = F.get("record", F.array_position("columns", name).cast("int") - 1)
+    def place(name: Column | str) -> Column:
+        return F.array_position("columns", name).cast("int") - 1
+
+    def value(at: Column) -> Column:
+        field = F.get("record", at)
         return F.when(~field.isin(*MISSING_MARKERS), field).otherwise("")
 
     extra_names = F.array_except("columns", F.lit(list(ROSTER_FIELDS)))
-    return verdicts.explode_records(parsed.withColumn("_extra_names", extra_names)).select(
+    per_file = {
+        "_places": F.struct(*(place(name).alias(name) for name in ROSTER_FIELDS)),
+        "_extra_places": F.map_from_arrays(extra_names, F.transform(extra_names, place)),
+    }
+    return verdicts.explode_records(parsed.withColumns(per_file)).select(
         *verdicts.FILE_COLUMNS,
         "record_no",
-        *(value(name).alias(name) for name in ROSTER_FIELDS),
-        F.map_from_arrays("_extra_names", F.transform("_extra_names", value)).alias("extras"),
+        *(value(F.col("_places")[name]).alias(name) for name in ROSTER_FIELDS),
+        F.transform_values("_extra_places", lambda _, at: value(at)).alias("extras"),
     )

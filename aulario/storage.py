@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario.session import is_single_process
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("scratch folders of the current scope")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -71,12 +76,30 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
     folder = (Folder(spark, _shared_root(spark)) / f"aulario-{purpose}-{uuid.uuid4().hex}").create()
     folder._file_system.deleteOnExit(folder._location)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, for jobs that never end."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder._file_system.cancelDeleteOnExit(folder._location)
+            folder._file_system.delete(folder._location, True)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 

@@ -11,7 +11,7 @@ from aulario.records.cleaning import score_as, tidy_grades
 from aulario.schemas import COURSE, STUDENT_YEAR
 from aulario.settings import DEFAULTS, Settings
 from aulario.storage import Folder, materialize
-from aulario.streaming.job import StreamingJob
+from aulario.streaming.job import StreamingJob, for_each_batch
 
 # A student is alerted on when this many different subjects have been failed in one year.
 ALERT_SUBJECTS = 3
@@ -71,7 +71,7 @@ class RiskAlerts(StreamingJob):
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
         failing = where_computed(_failing(arrivals, self.settings), none_empty(*COURSE))
-        return failing.select(*COURSE, "fila", "recibido").writeStream.foreachBatch(self._apply)
+        return for_each_batch(failing.select(*COURSE, "fila", "recibido"), self._apply)
 
     def _apply(self, failing: DataFrame, batch: int) -> None:
         added = self._failures.upsert(self._newly_failed(failing), batch)

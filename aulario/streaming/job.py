@@ -1,13 +1,14 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.settings import DEFAULTS, Settings
 from aulario.sinks.tables import StoredTable
-from aulario.storage import Folder
+from aulario.storage import Folder, scratch_scope
 
 
 class StreamingJob(ABC):
@@ -37,6 +38,16 @@ class StreamingJob(ABC):
         return StoredTable(self.folder / name, keys)
 
 
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that calls ``apply`` with each batch and its number, and then frees its scratch space."""
+
+    def write(batch_rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            apply(batch_rows, batch)
+
+    return rows.writeStream.foreachBatch(write)
+
+
 def upsert_updates(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
     """A sink that upserts the rows of a streaming aggregation as each batch changes them."""
 

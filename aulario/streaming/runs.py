@@ -11,7 +11,7 @@ from aulario.operators.temporal import as_of_join
 from aulario.schemas import OK
 from aulario.sources import log_lines
 from aulario.storage import Folder
-from aulario.streaming.job import StreamingJob
+from aulario.streaming.job import StreamingJob, for_each_batch
 
 # An export belongs to a run if it is logged at most this many seconds after the run's success.
 EXPORT_WAIT_SECONDS = 600
@@ -29,7 +29,7 @@ class LiveMonitor(StreamingJob):
         return self._runs.read()
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        return log_lines.parse_lines(arrivals).writeStream.foreachBatch(self._apply)
+        return for_each_batch(log_lines.parse_lines(arrivals), self._apply)
 
     def _apply(self, lines: DataFrame, batch: int) -> None:
         lines.persist()
@@ -71,8 +71,7 @@ class ExportMatcher(StreamingJob):
             (log_lines.text_of("event") == log_lines.EXPORT_EVENT).alias("is_export"),
         )
         relevant = where_computed(events, F.col("run_id").isNotNull() | F.col("is_export"))
-        slotted = relevant.withColumn("slot", _slot(F.col("moment")))
-        return slotted.writeStream.foreachBatch(self._apply)
+        return for_each_batch(relevant.withColumn("slot", _slot(F.col("moment"))), self._apply)
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
         new = self._events.append(arrived, batch)

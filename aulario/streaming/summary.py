@@ -11,7 +11,7 @@ from aulario.records import results
 from aulario.records.cleaning import delivery_ceiling, detect_rescale, score_as, tidy_grades
 from aulario.settings import DEFAULTS, Settings
 from aulario.storage import Folder, materialize
-from aulario.streaming.job import StreamingJob
+from aulario.streaming.job import StreamingJob, for_each_batch
 
 
 class LiveStudentSummary(StreamingJob):
@@ -36,7 +36,7 @@ class LiveStudentSummary(StreamingJob):
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
         scores = tidy_grades(arrivals).select("fila", "lote", "id_alumno", "parsed_score")
-        return scores.writeStream.foreachBatch(self._apply)
+        return for_each_batch(scores, self._apply)
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
         scores = self._scores.append(arrived, batch)

@@ -14,7 +14,7 @@ from tests.support import AS_IF_LARGE, configured
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

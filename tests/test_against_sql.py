@@ -29,7 +29,9 @@ ROWS_WITHOUT_INPUT = {
 
 
 def _check_selected(request, check):
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    """Run ``check`` for the query of every selected test that uses the requesting fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(check, name) for name in names}
 
@@ -38,32 +40,32 @@ def _comparison(spark, folder):
     return lambda name: assert_matches_sql(QUERIES[name](spark, folder), folder, name)
 
 
-class TestOnTheTestTables:
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, data_dir):
-        return _check_selected(request, _comparison(spark, data_dir))
+@pytest.fixture(scope="module")
+def on_test_tables(request, spark, data_dir):
+    return _check_selected(request, _comparison(spark, data_dir))
 
-    @pytest.mark.parametrize("name", WITH_SQL)
-    def test_matches_sql(self, outcomes, name):
-        outcomes[name].result()
 
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with configured(spark, AS_IF_LARGE):
+        return _check_selected(request, _comparison(spark, odd_dir))
 
-class TestOnOddRowsAsIfLarge:
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, odd_dir):
-        with configured(spark, AS_IF_LARGE):
-            return _check_selected(request, _comparison(spark, odd_dir))
 
-    @pytest.mark.parametrize("name", WITH_SQL)
-    def test_matches_sql(self, outcomes, name):
-        outcomes[name].result()
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return _check_selected(request, lambda name: QUERIES[name](spark, empty_dir).collect())
 
 
-class TestOnEmptyTables:
-    @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, empty_dir):
-        return _check_selected(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_the_test_tables(on_test_tables, name):
+    on_test_tables[name].result()
 
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_runs_and_invents_no_rows(self, outcomes, name):
-        assert len(outcomes[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_matches_sql_on_odd_rows_as_if_large(on_odd_rows, name):
+    on_odd_rows[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_runs_on_empty_tables_and_invents_no_rows(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -10,6 +10,7 @@ import pytest
 
 from aulario import Settings, cli
 from aulario.plans.refresh import RejectedFilesError, Run, Target, refresh
+from aulario.records import files
 from aulario.sinks.catalog import unique_database_name
 from aulario.sinks.versions import current_path
 from aulario.sources.deliveries import InputFolders
@@ -82,6 +83,13 @@ def test_a_run_publishes_everything(inputs, target):
     assert export_event["event"] == "export_done" and export_event["csv_path"] == result.csv_path
 
 
+def test_the_loaders_give_the_published_tables(spark, inputs, target):
+    refresh(inputs, target)
+    assert_rows(files.load_students(spark, inputs.students), target.database.read("alumnos"))
+    assert_rows(files.load_grades(spark, f"{inputs.grades}/*.json"), target.database.read("calificaciones"))
+    assert_rows(files.load_enrollments(spark, inputs.enrollments), target.database.read("matriculas"))
+
+
 def test_a_second_run_repeats_the_data_and_adds_a_record(inputs, target):
     first, second = refresh(inputs, target), refresh(inputs, target)
     assert lines(second.csv_path) == lines(first.csv_path)

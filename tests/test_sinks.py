@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aulario import storage
@@ -139,7 +140,29 @@ def test_sql_database_round_trip(spark):
     assert_rows(database.read("runs"), [("a", "x", 1.0), ("b", None, None), ("c", "z" * 900, 3.0)])
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, monkeypatch):
+    write, doubled = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if not doubled:
+            doubled.append(table)
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database = SqlDatabase.of_session(spark)
+    database.replace_tables({"pairs": frame(spark, PAIRS, [("a", 1)])})
+    assert doubled and tuples(database.read("pairs")) == [("a", 1)]
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert Path(storage.scratch_folder(spark, "test").path).parent == tmp_path
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = storage.scratch_folder(spark, "before")
+    with storage.scratch_scope():
+        within = storage.scratch_folder(spark, "within")
+    assert before.exists() and not within.exists()
