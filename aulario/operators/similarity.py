@@ -46,8 +46,8 @@ def similar_texts(
             .where(F.col("count") > crowded_bucket)
         )
         if crowded.isEmpty():
-            return union_all([*found, _compare(shorter, longer)]).distinct()
-        found.append(_compare(shorter.join(crowded, "_bucket", "anti"), longer))
+            return _measured(union_all([*found, _candidates(shorter, longer)]).distinct())
+        found.append(_candidates(shorter.join(crowded, "_bucket", "anti"), longer))
         shorter, longer = (
             materialize(side.join(crowded, "_bucket", "semi").distinct())
             for side in (shorter, longer)
@@ -113,12 +113,23 @@ def _sign(entries: DataFrame, shifted: bool) -> DataFrame:
     )
 
 
-def _compare(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+def _candidates(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    """The pairs that meet in a bucket, less the short ones that are too far apart."""
     ones = shorter.select("_bucket", "_keys", F.col("_text").alias("one"))
     others = longer.select("_bucket", "_keys", F.col("_text").alias("other"))
+    may_be_near = F.when(_both_long(), True).otherwise(F.levenshtein("one", "other", MAX_EDITS) > 0)
     # The planner can't see how much signing multiplied the rows, and might broadcast them.
-    met = ones.hint("merge").join(others, ["_bucket", "_keys"]).where(F.col("one") != F.col("other"))
-    pairs = met.withColumns({"text_a": F.least("one", "other"), "text_b": F.greatest("one", "other")})
+    return (
+        ones.hint("merge")
+        .join(others, ["_bucket", "_keys"])
+        .where((F.col("one") != F.col("other")) & may_be_near)
+        .select("_keys", F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b"))
+    )
+
+
+def _measured(candidates: DataFrame) -> DataFrame:
+    """The ``_candidates`` that are near, with their distance."""
+    pairs = candidates.withColumns({"one": F.col("text_a"), "other": F.col("text_b")})
     for from_start in (True, False):
         pairs = _without_shared_end(pairs, from_start)
     measured = pairs.select("_keys.*", "text_a", "text_b", _distance().alias("distance"))

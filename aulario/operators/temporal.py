@@ -83,12 +83,13 @@ def overlapping_pairs(
         .agg(F.min("_started").alias("_number"), F.max("_started").alias("_last"))
     )
     number, last, chunk = F.col("_number"), F.col("_last"), F.col("_chunk")
+    tasks = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = (
         numbered.where(last > number)
         # An interval with very many partners lists them in chunks, on different tasks. The number of
         # tasks is fixed, or Spark would merge them because their input is so small.
         .withColumn("_chunk", F.explode(F.sequence(number + 1, last, F.lit(_PARTNERS_PER_ROW))))
-        .repartition(intervals.sparkSession.sparkContext.defaultParallelism, "_interval", "_chunk")
+        .repartition(tasks, "_interval", "_chunk")
         .select(
             *keys,
             F.col("_interval").alias("first"),

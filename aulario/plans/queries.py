@@ -9,7 +9,7 @@ from aulario import schemas
 from aulario.monitoring.monitor import last_per_run, run_records
 from aulario.operators.columns import union_all
 from aulario.plans import publish
-from aulario.plans.refresh import RejectedFilesError, Run, Target, refresh
+from aulario.plans.refresh import Run, Target, refresh
 from aulario.plans.stage import Stage
 from aulario.records.counters import row_counts
 from aulario.records.landed import Records
@@ -20,6 +20,7 @@ from aulario.sinks.catalog import scratch_database, unique_database_name
 from aulario.sinks.jdbc import SqlDatabase
 from aulario.sources.deliveries import InputFolders
 from aulario.sources.landed import read_table
+from aulario.sources.verdicts import RejectedFilesError
 from aulario.storage import scratch_folder
 
 # Queries that load twice see what had arrived by the start of 2025, and then everything.

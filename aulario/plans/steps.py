@@ -21,7 +21,8 @@ def _scan(spark: SparkSession, data_dir: str, source: str, *fields: str) -> Data
 
 
 def _load(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    table = files.load(source, InputFolders.landed(data_dir).files(spark, source))
+    expanded = InputFolders.landed(data_dir).expanded(spark, source)
+    table = files.clean_table(source, files.clean_expanded(source, expanded))
     return table.select("fila.*", "*").drop("fila")
 
 

@@ -1,5 +1,6 @@
 """Clean records from delivered files."""
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,11 @@ from aulario.operators.keyed import dedup_keep_first
 from aulario.records import cleaning
 from aulario.schemas import ENROLLMENT_FIELDS, ENROLLMENTS, GRADES, ROSTER_FIELDS, STUDENTS
 from aulario.settings import DEFAULTS, Settings
-from aulario.sources.deliveries import READERS, read_loose_files
-from aulario.sources.verdicts import only_records
+from aulario.sources import verdicts
+from aulario.sources.deliveries import expand_files, read_loose_files
+from aulario.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 # Columns of the clean tables that come from files. ``extras`` maps the senders' other columns.
 TABLE_COLUMNS = {
@@ -36,26 +40,39 @@ def clean_expanded(source: str, expanded: DataFrame, settings: Settings = DEFAUL
     return cleaning.clean_enrollments(expanded)
 
 
-def load(source: str, files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clean table of ``source`` from all usable files of a file table."""
-    reader = READERS[source]
-    clean = clean_expanded(source, reader.expand(reader.parse(files)), settings)
-    return only_records(clean).select(*TABLE_COLUMNS[source])
+def clean_table(source: str, cleaned: DataFrame) -> DataFrame:
+    """The records of ``clean_expanded`` as they are published."""
+    return verdicts.only_records(cleaned).select(*TABLE_COLUMNS[source])
 
 
 def load_students(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each student's first clean record in a folder, file or glob of roster CSV."""
-    return load(STUDENTS, read_loose_files(spark, path), settings)
+    """Each student's first clean record in roster CSV files; see ``load``."""
+    return load(spark, STUDENTS, path, settings)
 
 
 def load_grades(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clean grades in a folder, file or glob of grade JSON."""
-    return load(GRADES, read_loose_files(spark, path), settings)
+    """The clean grades in grade JSON files; see ``load``."""
+    return load(spark, GRADES, path, settings)
+
+
+def load_enrollments(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean enrollments in XML or plain-text files; see ``load``."""
+    return load(spark, ENROLLMENTS, path, settings)
 
 
-def load_enrollments(spark: SparkSession, path: str) -> DataFrame:
-    """The clean enrollments in a folder, file or glob of XML or plain text."""
-    return load(ENROLLMENTS, read_loose_files(spark, path))
+def load(spark: SparkSession, source: str, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Read the clean table of ``source`` from a folder, file or glob, once, into scratch space.
+
+    Unusable files are left out with a warning. They raise ``RejectedFilesError`` instead if the settings
+    are strict or no file is usable.
+    """
+    expanded = expand_files(source, read_loose_files(spark, path))
+    cleaned = materialize(clean_expanded(source, expanded, settings))
+    if rejects := verdicts.describe_rejects(verdicts.only_files(cleaned)):
+        if settings.strict or cleaned.where(verdicts.is_usable()).isEmpty():
+            raise verdicts.RejectedFilesError(rejects)
+        logger.warning(rejects)
+    return clean_table(source, cleaned)
 
 
 def spread_extras(records: DataFrame, taken: Iterable[str] = ()) -> DataFrame:

@@ -62,13 +62,16 @@ def live_versions(folder: Folder) -> list[Version]:
 
 
 def superseded_paths(folder: Folder) -> list[str]:
-    """Versions older than the live ones, which nothing here deletes.
+    """Versions older than the live ones, which a retention job may delete. Nothing here does.
 
-    A retention job may, once their batches can't be sent again: their names record that they were applied.
+    A version's name is the record that its batch was applied. The last batch's is never listed, since a
+    stream may replay that one at any time; keep others for as long as their batches could be sent again.
     """
     live = live_versions(folder)
     oldest_live = live[0].number if live else 0
-    return [(folder / old.name).path for old in _started(folder) if old.number < oldest_live]
+    last_batch = next((version for version in complete_versions(folder) if version.label), None)
+    older = (version for version in _started(folder) if version.number < oldest_live)
+    return [(folder / version.name).path for version in older if version != last_batch]
 
 
 def add_version(folder: Folder, writer: DataFrameWriter, label: str | None, *, full: bool) -> str:

@@ -17,6 +17,12 @@ from aulario.sources.landed import received_before, table_path
 READERS = {STUDENTS: roster_csv, GRADES: grade_json, ENROLLMENTS: enrollment_xml}
 
 
+def expand_files(source: str, files: DataFrame) -> DataFrame:
+    """One row per raw record in a file table of ``source``, and one per file."""
+    reader = READERS[source]
+    return reader.expand(reader.parse(files))
+
+
 def as_file_table(binary_files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as a file table, in which paths give source order."""
     return binary_files.select(
@@ -82,5 +88,4 @@ class InputFolders:
         return READERS[source].parse(self.files(spark, source))
 
     def expanded(self, spark: SparkSession, source: str) -> DataFrame:
-        """One row per raw record of ``source``, and one per file."""
-        return READERS[source].expand(self.parsed(spark, source))
+        return expand_files(source, self.files(spark, source))

@@ -69,24 +69,35 @@ def parse(files: DataFrame) -> DataFrame:
     ).drop("_lines")
 
 
+def _place(name: Column | str) -> Column:
+    """Where a name first stands in the header, counted from 0; -1 if it is absent."""
+    return F.array_position("columns", name).cast("int") - 1
+
+
+def _extra_places() -> Column:
+    """A map from each of the header's other names to its place."""
+    names = F.array_distinct("columns")
+    # Searching for every name is quadratic, so it is done only if some name is repeated.
+    places = F.when(F.size(names) < F.size("columns"), F.transform(names, _place)).otherwise(
+        F.transform(names, lambda _, index: index)
+    )
+    return F.map_filter(F.map_from_arrays(names, places), lambda name, _: ~name.isin(*ROSTER_FIELDS))
+
+
 def expand(parsed: DataFrame) -> DataFrame:
     """One row per record, with ``''`` for missing values and other columns in the map ``extras``."""
 
-    def place(name: Column | str) -> Column:
-        return F.array_position("columns", name).cast("int") - 1
-
-    def value(at: Column) -> Column:
-        field = F.get("record", at)
+    def value(place: Column) -> Column:
+        field = F.get("record", place)
         return F.when(~field.isin(*MISSING_MARKERS), field).otherwise("")
 
-    extra_names = F.array_except("columns", F.lit(list(ROSTER_FIELDS)))
     per_file = {
-        "_places": F.struct(*(place(name).alias(name) for name in ROSTER_FIELDS)),
-        "_extra_places": F.map_from_arrays(extra_names, F.transform(extra_names, place)),
+        "_places": F.struct(*(_place(name).alias(name) for name in ROSTER_FIELDS)),
+        "_extra_places": F.when(F.col("record_count") > 0, _extra_places()),
     }
     return verdicts.explode_records(parsed.withColumns(per_file)).select(
         *verdicts.FILE_COLUMNS,
         "record_no",
         *(value(F.col("_places")[name]).alias(name) for name in ROSTER_FIELDS),
-        F.transform_values("_extra_places", lambda _, at: value(at)).alias("extras"),
+        F.transform_values("_extra_places", lambda _, place: value(place)).alias("extras"),
     )

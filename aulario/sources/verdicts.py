@@ -26,6 +26,10 @@ UNREADABLE = "unreadable"
 FILE_COLUMNS = ("archivo_id", "ruta", "verdict", "reason", "record_count")
 
 
+class RejectedFilesError(ValueError):
+    """Source files can't be loaded, and the load must not go on without them."""
+
+
 def is_usable() -> Column:
     return F.col("verdict").isin(OK, RECOVERED)
 
@@ -69,3 +73,13 @@ def only_records(expanded: DataFrame) -> DataFrame:
 def only_files(expanded: DataFrame) -> DataFrame:
     """One row per file, with its verdict."""
     return expanded.where(F.col("record_no").isNull()).select(*FILE_COLUMNS)
+
+
+def describe_rejects(files: DataFrame) -> str | None:
+    """How many of ``files`` are unusable, with the first one's path and reason; ``None`` if none is."""
+    first = F.min(F.struct("archivo_id", "ruta", "reason"))
+    count, file = files.where(~is_usable()).agg(F.count("*"), first).first()
+    if not count:
+        return None
+    name = file.ruta if file.archivo_id == file.ruta else f"{file.ruta} (file {file.archivo_id})"
+    return f"{count} source file(s) rejected; the first is {name}: {file.reason}"

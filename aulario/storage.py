@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from aulario.session import is_single_process
@@ -96,8 +97,10 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder._file_system.cancelDeleteOnExit(folder._location)
-            folder._file_system.delete(folder._location, True)
+            # A folder that can't be removed now is tried again when the application ends.
+            with suppress(Py4JJavaError):
+                if folder._file_system.delete(folder._location, True):
+                    folder._file_system.cancelDeleteOnExit(folder._location)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -58,4 +58,4 @@ def upsert_updates(aggregates: DataFrame, table: StoredTable) -> DataStreamWrite
         else:
             table.upsert(changes, batch)
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(write)
+    return for_each_batch(aggregates, write).outputMode("update")

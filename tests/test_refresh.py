@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from aulario import Settings, cli
-from aulario.plans.refresh import RejectedFilesError, Run, Target, refresh
+from aulario.plans.refresh import Run, Target, refresh
 from aulario.records import files
 from aulario.sinks.catalog import unique_database_name
 from aulario.sinks.versions import current_path
 from aulario.sources.deliveries import InputFolders
+from aulario.sources.verdicts import RejectedFilesError
 from tests.support import assert_rows, dicts, tuples
 
 FILES = {
@@ -90,6 +91,16 @@ def test_the_loaders_give_the_published_tables(spark, inputs, target):
     assert_rows(files.load_enrollments(spark, inputs.enrollments), target.database.read("matriculas"))
 
 
+def test_the_loaders_never_drop_a_file_silently(spark, inputs, caplog):
+    semicolons = Path(inputs.students) / "c.csv"
+    semicolons.write_text("id_alumno;nombre\nS4;Ana\n")
+    assert files.load_students(spark, inputs.students).count() == 3
+    assert "c.csv: no column id_alumno" in caplog.text
+    for path, settings in ((str(semicolons), Settings()), (inputs.students, Settings(strict=True))):
+        with pytest.raises(RejectedFilesError, match="no column id_alumno"):
+            files.load_students(spark, path, settings)
+
+
 def test_a_second_run_repeats_the_data_and_adds_a_record(inputs, target):
     first, second = refresh(inputs, target), refresh(inputs, target)
     assert lines(second.csv_path) == lines(first.csv_path)

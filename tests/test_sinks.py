@@ -65,6 +65,15 @@ def test_a_batch_counts_once_even_after_compaction(spark, folder):
     assert len(versions.live_versions(folder)) == 3
 
 
+def test_the_last_batch_is_never_offered_for_deletion(spark, folder):
+    table = StoredTable(folder, ["k"])
+    for batch in range(MAX_LIVE_VERSIONS + 1):
+        table.upsert(frame(spark, PAIRS, [("a", batch)]), batch)
+    assert len(versions.live_versions(folder)) == 1
+    offered = sorted(int(path.rpartition(".")[2]) for path in versions.superseded_paths(folder))
+    assert offered == list(range(MAX_LIVE_VERSIONS))
+
+
 def test_misuse_of_a_table_is_refused(spark, folder):
     rows = frame(spark, PAIRS, [])
     with pytest.raises(FileNotFoundError):

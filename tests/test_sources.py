@@ -102,6 +102,16 @@ def test_extra_columns_and_keys_are_kept(spark):
     assert verdicts.only_records(grades).first().extras == {"anio": "2.50", "x": '["=",1.0]'}
 
 
+def test_very_wide_files_stay_small_and_quick(spark):
+    names = [f"k{number}" for number in range(200_000)]
+    header = ",".join(names)
+    rosters = verdicts.only_records(expanded(spark, STUDENTS, [header, f"id_alumno,{header}\nS1,first"]))
+    assert tuples(rosters.select(F.size("extras"), "extras.k0")) == [(200_000, "first")]
+    records = [{"id_alumno": 1, "materia": 1, "nota": 1, name: 1} for name in names[:20_000]]
+    grades = verdicts.only_records(expanded(spark, GRADES, [json.dumps(records)]))
+    assert tuples(grades.groupBy(F.size("extras")).count()) == [(1, 20_000)]
+
+
 def test_appended_log_lines_keep_every_key_and_gain_an_id_and_a_time(spark, folder):
     lines = list(mutations(odd_tables.ODD_LOG_LINES, JSON_PIECES, 6000))
     expected = {}
