@@ -129,11 +129,9 @@ def _aftermath(target: Target, run_id: str) -> DataFrame:
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish earlier rows under a stricter pass mark, then all rows, and total what is left."""
     database = scratch_database(spark)
-    for records in (
-        Records(spark, data_dir, Settings(pass_mark=EARLIER_PASS_MARK), EARLIER_CUTOFF),
-        Records(spark, data_dir),
-    ):
-        publish.publish(database, publish.landed_tables(records), records.settings.pass_mark)
+    stricter = Settings(pass_mark=EARLIER_PASS_MARK)
+    publish.publish_landed(database, Records(spark, data_dir, stricter, EARLIER_CUTOFF))
+    publish.publish_landed(database, Records(spark, data_dir))
     return publish.inventory(database)
 
 
@@ -144,7 +142,8 @@ def external_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spark.aulario.jdbc.url``; only in local mode can an embedded one stand in for it.
     """
     database = SqlDatabase.of_session(spark)
-    database.replace_tables(publish.landed_tables(Records(spark, data_dir)), indexed="id_alumno")
+    tables = publish.write_landed(scratch_database(spark), Records(spark, data_dir))
+    database.replace_tables({table.name: table.rows for table in tables}, indexed="id_alumno")
     reports = read_table(spark, data_dir, schemas.RUN_REPORTS)
     database.upsert(schemas.MONITOR, last_per_run(run_records(reports)), "run_id")
     return union_all(

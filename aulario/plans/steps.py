@@ -75,12 +75,12 @@ def parquet_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean and final tables of the landed rows, and read the final one by name."""
     database = scratch_database(spark)
-    database.replace_tables(publish.landed_tables(Records(spark, data_dir)))
+    database.register_tables(publish.write_landed(database, Records(spark, data_dir)))
     return database.read(schemas.FINAL_DATASET)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed rows with both report views, and read the student view by name."""
-    database, records = scratch_database(spark), Records(spark, data_dir)
-    publish.publish(database, publish.landed_tables(records), records.settings.pass_mark)
+    database = scratch_database(spark)
+    publish.publish_landed(database, Records(spark, data_dir))
     return database.read(schemas.STUDENT_VIEW)

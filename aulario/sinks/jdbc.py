@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.session import in_parallel, is_single_process
-from aulario.storage import materialize, scratch_folder
+from aulario.storage import scratch_folder
 
 URL_OPTION = "spark.aulario.jdbc.url"
 
@@ -26,7 +26,8 @@ class SqlDatabase:
     """A database reached through JDBC.
 
     Executors fill staging tables in parallel. Readers see a change only when one short transaction
-    puts the staged rows in place.
+    puts the staged rows in place. Rows are measured before they are sent, so pass costly ones as
+    written tables.
     """
 
     def __init__(
@@ -109,7 +110,7 @@ class SqlDatabase:
 
         A task that commits and is then lost gets run again, so the rows are counted afterwards.
         """
-        rows = materialize(_finite_only(rows))
+        rows = _finite_only(rows)
         expected, widths = rows.count(), _text_widths(rows.select(*sized))
         writer = rows.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
         if widths:

@@ -6,6 +6,7 @@ import math
 from itertools import product
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
@@ -124,6 +125,14 @@ def test_no_table_changes_unless_all_were_written(spark, folder):
     assert tuples(database.read("one")) == [(0.5,)]
 
 
+def test_published_tables_are_indexed_by_student(spark, folder):
+    students = spark.range(100_000, numPartitions=1).select(F.col("id").cast("string").alias("id_alumno"))
+    Database(unique_database_name(), folder).write_tables({"students": students})
+    probe = f"FROM parquet_bloom_probe('{folder.path}/students/*/*.parquet', 'id_alumno', ?)"
+    for student, skipped in (("512", False), ("512x", True)):
+        assert duckdb.execute(f"SELECT bloom_filter_excludes {probe}", [student]).fetchall() == [(skipped,)]
+
+
 def test_someone_elses_managed_table_is_not_dropped(spark, folder):
     database, rows = Database(unique_database_name(), folder), frame(spark, PAIRS, [("a", 1)])
     spark.sql(f"CREATE DATABASE {database.name}")
