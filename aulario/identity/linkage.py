@@ -31,15 +31,18 @@ MERGED_FIELDS = ("nombre", "apellido", "grado", "correo", "fecha_nacimiento", "s
 
 # Names are compared in parts, so that one typing error leaves the other parts in agreement.
 _NAME_PARTS = Pattern(["given_name", "first_surname", "other_surnames"])
-_PERSONAL = Pattern(["given_name", "birth_date", "email"])
-_COMPARED = sorted(_NAME_PARTS | _PERSONAL | {"school"})
+_COMPARED = sorted(_NAME_PARTS | {"birth_date", "email", "school"})
 _PATTERNS = [
     Pattern(fields) for size in range(len(_COMPARED) + 1) for fields in combinations(_COMPARED, size)
 ]
 
-# Siblings share surnames and school, and twins a birth date too, so a match needs more than those.
+# Twins may share all but their given name, and strangers may share a whole name. So a match must agree
+# on the given name and on at least two of these: a surname, the birth date, the email.
+_SUPPORT = ({"first_surname", "other_surnames"}, {"birth_date"}, {"email"})
 _POSSIBLE_MATCHES = [
-    pattern for pattern in _PATTERNS if len(pattern & _PERSONAL) >= 2 and pattern & _NAME_PARTS
+    pattern
+    for pattern in _PATTERNS
+    if "given_name" in pattern and sum(bool(pattern & fields) for fields in _SUPPORT) >= 2
 ]
 
 # A pattern's number in its list, and the fingerprint of a record's values in the pattern's fields.
@@ -124,7 +127,8 @@ def _agreements(fields: DataFrame, model: MatchModel, threshold: float) -> DataF
 def _misspellings(fields: DataFrame, model: MatchModel) -> DataFrame:
     """Edges both ways between rows of one birth date whose names agree but for a typing error.
 
-    Two edits count only if the given name is intact, since twins' names can be that close.
+    Twins' names can be close too. So the given name may differ only by one edit in the whole name, and
+    not in a final 'a' or 'o', which makes it another name: Mario and María, Daniel and Daniela.
     """
     name = F.concat_ws(" ", "given_name", "first_surname", "other_surnames").alias("name")
     spellings = materialize(
@@ -132,12 +136,13 @@ def _misspellings(fields: DataFrame, model: MatchModel) -> DataFrame:
         .groupBy("birth_date", name)
         .agg(F.min("fila").alias("fila"))
     )
-    same_given_name = F.substring_index("text_a", " ", 1) == F.substring_index("text_b", " ", 1)
+    one, other = (F.substring_index(text, " ", 1) for text in ("text_a", "text_b"))
+    same_stem = F.regexp_replace(one, "[ao]$", "") == F.regexp_replace(other, "[ao]$", "")
     both_ways = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")))
     probability = model.probability(_NAME_PARTS | {"birth_date"})
     return (
         similar_texts(spellings, ["birth_date"], "name")
-        .where((F.col("distance") == 1) | same_given_name)
+        .where((one == other) | ((F.col("distance") == 1) & ~same_stem))
         .join(spellings.toDF("birth_date", "text_a", "a"), ["birth_date", "text_a"])
         .join(spellings.toDF("birth_date", "text_b", "b"), ["birth_date", "text_b"])
         .select(F.inline(both_ways), F.lit(probability).alias("probability"))

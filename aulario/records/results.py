@@ -22,6 +22,9 @@ INDICATORS = (
 CLASS = "clasificacion_rendimiento"
 RESULT_COLUMNS = (*INDICATORS, CLASS)
 
+# The names that ``final_dataset`` puts beside a roster's own, in its result or on the way to it.
+ADDED_COLUMNS = (*ENROLLMENT_FIELDS, "enrollment_fila", *RESULT_COLUMNS)
+
 # How each of the grade totals combines across batches.
 _MERGE_OF_TOTAL = {
     "total_tenths": F.sum,

@@ -21,8 +21,8 @@ WITH stripped AS (
     SELECT *, round_even(parsed_score / 20 * 100, 0) / 100 AS from_percent FROM parsed
 )
 SELECT *,
-    if(parsed_score IS NULL, NULL, round_even(least(greatest(parsed_score, 0), 5) * 10, 0) / 10)
+    if(parsed_score IS NULL, NULL, round_even(least(abs(greatest(parsed_score, 0)), 5) * 10, 0) / 10)
         AS nota_native,
-    if(parsed_score IS NULL, NULL, round_even(least(greatest(from_percent, 0), 5) * 10, 0) / 10)
+    if(parsed_score IS NULL, NULL, round_even(least(abs(greatest(from_percent, 0)), 5) * 10, 0) / 10)
         AS nota_percent
 FROM converted

@@ -66,6 +66,10 @@ class Settings:
             }
         )
 
+    def to_mapping(self) -> dict[str, Any]:
+        """The settings under the keys that ``from_mapping`` reads."""
+        return {key: getattr(self, field) for key, field in _FIELD_OF_KEY.items()}
+
     @classmethod
     def from_yaml(cls, path: str) -> Settings:
         """Settings from a YAML file on the submitting machine."""

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from aulario.session import in_parallel, is_single_process
 from aulario.storage import scratch_folder
 
-URL_OPTION = "spark.aulario.jdbc.url"
-
+_OPTIONS = "spark.aulario.jdbc."
 _LOAD_ATTEMPTS = 3
 _NARROWEST_TEXT = 255
 _WIDEST_TEXT = 4000
@@ -45,12 +44,16 @@ class SqlDatabase:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> SqlDatabase:
-        """The database named by ``URL_OPTION``, or in local mode a new embedded Derby database."""
-        url = spark.conf.get(URL_OPTION, None)
-        if url:
-            return cls(spark, url)
+        """The database of the session's JDBC options, or in local mode a new embedded Derby database.
+
+        Options beside the URL, such as ``spark.aulario.jdbc.user``, are connection properties.
+        """
+        options = spark.conf.getAll.items()
+        properties = {key.removeprefix(_OPTIONS): value for key, value in options if key.startswith(_OPTIONS)}
+        if "url" in properties:
+            return cls(spark, properties.pop("url"), properties)
         if not is_single_process(spark):
-            raise RuntimeError(f"set {URL_OPTION}: executors can't reach an embedded database")
+            raise RuntimeError(f"set {_OPTIONS}url: executors can't reach an embedded database")
         folder = urlparse(scratch_folder(spark, "derby").uri).path
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/reports;create=true", connections_per_table=1)
@@ -133,6 +136,10 @@ class SqlDatabase:
 
     def _connect(self) -> closing:
         java = self.spark._jvm.java
+        if client_class := self.properties.get("driver"):
+            # A class that came with --jars is invisible to java.sql until Spark has registered it.
+            spark_jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            spark_jdbc.DriverRegistry.register(client_class)
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)

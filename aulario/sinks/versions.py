@@ -61,17 +61,25 @@ def live_versions(folder: Folder) -> list[Version]:
     return live[::-1]
 
 
+def paths_before(folder: Folder, version_name: str) -> list[str]:
+    """All versions older than the named one."""
+    started = _started(folder)
+    (number,) = (version.number for version in started if version.name == version_name)
+    return [(folder / version.name).path for version in started if version.number < number]
+
+
 def superseded_paths(folder: Folder) -> list[str]:
-    """Versions older than the live ones, which a retention job may delete. Nothing here does.
+    """The versions of an export or stored table that a retention job may delete. Nothing here does.
 
     A version's name is the record that its batch was applied. The last batch's is never listed, since a
     stream may replay that one at any time; keep others for as long as their batches could be sent again.
     """
     live = live_versions(folder)
-    oldest_live = live[0].number if live else 0
-    last_batch = next((version for version in complete_versions(folder) if version.label), None)
-    older = (version for version in _started(folder) if version.number < oldest_live)
-    return [(folder / version.name).path for version in older if version != last_batch]
+    if not live:
+        return []
+    batches = ((folder / version.name).path for version in complete_versions(folder) if version.label)
+    last_batch = next(batches, None)
+    return [path for path in paths_before(folder, live[0].name) if path != last_batch]
 
 
 def add_version(folder: Folder, writer: DataFrameWriter, label: str | None, *, full: bool) -> str:

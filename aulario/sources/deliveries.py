@@ -37,7 +37,8 @@ def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
     """The file table of a folder with its subfolders, a file or a glob pattern.
 
     Spark lists an empty file but yields no row for it. Such files are added from the listing, without
-    a time of arrival, so that they are reported like any other unusable file.
+    a time of arrival, so that they are reported like any other unusable file. Hidden files, whose
+    names start with ``_`` or ``.``, don't count as delivered.
     """
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     uris = scan.inputFiles()

@@ -28,6 +28,7 @@ def parse(files: DataFrame) -> DataFrame:
     return verdicts.judge(
         with_costly_column(read, "columns", json_text.key_names(objects)),
         F.transform(objects, json_text.last_key_wins),
+        verdicts.wrong_encoding(),
         (wrong_shape, verdicts.MALFORMED, "not a valid JSON array of objects"),
         (absent != "", verdicts.MISSING_COLUMN, F.concat(F.lit("no record has "), absent)),
     ).drop("_objects")

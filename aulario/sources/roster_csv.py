@@ -63,6 +63,7 @@ def parse(files: DataFrame) -> DataFrame:
     return verdicts.judge(
         split.withColumn("columns", F.coalesce(F.get(lines, 0), F.array())),
         F.slice(lines, 2, F.size(lines)),
+        verdicts.wrong_encoding(),
         (lines.isNull(), verdicts.MALFORMED, "a quote is left open"),
         (widest > F.size(header), verdicts.MALFORMED, "a record has more fields than the header"),
         (~F.array_contains(header, "id_alumno"), verdicts.MISSING_COLUMN, "no column id_alumno"),

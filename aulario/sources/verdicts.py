@@ -34,6 +34,11 @@ def is_usable() -> Column:
     return F.col("verdict").isin(OK, RECOVERED)
 
 
+def wrong_encoding() -> tuple[Column, str, str]:
+    """The fault of a file that isn't UTF-8, whose names and ids would be silently damaged."""
+    return ~F.is_valid_utf8(F.col("contenido").cast("string")), MALFORMED, "the text isn't valid UTF-8"
+
+
 def judge(
     files: DataFrame,
     records: Column,

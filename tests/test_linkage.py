@@ -71,6 +71,16 @@ def test_re_registrations_are_found_and_look_alikes_are_not(planted):
     assert right / pairs_within(truth) >= 0.85
 
 
+def test_twins_stay_apart_despite_a_shared_email_or_close_names(spark, planted):
+    twins = [("Lucas", "Uriz Ybar"), ("Valentina", "Uriz Ybar"), ("Mario", "Zubi"), ("María", "Zubi")]
+    rows = [
+        (-number, f"T{number}", name, surnames, "5", f"{surnames[0]}@casa.example", "2012-03-04", "SD1")
+        for number, (name, surnames) in enumerate(twins, 1)
+    ]
+    linked = linkage.link_rows(planted[1].union(frame(spark, DDL, rows)))
+    assert linked.where("fila < 0").select("pupil").distinct().count() == 4
+
+
 def test_chance_agreement_equals_that_of_all_pairs(planted):
     fields = materialize(linkage.comparison_fields(planted[1].where("fila < 300")))
     records = dicts(fields.drop("fila").distinct())

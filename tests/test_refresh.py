@@ -11,7 +11,7 @@ import pytest
 from aulario import Settings, cli
 from aulario.plans.refresh import Run, Target, refresh
 from aulario.records import files
-from aulario.sinks.catalog import unique_database_name
+from aulario.sinks.catalog import Database, unique_database_name
 from aulario.sinks.versions import current_path
 from aulario.sources.deliveries import InputFolders
 from aulario.sources.verdicts import RejectedFilesError
@@ -43,6 +43,10 @@ def target(spark, tmp_path) -> Target:
     return Target(spark, str(tmp_path / "salida del año"), unique_database_name())
 
 
+def lose_the_cluster(*_):
+    raise ConnectionError("made-up outage")
+
+
 def lines(path: str) -> list[str]:
     parts = Path(path).glob("part-*")
     return sorted({line for part in parts for line in part.read_text(encoding="utf-8").splitlines()})
@@ -135,9 +139,6 @@ def test_a_killed_run_stays_visible_as_running(inputs, target, monkeypatch):
 
 
 def test_a_failed_run_is_finished_from_its_stage_without_the_input(inputs, target, monkeypatch):
-    def lose_the_cluster(_):
-        raise ConnectionError("made-up outage")
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Run, "export", lose_the_cluster)
         refresh(inputs, target, run_id="night")
@@ -151,6 +152,46 @@ def test_a_failed_run_is_finished_from_its_stage_without_the_input(inputs, targe
     assert tuples(restarted.monitor.read().select("status", "source_csv_rows")) == [("OK", 4)]
 
 
+def test_a_failed_load_leaves_the_exports_and_offers_nothing_for_deletion(inputs, target, monkeypatch):
+    good = refresh(inputs, target, run_id="good")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Database, "register_tables", lose_the_cluster)
+        refresh(inputs, target, run_id="next")
+    assert current_path(target.csv_export) == good.csv_path
+    assert target.superseded_paths() == []
+    refresh(inputs, target, run_id="next")
+    assert [Path(path).name for path in target.superseded_paths()] == ["v000001.full.good"] * 6
+
+
+def test_a_run_is_not_resumed_with_other_settings_or_over_newer_data(inputs, target):
+    Run(target, "night", Settings(pass_mark=4)).extract(inputs)
+    Run(target, "night", Settings(pass_mark=4.0, strict=True)).check_resumable()
+    with pytest.raises(ValueError, match="other settings"):
+        refresh(inputs, target, run_id="night")
+    refresh(inputs, target, run_id="morning")
+    with pytest.raises(ValueError, match="overtaken"):
+        refresh(inputs, target, Settings(pass_mark=4), "night")
+    assert tuples(target.monitor.read().select("run_id", "status")) == [("morning", "OK")]
+
+
+def test_a_file_in_another_encoding_is_rejected_and_the_failure_can_be_queried(inputs, target):
+    (Path(inputs.students) / "c.csv").write_text("id_alumno\nÑ1\nÁ1\n", encoding="latin-1")
+    with pytest.raises(RejectedFilesError, match="isn't valid UTF-8"):
+        refresh(inputs, target, Settings(strict=True))
+    session = target.spark.newSession()
+    Target(session, target.folder.path).open_for_sql()
+    assert tuples(session.sql("SELECT status FROM etl_monitor")) == [("FAILED",)]
+
+
+def test_no_header_name_can_break_the_dataset(inputs, target):
+    names = ["enrollment_fila", "FILA", "extras", "Aprobadas", "_parts", "a.b", "", "count", "Sede", "sede"]
+    (Path(inputs.students) / "c.csv").write_text(",".join(["id_alumno", *names]) + "\nS4" + ",x" * len(names))
+    refresh(inputs, target)
+    assert target.database.read("dataset_final").columns[6:10] == ["acudiente", "Sede", "count", "anio"]
+    student = target.database.read("alumnos").where("id_alumno = 'S4'").first()
+    assert student.extras == dict.fromkeys(names, "x")
+
+
 def test_a_strict_run_names_the_rejected_file_and_changes_nothing(inputs, target):
     good = refresh(inputs, target, Settings(strict=True), "good")
     (Path(inputs.grades) / "3.json").write_text('[{"id_alumno": "S3", "asignatura": "Arte"}]')
