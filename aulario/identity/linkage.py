@@ -5,6 +5,7 @@ exact statistics over all pairs of records without forming one. Records are then
 on each set of fields whose agreement makes a match likely, and across typing errors in the name.
 """
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from aulario.operators.components import connected_components, star_edges
 from aulario.operators.joins import lookup_join
 from aulario.operators.similarity import similar_texts
 from aulario.operators.skew import fingerprint
+from aulario.session import in_parallel
 from aulario.storage import materialize
 
 MATCH_THRESHOLD = 0.9
@@ -124,7 +126,7 @@ def _agreements(fields: DataFrame, model: MatchModel, threshold: float) -> DataF
     return star_edges(likely, _PATTERN_KEY, "fila").select("a", "b", "probability")
 
 
-def _misspellings(fields: DataFrame, model: MatchModel) -> DataFrame:
+def _misspellings(fields: DataFrame) -> DataFrame:
     """Edges both ways between rows of one birth date whose names agree but for a typing error.
 
     Twins' names can be close too. So the given name may differ only by one edit in the whole name, and
@@ -139,13 +141,12 @@ def _misspellings(fields: DataFrame, model: MatchModel) -> DataFrame:
     one, other = (F.substring_index(text, " ", 1) for text in ("text_a", "text_b"))
     same_stem = F.regexp_replace(one, "[ao]$", "") == F.regexp_replace(other, "[ao]$", "")
     both_ways = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")))
-    probability = model.probability(_NAME_PARTS | {"birth_date"})
-    return (
+    return materialize(
         similar_texts(spellings, ["birth_date"], "name")
         .where((one == other) | ((F.col("distance") == 1) & ~same_stem))
         .join(spellings.toDF("birth_date", "text_a", "a"), ["birth_date", "text_a"])
         .join(spellings.toDF("birth_date", "text_b", "b"), ["birth_date", "text_b"])
-        .select(F.inline(both_ways), F.lit(probability).alias("probability"))
+        .select(F.inline(both_ways))
     )
 
 
@@ -157,14 +158,19 @@ def link_rows(roster_rows: DataFrame, threshold: float = MATCH_THRESHOLD) -> Dat
     """
     rows = materialize(roster_rows.select("fila", "id_alumno", *MERGED_FIELDS))
     fields = materialize(comparison_fields(rows))
-    model = learn(fields)
+    model, misspelt, same_id = in_parallel(
+        rows.sparkSession,
+        partial(learn, fields),
+        partial(_misspellings, fields),
+        partial(star_edges, rows.where(F.col("id_alumno") != ""), ["id_alumno"], "fila"),
+    )
+    misspelt = misspelt.withColumn("probability", F.lit(model.probability(_NAME_PARTS | {"birth_date"})))
     matches = materialize(
-        union_all([_agreements(fields, model, threshold), _misspellings(fields, model)])
+        union_all([_agreements(fields, model, threshold), misspelt])
         .where(F.col("probability") >= threshold)
         .groupBy("a", "b")
         .agg(F.max("probability").alias("probability"))
     )
-    same_id = star_edges(rows.where(F.col("id_alumno") != ""), ["id_alumno"], "fila")
     pupils = connected_components(union_all(edges.select("a", "b") for edges in (matches, same_id)))
     best = matches.groupBy("a").agg(F.max("probability"))
     return (

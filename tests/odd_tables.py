@@ -201,7 +201,7 @@ class _Maker:
         return self.pick(hot, [(datetime(2025, 3, 3, 2, 30) + offset).isoformat()], odd)
 
     def installation(self, odd=(None,)) -> str | None:
-        return self.pick("/a/etl.log", ["/a/etl.log", "/b/etl.log", "/c/etl.log"], odd)
+        return self.pick("/a/carga.log", ["/a/carga.log", "/b/carga.log", "/c/carga.log"], odd)
 
     def run(self, run_id: str | None) -> dict:
         durations = [None, 0.0, -1.5, float("nan"), float("inf")]
@@ -212,7 +212,7 @@ class _Maker:
             "duration_s": self.pick(20.0, [self.random.uniform(1, 90)], durations),
             "status": self.pick("FAILED", ["OK"], [None, "RUNNING", "ok"]),
             **{name: self.pick(100, [49, 50, 100, 150, 151]) for name in RUN_COUNTERS},
-            "log_path": self.installation([None, "/d/etl.log", ""]),
+            "log_path": self.installation([None, "/d/carga.log", ""]),
         }
 
     def run_id(self) -> str | None:

@@ -18,9 +18,9 @@ from aulario.sources.verdicts import RejectedFilesError
 from tests.support import assert_rows, dicts, tuples
 
 FILES = {
-    "alumnos/a/alumnos.csv": "id_alumno,nombre,fecha_nacimiento,acudiente\n"
+    "alumnos/a/lista.csv": "id_alumno,nombre,fecha_nacimiento,acudiente\n"
     "007,Íñigo,5/2/2013,Rut\nS2,Eva,ayer,\n",
-    "alumnos/b/alumnos.csv": "id_alumno,nombre,estado\n 007,Otro,x\nS3,Luz,y\n",
+    "alumnos/b/lista.csv": "id_alumno,nombre,estado\n 007,Otro,x\nS3,Luz,y\n",
     "notas/1.json": '[{"id_alumno": "007", "asignatura": "Arte", "periodo": 1, "nota": 64}]',
     "notas/2.json": '{"calificaciones": [{"id_alumno": "007", "materia": "Arte", "nota": 4.5},'
     ' {"id_alumno": "S2", "materia": "Arte", "nota": "4,5"}]}',
