@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from aulario.storage import scratch_folder
 from aulario.streaming.job import StreamingJob
 
+# A range comes from only some of the input's tasks. Small row groups let all tasks share in reading it.
+_ROW_GROUP_BYTES = 1024 * 1024
+
 
 def replay(job: StreamingJob, rows: DataFrame, order: str, batches: int = 3) -> None:
     """Feed all ``rows`` to a new ``job`` as a file stream, in consecutive ranges of the number ``order``.
@@ -21,7 +24,8 @@ def replay(job: StreamingJob, rows: DataFrame, order: str, batches: int = 3) ->
     else:
         width = (last - first) // batches + 1
         batch = sum((F.col(order) >= start).cast("int") for start in range(first, last + 1, width))
-        rows.withColumn("_batch", batch).write.parquet(waiting.path, partitionBy="_batch")
+        writer = rows.withColumn("_batch", batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(waiting.path, partitionBy="_batch")
     arrivals = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
     for number in range(batches + 1):
         delivery = waiting / f"_batch={number}"

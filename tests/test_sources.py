@@ -95,6 +95,24 @@ def test_long_files_and_long_values_are_read_whole(spark, source):
     assert tuple(last[0]) == (records + 1, long_value)
 
 
+def test_hostile_files_get_a_verdict_instead_of_failing_the_job(spark):
+    def verdicts_of(source, contents):
+        files = verdicts.only_files(expanded(spark, source, contents))
+        return [verdict for _, verdict in sorted(tuples(files.select("archivo_id", "verdict")))]
+
+    record, depth = "<m><matricula><id_alumno>{}</id_alumno></matricula></m>", 100_000
+    entities = "".join(f'<!ENTITY e{level + 1} "' + f"&e{level};" * 10 + '">' for level in range(10))
+    documents = [
+        '<?xml version="1.0" encoding="no-such-encoding"?>' + record.format("ñ"),
+        "<g>" * depth + record.format("S1") + "</g>" * depth,
+        f'<!DOCTYPE m [<!ENTITY e0 "ha">{entities}]>' + record.format("&e10;"),
+        '<!DOCTYPE m [<!ENTITY e SYSTEM "file:///etc/hostname">]>' + record.format("&e;"),
+    ]
+    assert verdicts_of(ENROLLMENTS, map(str.encode, documents)) == ["ok", "ok", "unreadable", "unreadable"]
+    texts = ["[" * depth, '[{"a":' + "[" * depth, '["' + '\\"' * depth, "[" + "9" * depth]
+    assert verdicts_of(GRADES, texts) == ["malformed"] * 4
+
+
 def test_extra_columns_and_keys_are_kept(spark):
     roster = expanded(spark, STUDENTS, ["sede,id_alumno,sede,x\nNorte,S1,Sur"])
     grades = expanded(spark, GRADES, ['[{"id_alumno":1,"materia":2,"nota":3,"anio":2.50,"x":["=",1.0]}]'])
