@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import lookup_join
+from aulario.operators.joins import lookup_join, salted_join
+from aulario.operators.skew import hot_key_rows
 from aulario.storage import materialize
 
 
@@ -30,30 +31,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour that hashes lowest, and nodes with the same name merge. The graph shrinks by a constant
     factor in expectation, so even a long chain takes a logarithmic number of passes, and finished
     components drop out at once.
-
-    Every join has written tables or shuffles on both sides, where adaptive execution splits a hub.
     """
     remaining = _proper_edges(edges)
-    renamings = []
-    while not remaining.isEmpty():
-        renaming = materialize(_lowest_neighbours(remaining, seed=len(renamings)))
-        renamings.append(renaming)
-        remaining = _proper_edges(
-            remaining.join(renaming.toDF("a", "new_a"), "a")
-            .join(renaming.toDF("b", "new_b"), "b")
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        )
-    if not renamings:
+    passes = []
+    while edge_count := remaining.count():
+        renaming = materialize(_lowest_neighbours(remaining, seed=len(passes)))
+        may_have_hubs = edge_count > hot_key_rows(edges.sparkSession)
+        passes.append((renaming, may_have_hubs))
+        renamed = remaining.withColumn("_edge", F.xxhash64("a", "b"))
+        for end in "ab":
+            renamed = _rename(renamed, end, renaming, split_by="_edge" if may_have_hubs else None)
+        remaining = _proper_edges(renamed)
+    if not passes:
         return remaining.toDF("node", "component")
-    components = renamings.pop()
-    for renaming in reversed(renamings):
-        later = components.toDF("component", "final")
-        components = renaming.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    components, _ = passes.pop()
+    for renaming, may_have_hubs in reversed(passes):
+        components = _rename(renaming, "component", components, split_by="node" if may_have_hubs else None)
     return components
 
 
+def _rename(rows: DataFrame, column: str, renaming: DataFrame, split_by: str | None) -> DataFrame:
+    """Give the nodes in ``column`` their new names, if they have any."""
+    joined = salted_join(rows, renaming.toDF(column, "_new"), [column], "left", split_left_by=split_by)
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+
+
 def _proper_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops, written out to cut the lineage."""
     links = edges.where(F.col("a") != F.col("b"))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_OPTION = "spark.aulario.hotKeyRows"
@@ -21,6 +21,11 @@ def fingerprint(*values: Column | str) -> list[Column]:
     return [F.xxhash64(*values), F.hash(*values)]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], *, paired: bool = False) -> DataFrame:
     """The ``FINGERPRINT`` of each key with too many rows, and the number of ``_parts`` it needs.
 
@@ -30,7 +35,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *, paired: bool = False) -> D
     ``paired`` lowers the limit for rows that will each meet many others, since work then grows with
     the square of a part's size.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     if paired:
         limit = min(limit, 5 * math.isqrt(limit))
     parts = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_PARTS))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.functions.text import is_email, none_empty
 from aulario.operators.columns import union_all, where_computed
+from aulario.operators.joins import salted_join
 from aulario.operators.keyed import top_per_key
 from aulario.records.cleaning import score_as, tidy_grades
 from aulario.schemas import COURSE, STUDENT_YEAR
@@ -26,32 +27,28 @@ def _failing(arrivals: DataFrame, settings: Settings) -> DataFrame:
 class FailingGradeNotices(StreamingJob):
     """Appends one notice per failing grade, with the student's contact data and a ``route`` to them.
 
-    The clean roster is fixed for the life of the job. It is written out once, which spares each batch
-    the cleaning, and lets Spark broadcast it if it is small and split a hot id if it isn't.
+    The clean roster is fixed for the life of the job, and is written out once for all batches.
     """
 
     def __init__(self, folder: Folder, students: DataFrame, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         self._contacts = materialize(students.select("id_alumno", "nombre", "apellido", "correo"))
+        self._notices = self._table("notices")
+
+    def read(self) -> DataFrame:
+        return self._notices.read()
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
-        email = F.col("correo")
-        route = (
-            F.when(email.isNull(), "unknown_student")
-            .when(is_email(email), "email")
-            .otherwise("no_email")
-        )
-        grade_columns = ("fila", "id_alumno", "asignatura", "periodo", "nota")
-        notices = (
-            _failing(arrivals, self.settings)
-            .select(*grade_columns)
-            .join(self._contacts, "id_alumno", "left")
-            .select(*grade_columns, "nombre", "apellido", email, route.alias("route"))
-        )
-        return notices.writeStream.format("parquet").option("path", (self.folder / "notices").path)
+        columns = ("fila", "id_alumno", "asignatura", "periodo", "nota")
+        return for_each_batch(_failing(arrivals, self.settings).select(*columns), self._apply)
 
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / "notices").path)
+    def _apply(self, arrived: DataFrame, batch: int) -> None:
+        email = F.col("correo")
+        route = F.when(email.isNull(), "unknown_student").when(is_email(email), "email").otherwise("no_email")
+        failing = materialize(arrived)
+        addressed = salted_join(failing, self._contacts, ["id_alumno"], "left", split_left_by="fila")
+        notices = addressed.select(*failing.columns, "nombre", "apellido", email, route.alias("route"))
+        self._notices.append(notices, batch)
 
 
 class RiskAlerts(StreamingJob):

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.functions.times import parse_time, seconds_between
 from aulario.operators.columns import where_computed
+from aulario.operators.joins import lookup_join
 from aulario.operators.keyed import dedup_keep_first
 from aulario.operators.temporal import as_of_join
 from aulario.schemas import OK
@@ -78,15 +79,15 @@ class ExportMatcher(StreamingJob):
         # The bounds reach the scan, which then skips the files of other days.
         first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
         events = self._events.read().where(F.col("slot").between(first, last))
-
-        def near_new(offsets: list[int]) -> DataFrame:
-            slots = F.explode(F.array(*(F.col("slot") + offset for offset in offsets)))
-            wanted = new.select("log_path", slots.alias("slot")).distinct()
-            return events.join(wanted, ["log_path", "slot"], "semi")
-
-        runs = near_new([-1, 0]).where(F.col("run_id").isNotNull())
-        exports = near_new([-1, 0, 1]).where("is_export")
-        self._matches.upsert(match_exports(runs, exports), batch)
+        # Runs in a new event's slot or the one before are affected. Their exports may lie one further.
+        slots = (
+            new.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+            .groupBy("log_path", (F.col("slot") + F.col("offset")).alias("slot"))
+            .agg((F.min("offset") < 1).alias("affected"))
+        )
+        near = lookup_join(events, slots, ["log_path", "slot"], split_by="linea_id")
+        runs = near.where(F.col("affected") & F.col("run_id").isNotNull())
+        self._matches.upsert(match_exports(runs, near.where("is_export")), batch)
 
 
 def _slot(moment: Column) -> Column:

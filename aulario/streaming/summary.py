@@ -83,6 +83,7 @@ class LiveStudentSummary(StreamingJob):
     def _recomputed(self, overturned: DataFrame) -> DataFrame:
         """Totals from all their scores for the students of ``overturned`` deliveries."""
         scores = self._scores.read()
-        students = scores.join(overturned, "lote", "semi").select("id_alumno").distinct()
+        affected = lookup_join(scores, overturned.select("lote"), ["lote"], split_by="fila")
+        students = affected.select("id_alumno").distinct()
         theirs = lookup_join(scores, students, ["id_alumno"], split_by="fila")
         return materialize(self._totals_of(theirs, self._deliveries.read()))

@@ -1,14 +1,17 @@
 """Streaming jobs must not depend on arrival order, batch boundaries or failures between writes."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from aulario.records.landed import Records
 from aulario.schemas import GRADES, LOG, STUDENT_COLUMNS, STUDENTS
 from aulario.sinks import versions
 from aulario.sources.landed import read_table
 from aulario.streaming.activity import SubjectWindows
-from aulario.streaming.alerts import RiskAlerts
+from aulario.streaming.alerts import FailingGradeNotices, RiskAlerts
 from aulario.streaming.intake import GradeFileLoader, RosterDeduplicator
 from aulario.streaming.replay import replay
 from aulario.streaming.runs import ExportMatcher, LiveMonitor
@@ -20,6 +23,7 @@ JOBS = {
     "stream_roster_dedup": (RosterDeduplicator, STUDENTS),
     "stream_student_summary": (LiveStudentSummary, GRADES),
     "stream_subject_windows": (SubjectWindows, GRADES),
+    "stream_failing_grade_notices": (FailingGradeNotices, GRADES),
     "stream_risk_alerts": (RiskAlerts, GRADES),
     "stream_monitor_upsert": (LiveMonitor, LOG),
     "stream_run_export_match": (ExportMatcher, LOG),
@@ -36,6 +40,8 @@ def deliver(rows, folder):
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrivals_and_a_failure_after_every_write(spark, odd_dir, folder, monkeypatch, name):
     job_class, table = JOBS[name]
+    if job_class is FailingGradeNotices:
+        job_class = partial(job_class, students=Records(spark, odd_dir).students)
     rows = read_table(spark, odd_dir, table)
     # Alerts are defined for grades in source order; the other jobs take any order.
     in_order = F.width_bucket(rows[0], F.lit(-100), F.lit(9000), F.lit(3)) - 1
