@@ -29,6 +29,7 @@ class LinearModel:
     weights: Mapping[str, float]
 
     def value(self) -> Column:
+        """The intercept plus the weighted features of a row."""
         terms = (F.col(name) * weight for name, weight in sorted(self.weights.items()))
         return sum(terms, F.lit(self.intercept))
 

@@ -45,6 +45,7 @@ class Timeline:
         return cls(keys, order, join_hot(rows, hot, keys, "anti"), blocks)
 
     def rows(self) -> DataFrame:
+        """All rows with the columns added so far, in no particular order."""
         if self.blocks is None:
             return self.ordinary
         return self.ordinary.unionByName(self.blocks.drop("_block"))
@@ -54,6 +55,7 @@ class Timeline:
         return replace(self, descending=not self.descending)
 
     def where(self, condition: Column) -> Timeline:
+        """The timeline of the rows that meet ``condition``; later steps see only those."""
         blocks = None if self.blocks is None else self.blocks.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), blocks=blocks)
 

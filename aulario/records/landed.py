@@ -27,6 +27,7 @@ class Records:
     cutoff: str | None = None
 
     def raw(self, source: str) -> DataFrame:
+        """The rows of ``source`` as they landed."""
         rows = read_table(self.spark, self.data_dir, source)
         return rows.where(received_before(self.cutoff)) if self.cutoff else rows
 
@@ -37,6 +38,7 @@ class Records:
 
     @cached_property
     def students(self) -> DataFrame:
+        """Each student's first clean roster row."""
         return cleaning.clean_students(self.raw(STUDENTS), self.settings).select(*STUDENT_COLUMNS)
 
     @cached_property
@@ -46,10 +48,12 @@ class Records:
 
     @cached_property
     def grades(self) -> DataFrame:
+        """Every clean grade. The first use reads the scores once, to decide each delivery's scale."""
         return cleaning.clean_grades(self.raw(GRADES), self.settings)
 
     @cached_property
     def enrollments(self) -> DataFrame:
+        """Every clean enrollment."""
         return cleaning.clean_enrollments(self.raw(ENROLLMENTS))
 
     @cached_property

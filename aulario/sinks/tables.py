@@ -32,6 +32,7 @@ class StoredTable:
         return any(versions.complete_versions(self.folder))
 
     def has_batch(self, batch: str | int | None) -> bool:
+        """Whether a write that named ``batch`` was completed."""
         return self._written_by(batch) is not None
 
     def read(self) -> DataFrame:

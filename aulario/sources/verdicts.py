@@ -31,6 +31,7 @@ class RejectedFilesError(ValueError):
 
 
 def is_usable() -> Column:
+    """Whether a file's verdict lets its records be loaded."""
     return F.col("verdict").isin(OK, RECOVERED)
 
 

@@ -45,6 +45,7 @@ class Folder:
         return self._file_system.exists(self._location)
 
     def holds(self, relative_path: str) -> bool:
+        """Whether a file or folder exists at a path below this one."""
         return self._file_system.exists(self._location.suffix(f"/{relative_path}"))
 
     def names(self) -> list[str]:

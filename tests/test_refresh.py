@@ -10,6 +10,7 @@ import pytest
 
 from aulario import Settings, cli
 from aulario.plans.refresh import Run, Target, refresh
+from aulario.plans.stage import Stage
 from aulario.records import files
 from aulario.sinks.catalog import Database, unique_database_name
 from aulario.sinks.versions import current_path
@@ -105,6 +106,14 @@ def test_the_loaders_never_drop_a_file_silently(spark, inputs, caplog):
             files.load_students(spark, path, settings)
 
 
+def test_extracting_again_replaces_the_stage(inputs, folder):
+    Stage(folder).extract(inputs)
+    first = tuples(Stage(folder).summary())
+    Stage(folder).extract(inputs)
+    assert_rows(Stage(folder).summary(), first)
+    assert first[0] == ("alumnos", 2, 0, 4, 3, 3)
+
+
 def test_a_second_run_repeats_the_data_and_adds_a_record(inputs, target):
     first, second = refresh(inputs, target), refresh(inputs, target)
     assert lines(second.csv_path) == lines(first.csv_path)
