@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -35,8 +35,9 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-def tuples(rows: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in dicts(rows)]
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def evaluate(spark: SparkSession, function, values: Iterable, kind: str = "string") -> list:
@@ -71,8 +72,12 @@ def _close(left, right) -> bool:
 
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Both have the same rows, as often, in any order. Doubles may differ in their last digits."""
-    found = sorted(tuples(actual), key=_sort_key)
-    wanted = sorted(tuples(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    found = tuples(actual)
+    wanted = tuples(expected) if isinstance(expected, DataFrame) else list(expected)
+    if sorted(map(repr, found)) == sorted(map(repr, wanted)):
+        return
+    found.sort(key=_sort_key)
+    wanted.sort(key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         assert _close(found_row, wanted_row), f"\nfound  {found_row!r:.900}\nwanted {wanted_row!r:.900}"
     assert len(found) == len(wanted)
@@ -92,8 +97,7 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
 
 def select(data_dir: str, columns: str, name: str, clauses: str = "") -> list[tuple]:
     """The rows of ``SELECT columns FROM name clauses``, where ``name`` is the SQL of a query."""
-    table = run_sql(data_dir, f"SELECT {columns} FROM ({duckdb_sql(name)}) {clauses}")
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return tuples(run_sql(data_dir, f"SELECT {columns} FROM ({duckdb_sql(name)}) {clauses}"))
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
@@ -101,7 +105,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
     expected = run_sql(data_dir, duckdb_sql(name))
     wanted_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == wanted_schema.simpleString()
-    assert_rows(actual, (tuple(row.values()) for row in expected.to_pylist()))
+    assert_rows(actual, tuples(expected))
 
 
 @contextmanager
