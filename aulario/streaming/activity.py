@@ -16,7 +16,8 @@ class SubjectWindows(StreamingJob):
     """Counts grades and their faults by subject and by week of entry, from Monday to Sunday.
 
     Scores are taken as typed. A late row updates the week in which it was entered. The state has
-    one row per subject and week, so it can be kept for good.
+    one row per subject and week, so it can be kept for good. Spark keeps one state store per shuffle
+    partition of the first start, so give this job a session with few of them.
     """
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
