@@ -20,11 +20,18 @@ class Carried:
         self.rows = table.toDF(*self._names)
 
     def __getitem__(self, name: str) -> Column:
+        return F.col(self._alias(name))
+
+    def _alias(self, name: str) -> str:
         for alias, own in self._names.items():
             if own == name:
-                return F.col(alias)
+                return alias
         raise ValueError(f"the table has no column {name!r}")
 
+    def replace(self, name: str, value: Column) -> DataFrame:
+        """The renamed rows, with a new ``value`` for the caller's column ``name``."""
+        return self.rows.withColumn(self._alias(name), value)
+
     def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
         """The caller's columns of ``rows``, then ``results``, which replace columns of their names."""
         own = [F.col(alias).alias(name) for alias, name in self._names.items() if name.lower() not in results]

@@ -1,11 +1,17 @@
 """The corpus operators with their standard settings, each over a whole table of a data folder."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.llm.main_text import extract_main_text
 from aulario.llm.minhash import MinHash
 from aulario.llm.mixing import plan_mix
 from aulario.llm.near_duplicates import near_duplicate_groups
+from aulario.llm.neighbours import GraphIndex
+from aulario.llm.pieces import encode_texts, load_piece_model
+from aulario.llm.pseudonyms import pseudonymize
 from aulario.llm.quality_rules import apply_quality_rules, fit_quality_forest
 from aulario.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, score_quality
 from aulario.llm.substrings import remove_repeated_passages
@@ -14,6 +20,15 @@ from aulario.sources.landed import read_table
 
 MIN_QUALITY_SCORE = 0.3
 STANDARD_MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
+PSEUDONYM_KEY_OPTION = "spark.aulario.pseudonyms.secret"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms. Without one, a public key is used, which only suits trials."""
+    key = spark.conf.get(PSEUDONYM_KEY_OPTION, None)
+    if not key:
+        warnings.warn(f"{PSEUDONYM_KEY_OPTION} is unset, so anyone can undo the pseudonyms", stacklevel=2)
+    return key or "public key for trials"
 
 
 def held_out() -> Column:
@@ -57,3 +72,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), load_piece_model())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with pseudonyms for card, phone and other numbers, dates, addresses and secrets."""
+    return pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
