@@ -71,7 +71,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=50)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
