@@ -54,7 +54,8 @@ def is_email(text: Column) -> Column:
 def fold_spelling(text: Column) -> Column:
     """``text`` without accents, in lower case, with each run of white space as one space.
 
-    Spark has no Unicode normalization, so this runs in Python. Apply it to distinct values.
+    Spark has no Unicode normalization, so text beyond ASCII goes to Python, which folds each distinct
+    value of a batch once.
     """
 
     def fold(spelling: str) -> str:
@@ -64,7 +65,8 @@ def fold_spelling(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def fold_batch(spellings: pa.Array) -> pa.Array:
-        folded = [None if value is None else fold(value) for value in spellings.to_pylist()]
-        return pa.array(folded, pa.string())
+        encoded = spellings.dictionary_encode()
+        return pa.array(map(fold, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
 
-    return fold_batch(text)
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(fold_batch(beyond_ascii), F.regexp_replace(F.lower(text), f"{WHITE_SPACE_CLASS}+", " "))

@@ -39,7 +39,7 @@ _PATTERNS = [
 ]
 
 # Twins may share all but their given name, and strangers may share a whole name. So a match must agree
-# on the given name and on at least two of these: a surname, the birth date, the email.
+# on the whole given name and on at least two of these: a surname, the birth date, the email.
 _SUPPORT = ({"first_surname", "other_surnames"}, {"birth_date"}, {"email"})
 _POSSIBLE_MATCHES = [
     pattern
@@ -47,6 +47,8 @@ _POSSIBLE_MATCHES = [
     if "given_name" in pattern and sum(bool(pattern & fields) for fields in _SUPPORT) >= 2
 ]
 
+_COUNTED_PATTERNS = [pattern for pattern in _PATTERNS if len(pattern) < 2 or pattern in _POSSIBLE_MATCHES]
+
 # A pattern's number in its list, and the fingerprint of a record's values in the pattern's fields.
 _PATTERN_KEY = ("pattern", "hash", "check")
 
@@ -61,27 +63,44 @@ def comparison_fields(roster_rows: DataFrame) -> DataFrame:
         return F.nullif(text, F.lit(unknown))
 
     surnames = F.split(words("apellido"), " ", 2)
-    fields = roster_rows.select(
+    folded = roster_rows.select(
         "fila",
-        known(F.substring_index(words("nombre"), " ", 1)).alias("given_name"),
+        known(words("nombre")).alias("given_name"),
         known(F.get(surnames, 0)).alias("first_surname"),
         F.get(surnames, 1).alias("other_surnames"),
         known(F.col("fecha_nacimiento"), PLACEHOLDER_DATE).alias("birth_date"),
         F.when(is_email(F.col("correo")), F.lower("correo")).alias("email"),
         known(F.col("sede")).alias("school"),
     )
+    fields = materialize(folded)
     offices = (
         fields.groupBy("email")
         .agg(F.count_distinct("birth_date").alias("birth_dates"))
         .where(F.col("birth_dates") >= OFFICE_EMAIL_BIRTH_DATES)
     )
     return (
-        lookup_join(fields, offices, ["email"], "left", split_by="fila")
+        lookup_join(_with_whole_given_names(fields), offices, ["email"], "left", split_by="fila")
         .withColumn("email", F.when(F.col("birth_dates").isNull(), F.col("email")))
         .select("fila", *_COMPARED)
     )
 
 
+def _with_whole_given_names(fields: DataFrame) -> DataFrame:
+    """Complete a lone first name, such as Juan, to the compound one of the same surname and birth date.
+
+    If there are two, such as the twins Juan Carlos and Juan David, it stays as it is and joins neither.
+    """
+    given, family = F.col("given_name"), ["first_name", "first_surname", "birth_date"]
+    named = fields.withColumn("first_name", F.substring_index(given, " ", 1))
+    compounds = (
+        named.where(given.contains(" "))
+        .groupBy(*family)
+        .agg(F.when(F.min(given) == F.max(given), F.min(given)).alias("compound"))
+    )
+    completed = F.coalesce(F.when(~given.contains(" "), F.col("compound")), given)
+    return lookup_join(named, compounds, family, "left", split_by="fila").withColumn("given_name", completed)
+
+
 def _pattern_keys(records: DataFrame, patterns: list[Pattern], *carried: str) -> DataFrame:
     """A ``_PATTERN_KEY`` for each record and each of ``patterns`` whose fields it has."""
     masks = [sum(1 << _COMPARED.index(field) for field in pattern) for pattern in patterns]
@@ -104,14 +123,14 @@ def learn(fields: DataFrame) -> MatchModel:
     """Fit the match model to all pairs of distinct ``comparison_fields``."""
     size = F.col("count").cast("decimal(18,0)")
     doubled = (
-        _pattern_keys(fields.select(*_COMPARED).distinct(), _PATTERNS)
+        _pattern_keys(fields.select(*_COMPARED).distinct(), _COUNTED_PATTERNS)
         .groupBy(*_PATTERN_KEY)
         .count()
         .groupBy("pattern")
         .agg(F.sum(size * (size - 1)))
     )
     counted = dict(doubled.collect())
-    at_least = {pattern: int(counted.get(number, 0)) // 2 for number, pattern in enumerate(_PATTERNS)}
+    at_least = {pattern: int(counted.get(number, 0)) // 2 for number, pattern in enumerate(_COUNTED_PATTERNS)}
     return MatchModel.fit(at_least, _POSSIBLE_MATCHES)
 
 
@@ -130,16 +149,16 @@ def _misspellings(fields: DataFrame) -> DataFrame:
     """Edges both ways between rows of one birth date whose names agree but for a typing error.
 
     Twins' names can be close too. So the given name may differ only by one edit in the whole name, and
-    not in a final 'a' or 'o', which makes it another name: Mario and María, Daniel and Daniela.
+    not in a word's final 'a' or 'o', which makes it another name: Mario and María, Daniel and Daniela.
     """
-    name = F.concat_ws(" ", "given_name", "first_surname", "other_surnames").alias("name")
+    name = F.concat_ws(",", "given_name", F.concat_ws(" ", "first_surname", "other_surnames")).alias("name")
     spellings = materialize(
         fields.dropna(subset=["birth_date", "given_name", "first_surname"])
         .groupBy("birth_date", name)
         .agg(F.min("fila").alias("fila"))
     )
-    one, other = (F.substring_index(text, " ", 1) for text in ("text_a", "text_b"))
-    same_stem = F.regexp_replace(one, "[ao]$", "") == F.regexp_replace(other, "[ao]$", "")
+    one, other = (F.substring_index(text, ",", 1) for text in ("text_a", "text_b"))
+    same_stem = F.regexp_replace(one, r"[ao]\b", "") == F.regexp_replace(other, r"[ao]\b", "")
     both_ways = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")))
     return materialize(
         similar_texts(spellings, ["birth_date"], "name")

@@ -40,8 +40,10 @@ class MatchModel:
         """Fit the model to pair counts.
 
         Args:
-            at_least: For every set of fields, the empty one too, the pairs that agree on all of them.
-            possible: The patterns that a match may have. Pairs with any other are known non-matches.
+            at_least: The pairs that agree on all of a set of fields: for the empty set, for each single
+                field, and for each of ``possible``.
+            possible: The patterns that a match may have, with all their supersets. Pairs with any other
+                are known non-matches.
         """
         fields = sorted(max(at_least, key=len))
         all_pairs = at_least[Pattern()]

@@ -45,8 +45,8 @@ def examples(grades: DataFrame) -> DataFrame:
 
 
 def train(all_examples: DataFrame, year: str) -> LinearModel:
-    """A model of the step from the earlier mean to a credible last term, from the years before ``year``."""
-    finished = all_examples.where((F.col("anio") < year) & credible(F.col("actual")).isNotNull())
+    """A model of the step from the earlier mean to the last term, from all finished courses before ``year``."""
+    finished = all_examples.where((F.col("anio") < year) & F.col("actual").isNotNull())
     return fit_regression(finished, FEATURES, F.col("actual") - F.col("earlier_mean"))
 
 

@@ -14,11 +14,8 @@ from aulario.storage import materialize
 
 TRAITS = ("mean_score", "spread", "fail_share")
 
-# Grid cells per standard deviation. The finer grid is used only if outliers squeeze nearly all
-# students into a few cells of the first.
-_GRIDS = (50, 1_000_000)
-_ENOUGH_CELLS = 100
-_CELLS_PER_PARTITION = 200_000
+_STUDENTS_PER_PARTITION = 500_000
+_FEWEST_PARTITIONS = 8
 
 
 def student_traits(students: DataFrame, grades: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
@@ -66,23 +63,15 @@ def _standardized(traits: DataFrame) -> list[Column]:
 
 
 def _centres(traits: DataFrame, point: Sequence[Column], count: int, seed: int) -> list[list[float]]:
-    """The centres of weighted k-means over a fine grid of the students.
+    """The centres of k-means over all students; fewer than ``count`` if there are fewer distinct points.
 
-    The grid stops growing long before the students do, so iterations stay cheap. Its cells have whole
-    coordinates and a fixed layout, so the result doesn't depend on how the students were partitioned.
+    MLlib draws its first centres partition by partition. So the students are laid out by their ids alone,
+    which makes the result independent of how they came.
     """
-    for grid in _GRIDS:
-        cell = F.array(*(F.rint(axis * grid) for axis in point)).alias("cell")
-        cells = traits.groupBy(cell).count()
-        cell_count = cells.count()
-        if cell_count >= _ENOUGH_CELLS:
-            break
-    if cell_count <= count:
-        return [[axis / grid for axis in row.cell] for row in cells.orderBy("cell").collect()]
     points = (
-        cells.repartition(cell_count // _CELLS_PER_PARTITION + 1, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector(F.col("cell")).alias("features"), "count")
+        traits.repartition(_FEWEST_PARTITIONS + traits.count() // _STUDENTS_PER_PARTITION, "id_alumno")
+        .sortWithinPartitions("id_alumno")
+        .select(array_to_vector(F.array(*point)).alias("features"))
     )
-    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=200, tol=grid / 500).fit(points)
-    return [(centre / grid).tolist() for centre in model.clusterCenters()]
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points)
+    return [centre.round(9).tolist() for centre in model.clusterCenters()]

@@ -73,12 +73,15 @@ def test_re_registrations_are_found_and_look_alikes_are_not(planted):
 
 def test_twins_stay_apart_despite_a_shared_email_or_close_names(spark, planted):
     twins = [("Lucas", "Uriz Ybar"), ("Valentina", "Uriz Ybar"), ("Mario", "Zubi"), ("María", "Zubi")]
+    twins += [(name, "Pérez Gómez") for name in ("Juan Carlos", "Juan David", "Juan")]
+    twins += [("José Mario", "Vax"), ("José María", "Vax"), ("Ana Lucía", "Wex"), ("Ana", "Wex")]
     rows = [
         (-number, f"T{number}", name, surnames, "5", f"{surnames[0]}@casa.example", "2012-03-04", "SD1")
         for number, (name, surnames) in enumerate(twins, 1)
     ]
     linked = linkage.link_rows(planted[1].union(frame(spark, DDL, rows)))
-    assert linked.where("fila < 0").select("pupil").distinct().count() == 4
+    pupil = dict(tuples(linked.where("fila < 0").select("nombre", "pupil")))
+    assert pupil.pop("Ana") == pupil["Ana Lucía"] and len(set(pupil.values())) == len(pupil)
 
 
 def test_chance_agreement_equals_that_of_all_pairs(planted):

@@ -81,6 +81,12 @@ def test_final_term_beats_the_earlier_mean_without_seeing_the_last_term(records)
     assert list(blinded.predicted) == list(found.predicted)
 
 
+def test_final_term_learns_from_the_lowest_scores_too(spark):
+    ddl = ", ".join(["anio string", *(f"{name} double" for name in (*final_term.FEATURES, "actual"))])
+    model = final_term.train(frame(spark, ddl, [("2024", 3.0, 3.0, 3.0, 3.0, 0.0)] * 5), "2025")
+    assert model.intercept == -3
+
+
 def test_every_missing_and_held_out_score_gets_an_estimate(spark, any_dir):
     columns = "fila, id_alumno, asignatura, if(nota IS NULL, 'missing', 'held_out'), nota"
     assert_rows(
