@@ -10,6 +10,7 @@ from aulario.operators.percentiles import histogram
 from aulario.records.results import grade_totals, merged_totals
 from aulario.schemas import COURSE
 from aulario.settings import PASS_MARK
+from aulario.storage import materialize
 
 BANDS = 5
 
@@ -98,7 +99,7 @@ def standardized_scores(grades: DataFrame) -> DataFrame:
     """
     peer_keys = ["asignatura", "anio", "periodo"]
     peers = Window.partitionBy(*peer_keys)
-    scored = grades.where(F.col("nota").isNotNull())
+    scored = materialize(grades.select("fila", "id_alumno", *peer_keys, "nota")).dropna(subset="nota")
     count, total, deviation = F.col("count"), F.col("total"), F.col("deviation")
     spread = F.sqrt(F.sum(count * deviation * deviation).over(peers) / total)
     scales = (
@@ -107,11 +108,12 @@ def standardized_scores(grades: DataFrame) -> DataFrame:
         .select(
             *peer_keys,
             "nota",
+            count,
             total.alias("peers"),
             (50 + 10 * F.try_divide(deviation, spread)).alias("t_score"),
             (100 * (F.col("below") + count / 2) / total).alias("percentile_rank"),
         )
     )
-    return lookup_join(scored, scales, [*peer_keys, "nota"], split_by="fila").select(
+    return lookup_join(scored, scales, [*peer_keys, "nota"], split_by="fila", counted_in="count").select(
         "fila", "id_alumno", "nota", "peers", "t_score", "percentile_rank"
     )

@@ -66,9 +66,10 @@ def _add_totals(totals: DataFrame) -> DataFrame:
 def yearly_batches(tidy_grades: DataFrame, settings: Settings = DEFAULTS) -> dict[int, DataFrame]:
     """Clean ids and scores by the year in which their delivery was complete, in order of year."""
     deliveries = tidy_grades.groupBy("lote").agg(
-        delivery_ceiling(), F.year(F.max("recibido")).alias("batch")
+        delivery_ceiling(), F.year(F.max("recibido")).alias("batch"), F.count("*").alias("rows")
     )
-    decided = detect_rescale(lookup_join(tidy_grades, deliveries, ["lote"], split_by="fila"), settings)
+    dated = lookup_join(tidy_grades, deliveries, ["lote"], split_by="fila", counted_in="rows")
+    decided = detect_rescale(dated, settings)
     nota = score_as(F.col("rescaled"), settings.top_score).alias("nota")
     grades = materialize(decided.select("id_alumno", nota, "batch"), partition_by="batch")
     years = sorted(row.batch for row in grades.select("batch").distinct().collect())

@@ -1,6 +1,7 @@
 """Upkeep of the monitor table and the event log, and reports on the installations' runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulario.monitoring import health, monitor
 from aulario.operators import keyed
@@ -9,7 +10,7 @@ from aulario.sinks import event_log
 from aulario.sinks.tables import StoredTable
 from aulario.sources import log_lines
 from aulario.sources.landed import read_table, received_before
-from aulario.storage import scratch_folder
+from aulario.storage import materialize, scratch_folder
 
 # The arrival date at which the first of the two appends to the log ends.
 LOG_CUTOFF = "2025-11-01"
@@ -42,11 +43,13 @@ def event_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines that aren't JSON objects are set aside in a table next to the log.
     """
     folder = scratch_folder(spark, "log")
-    lines = log_lines.parse_lines(read_table(spark, data_dir, LOG))
-    StoredTable(folder / "unreadable").append(log_lines.only_unreadable(lines))
-    earlier = received_before(LOG_CUTOFF)
-    for part in (earlier, ~earlier):
-        event_log.append_collected_lines(log_lines.only_events(lines).where(part), folder / "events")
+    write = F.when(F.col("fields").isNull(), "none").when(received_before(LOG_CUTOFF), "first").otherwise("second")
+    parsed = log_lines.parse_lines(read_table(spark, data_dir, LOG))
+    parted = materialize(parsed.withColumn("write", write), partition_by="write")
+    unreadable, *appends = (parted.where(F.col("write") == name).drop("write") for name in ("none", "first", "second"))
+    StoredTable(folder / "unreadable").append(log_lines.only_unreadable(unreadable))
+    for events in appends:
+        event_log.append_collected_lines(log_lines.only_events(events), folder / "events")
     return event_log.read_log(folder / "events").select(
         log_lines.number_of("linea_id", "bigint"),
         *map(log_lines.text_of, ("ts", "run_id", "event", "status", "level")),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.keyed import dedup_keep_first
-from aulario.operators.skew import FINGERPRINT, hot_keys, join_hot
+from aulario.operators.skew import FINGERPRINT, hot_counted_keys, hot_keys, join_hot
 from aulario.storage import materialize, scratch_folder
 
 BROADCAST_BYTES_OPTION = "spark.aulario.broadcastBytes"
@@ -69,24 +69,33 @@ def _copy(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> Da
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, split_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    split_by: str,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Attach a computed table with one row per key to many, possibly skewed, rows.
 
     ``lookup`` is written out at once, uncompressed, and measured. If it is small it is broadcast
     and ``rows`` aren't shuffled at all. Otherwise the hot keys of ``rows`` are cut by the column
-    ``split_by``, as in ``salted_join``.
+    ``split_by``, as in ``salted_join``. Finding them takes a pass over ``rows``, unless ``lookup`` lists
+    every hot key and has its number of rows in the column ``counted_in``, which is then dropped.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "lookup") / "rows"
     lookup.write.option("parquet.enable.dictionary", False).parquet(folder.path, compression="none")
     stored = spark.read.schema(lookup.schema).parquet(folder.path)
     limit = int(spark.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+    attached = stored.drop(counted_in) if counted_in else stored
     if folder.size_bytes() <= limit:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    hot, salted_keys = materialize(hot_keys(rows, keys)), [*keys, "_part"]
+        return rows.join(F.broadcast(attached), list(keys), how)
+    hot = materialize(hot_counted_keys(stored, keys, counted_in) if counted_in else hot_keys(rows, keys))
+    salted_keys = [*keys, "_part"]
     # The copies are distinct already. Saying so lets Spark drop the join where it isn't needed.
-    copies = _copy(stored, hot, keys, "_part").dropDuplicates(salted_keys)
+    copies = _copy(attached, hot, keys, "_part").dropDuplicates(salted_keys)
     return _cut(rows, hot, keys, split_by, "_part").join(copies, salted_keys, how).drop("_part")
 
 

@@ -38,13 +38,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *, paired: bool = False) -> D
     limit = hot_key_rows(rows.sparkSession)
     if paired:
         limit = min(limit, 5 * math.isqrt(limit))
+    return _largest(rows.select(*fingerprint(*keys)).toDF(*FINGERPRINT).groupBy(*FINGERPRINT).count(), limit)
+
+
+def hot_counted_keys(counted: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """``hot_keys`` from a table that has one row per key with its ``count``, so no row is read again."""
+    sizes = counted.select(*fingerprint(*keys), count).toDF(*FINGERPRINT, "count")
+    return _largest(sizes, hot_key_rows(counted.sparkSession))
+
+
+def _largest(sizes: DataFrame, limit: int) -> DataFrame:
     parts = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_PARTS))
     return (
-        rows.select(*fingerprint(*keys))
-        .toDF(*FINGERPRINT)
-        .groupBy(*FINGERPRINT)
-        .count()
-        .where(F.col("count") > limit)
+        sizes.where(F.col("count") > limit)
         .orderBy(F.desc("count"), *FINGERPRINT)
         .limit(MAX_HOT_KEYS)
         .select(*FINGERPRINT, parts.alias("_parts"))

@@ -36,13 +36,13 @@ class Timeline:
         hot = materialize(hot_keys(rows, keys))
         if hot.isEmpty():
             return cls(keys, order, rows)
+        # Range partitioning reads its input twice, so both kinds of keys are first parted in one pass.
+        marked = join_hot(rows, hot, keys, "left").withColumn("_hot", F.col("_parts").isNotNull().cast("int"))
+        parted = materialize(marked.drop(*hot.columns), partition_by="_hot")
+        ordinary, crowded = (parted.where(F.col("_hot") == is_hot).drop("_hot") for is_hot in (0, 1))
         # Range bounds are sampled, so the blocks are written out to keep them from changing.
-        blocks = materialize(
-            join_hot(rows, hot, keys, "semi")
-            .repartitionByRange(*keys, *order)
-            .withColumn("_block", F.spark_partition_id())
-        )
-        return cls(keys, order, join_hot(rows, hot, keys, "anti"), blocks)
+        blocks = crowded.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        return cls(keys, order, ordinary, materialize(blocks))
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far, in no particular order."""

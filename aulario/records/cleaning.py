@@ -19,6 +19,7 @@ from aulario.operators.columns import (
 )
 from aulario.operators.joins import lookup_join
 from aulario.operators.keyed import dedup_keep_first
+from aulario.operators.skew import hot_key_rows
 from aulario.schemas import (
     ENROLLMENT_FIELDS,
     GRADES,
@@ -103,14 +104,22 @@ def detect_rescale(
     if delivery is None:
         decision = whole.agg(delivery_ceiling()).select(is_percent)
         return tidy.withColumn("rescaled", decision.scalar())
-    percent_deliveries = (
+    decided = with_ceilings(tidy, whole, delivery, settings.top_score)
+    return decided.withColumn("rescaled", is_percent.eqNullSafe(True)).drop("scale_ceiling")
+
+
+def with_ceilings(tidy: DataFrame, whole: DataFrame, delivery: str, top_score: float) -> DataFrame:
+    """Add each delivery's ``scale_ceiling`` in ``whole``. It may be null if it rules out percentages.
+
+    The same pass counts the deliveries' rows, so splitting the hot ones takes no pass of its own.
+    """
+    is_hot = F.col("_rows") > hot_key_rows(tidy.sparkSession)
+    deliveries = (
         whole.groupBy(delivery)
-        .agg(delivery_ceiling())
-        .where(is_percent)
-        .select(delivery, F.lit(True).alias("rescaled"))
+        .agg(delivery_ceiling(), F.count("*").alias("_rows"))
+        .where(scores.looks_like_percent(F.col("scale_ceiling"), top_score) | is_hot)
     )
-    decided = lookup_join(tidy, percent_deliveries, [delivery], "left", split_by="fila")
-    return decided.withColumn("rescaled", F.col("rescaled").isNotNull())
+    return lookup_join(tidy, deliveries, [delivery], "left", split_by="fila", counted_in="_rows")
 
 
 def score_as(is_percent: bool | Column, top_score: float | Column = DEFAULTS.top_score) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scores import looks_like_percent
-from aulario.operators.joins import lookup_join
-from aulario.records.cleaning import delivery_ceiling, score_as
+from aulario.records.cleaning import score_as, with_ceilings
 from aulario.records.results import grade_summary, with_class
 from aulario.settings import TOP_SCORE, Settings
 
@@ -49,14 +48,9 @@ def results_by_profile(
     )
     ceiling, top_score, mode = map(F.col, ("scale_ceiling", "top_score", "scale_mode"))
     lowest_top = min((one.top_score for one in profiles.values()), default=TOP_SCORE)
-    candidates = (
-        tidy_grades.groupBy("lote")
-        .agg(delivery_ceiling())
-        .where(looks_like_percent(ceiling, lowest_top))
-    )
     is_percent = (mode == "percent") | ((mode == "auto") & looks_like_percent(ceiling, top_score))
     grades = (
-        lookup_join(tidy_grades, candidates, ["lote"], "left", split_by="fila")
+        with_ceilings(tidy_grades, tidy_grades, "lote", lowest_top)
         .select("id_alumno", "parsed_score", "scale_ceiling", each_profile)
         .withColumn("nota", score_as(is_percent, top_score))
     )
