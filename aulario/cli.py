@@ -15,6 +15,7 @@ from aulario.quality.files import file_verdicts
 from aulario.schemas import SOURCES
 from aulario.session import start_session
 from aulario.settings import DEFAULTS, Settings
+from aulario.sinks.jdbc import SqlDatabase
 from aulario.sources import verdicts
 from aulario.sources.deliveries import InputFolders
 from aulario.storage import materialize
@@ -56,9 +57,11 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--settings", help="YAML file with the pass mark and the scale")
     job.add_argument("--strict", action="store_true", help="fail if any source file is rejected")
     job.add_argument("--run-id", help="the run's id; an earlier id finishes that run from its stage")
+    job.add_argument("--jdbc-url", help="SQL database that also gets the tables, views and run record")
 
     add("validate", _validate, inputs)
     add("sql", _sql, target).add_argument("statement", help="a Spark SQL query")
+    add("superseded", _superseded, target)
     add("list", _list)
 
     query = add("query", _query)
@@ -77,7 +80,9 @@ def _refresh(arguments: argparse.Namespace) -> int:
     settings = Settings.from_yaml(arguments.settings) if arguments.settings else DEFAULTS
     if arguments.strict:
         settings = dataclasses.replace(settings, strict=True)
-    target = Target(start_session(), arguments.output, arguments.database)
+    spark = start_session()
+    outside = SqlDatabase.of_session(spark, arguments.jdbc_url) if arguments.jdbc_url else None
+    target = Target(spark, arguments.output, arguments.database, outside)
     result = refresh(_inputs(arguments), target, settings, arguments.run_id)
     print(json.dumps(dataclasses.asdict(result), ensure_ascii=False))
     return 0
@@ -103,6 +108,13 @@ def _sql(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _superseded(arguments: argparse.Namespace) -> int:
+    """Name the old tables, exports and stages that a retention job may delete between runs."""
+    for path in Target(start_session(), arguments.output, arguments.database).superseded_paths():
+        print(path)
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     """Name the ready-made queries."""
     for name, query in all_queries().items():

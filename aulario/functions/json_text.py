@@ -82,9 +82,9 @@ def member(parsed: Column, key: str) -> Column:
 
 
 def other_members(parsed: Column, known_keys: Iterable[str]) -> Column:
-    """An ordinary map of an object's other keys, each with its ``any_text``."""
+    """An ordinary map of an object's other keys, each with its ``scalar_text``."""
     others = F.map_filter(parsed, lambda key, _: ~key.isin(*(f"={known}" for known in known_keys)))
-    texts = F.transform_values(others, lambda _, value: any_text(value))
+    texts = F.transform_values(others, lambda _, value: scalar_text(value))
     return F.transform_keys(texts, lambda key, _: string_value(key))
 
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from aulario.functions.text import normalize_key
 
 
+def exactly(name: str) -> Column:
+    """The column of this very name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(rows: DataFrame, source: str, *required: str | tuple[str, ...]) -> DataFrame:
     """``rows``, or a ``ValueError`` naming what is absent. Any one name of a tuple will do."""
     choices = [(names,) if isinstance(names, str) else names for names in required]

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario import schemas
+from aulario.functions.text import or_empty
 from aulario.monitoring.monitor import last_per_run, run_records
-from aulario.operators.columns import union_all
-from aulario.plans import publish
+from aulario.operators.columns import conform, union_all
+from aulario.plans import archive, publish, reporting
 from aulario.plans.refresh import Run, Target, refresh
 from aulario.plans.stage import Stage
 from aulario.records.counters import row_counts
+from aulario.records.documents import student_documents
+from aulario.records.extras import extra_values, without_extras
 from aulario.records.landed import Records
-from aulario.records.results import RESULT_COLUMNS
-from aulario.settings import Settings
+from aulario.settings import DEFAULTS, Settings
 from aulario.sinks import exports
 from aulario.sinks.catalog import scratch_database, unique_database_name
 from aulario.sinks.jdbc import SqlDatabase
 from aulario.sources.deliveries import InputFolders
 from aulario.sources.landed import read_table
 from aulario.sources.verdicts import RejectedFilesError
-from aulario.storage import scratch_folder
+from aulario.storage import materialize, scratch_folder
 
 # Queries that load twice see what had arrived by the start of 2025, and then everything.
 EARLIER_CUTOFF = "2025-01-01"
@@ -30,9 +32,28 @@ LATER_RUN = "20260401000000-000002"
 RESUMED_RUN = "20260401000000-000001"
 EARLIER_PASS_MARK = 3.5
 
+# A student is inactive if nothing about them has arrived since this date.
+ACTIVE_SINCE = "2024-01-01"
 
-def _empty_target(spark: SparkSession) -> Target:
-    return Target(spark, scratch_folder(spark, "refresh").path, unique_database_name())
+_READ_BACK = {
+    "object_name": "string",
+    "row_key": "string",
+    "mean_score": "double",
+    "passed": "bigint",
+    "failed": "bigint",
+    "status": "string",
+    "final_rows": "bigint",
+}
+
+
+def _empty_target(spark: SparkSession, outside: SqlDatabase | None = None) -> Target:
+    return Target(spark, scratch_folder(spark, "refresh").path, unique_database_name(), outside)
+
+
+def _run(data_dir: str, target: Target, run_id: str, settings: Settings = DEFAULTS) -> None:
+    """Run the daily job on the files that ``EARLIER_RUN`` or ``LATER_RUN`` sees."""
+    cutoff = EARLIER_CUTOFF if run_id == EARLIER_RUN else None
+    refresh(InputFolders.landed(data_dir, cutoff), target, settings, run_id)
 
 
 def _staged(spark: SparkSession, data_dir: str, *sources: str) -> Stage:
@@ -68,19 +89,84 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job, and return the final dataset that it published."""
     target = _empty_target(spark)
     refresh(InputFolders.landed(data_dir), target)
-    return target.database.read(schemas.FINAL_DATASET).select(
-        *schemas.ROSTER_FIELDS, "anio", "estado", "jornada", *RESULT_COLUMNS
+    return without_extras(target.database.read(schemas.FINAL_DATASET))
+
+
+def extra_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, and trace the values of the senders' own columns into its tables and its CSV."""
+    target = _empty_target(spark)
+    refresh(InputFolders.landed(data_dir), target)
+    outputs = {name: target.database.read(name) for name in (schemas.STUDENTS, schemas.GRADES, schemas.FINAL_DATASET)}
+    outputs["csv_export"] = exports.read_csv_export(target.csv_export, outputs[schemas.FINAL_DATASET].schema)
+    return union_all(
+        extra_values(rows).select(F.lit(name).alias("object_name"), "*") for name, rows in outputs.items()
     )
 
 
 def daily_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on the earlier files and then on all, and return the monitor with both runs."""
     target = _empty_target(spark)
-    refresh(InputFolders.landed(data_dir, EARLIER_CUTOFF), target, run_id=EARLIER_RUN)
-    refresh(InputFolders.landed(data_dir), target, run_id=LATER_RUN)
+    for run_id in (EARLIER_RUN, LATER_RUN):
+        _run(data_dir, target, run_id)
     return target.monitor.read().select("run_id", "status", *schemas.RUN_COUNTERS)
 
 
+def fixed_path_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job twice, and reconcile by student what a reader finds at both export paths each time."""
+    target, found = _empty_target(spark), []
+    for run_id in (EARLIER_RUN, LATER_RUN):
+        _run(data_dir, target, run_id)
+        found.append(materialize(_exported_students(target).select(F.lit(run_id).alias("run_id"), "*")))
+    return union_all(found)
+
+
+def _exported_students(target: Target) -> DataFrame:
+    records = exports.read_csv_export(target.csv_export, target.database.read(schemas.FINAL_DATASET).schema)
+    document_schema = student_documents(*map(target.database.read, schemas.SOURCES)).schema
+    documents = exports.read_document_export(target.document_export, document_schema).select(
+        F.col("_id").alias("id_alumno"),
+        F.size("calificaciones").cast("bigint").alias("grade_count"),
+        F.col("resumen_academico.promedio_general").alias("document_mean"),
+    )
+    is_document = F.col("grade_count").isNotNull()
+    return (
+        union_all([without_extras(records), documents])
+        .groupBy(or_empty(F.col("id_alumno")).alias("id_alumno"))
+        .agg(
+            F.count_if(~is_document).alias("csv_rows"),
+            F.count_if(is_document).alias("documents"),
+            F.max("grade_count").alias("grade_count"),
+            F.max("promedio_general").alias("csv_mean"),
+            F.max("document_mean").alias("document_mean"),
+        )
+    )
+
+
+def refresh_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job twice into an outside SQL database, and read its two views and its monitor.
+
+    The database is chosen as in ``external_database_load``.
+    """
+    database = SqlDatabase.of_session(spark)
+    target = _empty_target(spark, database)
+    for run_id in (EARLIER_RUN, LATER_RUN):
+        _run(data_dir, target, run_id)
+
+    def read(name: str, split_by: str | None = None, **columns: str) -> DataFrame:
+        renamed = (F.col(column).alias(alias) for alias, column in columns.items())
+        return conform(database.read(name, split_by).select(F.lit(name).alias("object_name"), *renamed), _READ_BACK)
+
+    students = {"passed": "asignaturas_aprobadas", "failed": "asignaturas_reprobadas", "status": "estado_matricula"}
+    subjects = {"passed": "aprobados", "failed": "reprobados"}
+    return union_all(
+        [
+            read(schemas.STUDENT_VIEW, "id_alumno", row_key="id_alumno", mean_score="promedio_general", **students),
+            read(schemas.SUBJECT_VIEW, row_key="asignatura", mean_score="promedio_asignatura", **subjects),
+            read(schemas.MONITOR, row_key="run_id", status="status", final_rows="final_rows"),
+        ]
+    )
+
+
 def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after its first stored table, finish it from its stage, and count all outputs."""
     inputs, target = InputFolders.landed(data_dir), _empty_target(spark)
@@ -107,17 +193,17 @@ def refresh_strict_abort(spark: SparkSession, data_dir: str) -> DataFrame:
     The strict run fails if any roster or grade file is rejected, and then changes no table.
     """
     target = _empty_target(spark)
-    refresh(InputFolders.landed(data_dir, EARLIER_CUTOFF), target, run_id=EARLIER_RUN)
-    after_normal = _aftermath(target, EARLIER_RUN)
+    _run(data_dir, target, EARLIER_RUN)
+    after_normal = materialize(_aftermath(target, EARLIER_RUN))
     with suppress(RejectedFilesError):
-        refresh(InputFolders.landed(data_dir), target, Settings(strict=True), LATER_RUN)
+        _run(data_dir, target, LATER_RUN, Settings(strict=True))
     return union_all([after_normal, _aftermath(target, LATER_RUN)])
 
 
 def _aftermath(target: Target, run_id: str) -> DataFrame:
     """A run's status and rejects, with the sizes of the table versions that are published now."""
     counted = {
-        "rejected_files": target.stage(run_id).rejected_files(),
+        "rejected_files": Run(target, run_id).rejected_files(),
         "stored_students": target.database.read(schemas.STUDENTS),
         "stored_final_rows": target.database.read(schemas.FINAL_DATASET),
     }
@@ -135,17 +221,32 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.inventory(database)
 
 
+def inactive_student_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all rows, archive those of long-inactive students, and count each id's rows in both places."""
+    records, target = Records(spark, data_dir), _empty_target(spark)
+    publish.publish_landed(target.database, records)
+    archive.archive_students(target, archive.inactive_ids(map(records.raw, schemas.SOURCES), ACTIVE_SINCE))
+    rows = union_all(
+        table.select(F.lit(name).alias("object_name"), "id_alumno", F.lit(live).alias("live"))
+        for name in publish.TABLES
+        for table, live in ((target.database.read(name), True), (archive.archive_of(target, name).read(), False))
+    )
+    return rows.groupBy("object_name", "id_alumno").agg(
+        F.count_if("live").alias("live_rows"), F.count_if(~F.col("live")).alias("archived_rows")
+    )
+
+
 def external_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the clean tables, the final dataset and the run records into an outside SQL database.
+    """Load the clean and final tables, both views and the run records into an outside SQL database.
 
     Returns each table's number of rows as the database counts them. The database is the one named by
     ``spark.aulario.jdbc.url``; only in local mode can an embedded one stand in for it.
     """
     database = SqlDatabase.of_session(spark)
     tables = publish.write_landed(scratch_database(spark), Records(spark, data_dir))
-    database.replace_tables({table.name: table.rows for table in tables}, indexed="id_alumno")
+    reporting.load_tables(database, {table.name: table.rows for table in tables}, DEFAULTS.pass_mark)
     reports = read_table(spark, data_dir, schemas.RUN_REPORTS)
-    database.upsert(schemas.MONITOR, last_per_run(run_records(reports)), "run_id")
+    reporting.store_runs(database, last_per_run(run_records(reports)))
     return union_all(
         database.row_count(name).select(F.lit(name).alias("table_name"), "row_count")
         for name in (*publish.TABLES, schemas.MONITOR)

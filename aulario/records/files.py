@@ -1,14 +1,13 @@
 """Clean records from delivered files."""
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.functions.text import or_empty
 from aulario.operators.keyed import dedup_keep_first
 from aulario.records import cleaning
+from aulario.records.extras import extra_names, spread_extras
 from aulario.schemas import ENROLLMENT_FIELDS, ENROLLMENTS, GRADES, ROSTER_FIELDS, STUDENTS
 from aulario.settings import DEFAULTS, Settings
 from aulario.sources import verdicts
@@ -24,8 +23,6 @@ TABLE_COLUMNS = {
     ENROLLMENTS: (*ENROLLMENT_FIELDS, "fila"),
 }
 
-MAX_SPREAD_COLUMNS = 200
-
 
 def clean_expanded(source: str, expanded: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Clean the records of a reader's ``expand``, keeping the rows that stand for the files."""
@@ -41,7 +38,7 @@ def clean_expanded(source: str, expanded: DataFrame, settings: Settings = DEFAUL
 
 
 def clean_table(source: str, cleaned: DataFrame) -> DataFrame:
-    """The records of ``clean_expanded`` as they are published."""
+    """The records of ``clean_expanded`` with the ``TABLE_COLUMNS``."""
     return verdicts.only_records(cleaned).select(*TABLE_COLUMNS[source])
 
 
@@ -72,27 +69,5 @@ def load(spark: SparkSession, source: str, path: str, settings: Settings = DEFAU
         if settings.strict or cleaned.where(verdicts.is_usable()).isEmpty():
             raise verdicts.RejectedFilesError(rejects)
         logger.warning(rejects)
-    return clean_table(source, cleaned)
-
-
-def spread_extras(records: DataFrame, taken: Iterable[str] = ()) -> DataFrame:
-    """Replace the map ``extras`` by one column per name, the most used first, for flat outputs.
-
-    A name gets no column if it isn't a plain word or phrase, if a column or one of ``taken`` has it
-    already in any case, or beyond ``MAX_SPREAD_COLUMNS``. The clean tables always keep the whole map.
-    """
-    name = F.col("name")
-    reserved = [column.lower() for column in (*records.columns, *taken)]
-    counted = (
-        records.select(F.explode(F.map_keys("extras")).alias("name"))
-        .groupBy("name")
-        .count()
-        .where(name.rlike(r"(?U)\A\p{L}[\w ]{0,127}\z"))
-        .orderBy(F.desc("count"), name)
-    )
-    columns = {}
-    for row in counted.take(MAX_SPREAD_COLUMNS):
-        if row["name"].lower() not in reserved:
-            reserved.append(row["name"].lower())
-            columns[row["name"]] = or_empty(F.col("extras")[row["name"]])
-    return records.withColumns(columns).drop("extras")
+    table = clean_table(source, cleaned)
+    return table if source == ENROLLMENTS else spread_extras(table, extra_names(cleaned))

@@ -22,8 +22,8 @@ INDICATORS = (
 CLASS = "clasificacion_rendimiento"
 RESULT_COLUMNS = (*INDICATORS, CLASS)
 
-# The names that ``final_dataset`` puts beside a roster's own, in its result or on the way to it.
-ADDED_COLUMNS = (*ENROLLMENT_FIELDS, "enrollment_fila", *RESULT_COLUMNS)
+# The columns that ``final_dataset`` puts beside a roster's own.
+JOINED_COLUMNS = ("anio", "estado", "jornada", *RESULT_COLUMNS)
 
 # How each of the grade totals combines across batches.
 _MERGE_OF_TOTAL = {
@@ -58,6 +58,24 @@ def grade_totals(pass_mark: float | Column = PASS_MARK, score: str = "nota") ->
     ]
 
 
+def counted_totals(pass_mark: float, count: str) -> list[Column]:
+    """Aggregates: the ``TOTALS`` of a group of distinct scores, each of which was given ``count`` times."""
+    nota = F.col("nota")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+    return [
+        F.sum(tenths() * F.col(count)).alias("total_tenths"),
+        rows_where(nota.isNotNull()).alias("scores"),
+        F.min(nota).alias("nota_minima"),
+        F.max(nota).alias("nota_maxima"),
+        F.sum(count).alias("asignaturas_cursadas"),
+        rows_where(nota >= pass_mark).alias("aprobadas"),
+        rows_where(nota < pass_mark).alias("reprobadas"),
+    ]
+
+
 def merged_totals() -> list[Column]:
     """Aggregates: the ``TOTALS`` of a group of rows that are totals themselves."""
     return [merge(name).alias(name) for name, merge in _MERGE_OF_TOTAL.items()]

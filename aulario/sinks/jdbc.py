@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import secrets
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import partial
 from urllib.parse import urlparse
@@ -17,8 +17,9 @@ from aulario.storage import scratch_folder
 
 _OPTIONS = "spark.aulario.jdbc."
 _LOAD_ATTEMPTS = 3
-_NARROWEST_TEXT = 255
-_WIDEST_TEXT = 4000
+
+# The longest VARCHAR that Derby and Db2 allow.
+DEFAULT_CODE_WIDTH = 32_672
 
 
 class SqlDatabase:
@@ -27,6 +28,10 @@ class SqlDatabase:
     Executors fill staging tables in parallel. Readers see a change only when one short transaction
     puts the staged rows in place. Rows are measured before they are sent, so pass costly ones as
     written tables.
+
+    Column types never depend on the values. The text columns that a caller names as ``codes`` are
+    ``VARCHAR(code_width)``, which every database can compare, group and index; a longer value fails the
+    load before anything changes. All other text gets the database's unbounded text type.
     """
 
     def __init__(
@@ -35,23 +40,26 @@ class SqlDatabase:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections_per_table: int = 8,
+        code_width: int = DEFAULT_CODE_WIDTH,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.connections_per_table = connections_per_table
+        self.code_width = code_width
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> SqlDatabase:
-        """The database of the session's JDBC options, or in local mode a new embedded Derby database.
+    def of_session(cls, spark: SparkSession, url: str | None = None) -> SqlDatabase:
+        """The database at ``url`` or of the session's JDBC options, or in local mode a new embedded one.
 
         Options beside the URL, such as ``spark.aulario.jdbc.user``, are connection properties.
         """
         options = spark.conf.getAll.items()
         properties = {key.removeprefix(_OPTIONS): value for key, value in options if key.startswith(_OPTIONS)}
-        if "url" in properties:
-            return cls(spark, properties.pop("url"), properties)
+        configured_url = properties.pop("url", None)
+        if url or configured_url:
+            return cls(spark, url or configured_url, properties)
         if not is_single_process(spark):
             raise RuntimeError(f"set {_OPTIONS}url: executors can't reach an embedded database")
         folder = urlparse(scratch_folder(spark, "derby").uri).path
@@ -64,38 +72,54 @@ class SqlDatabase:
         counted = self.spark.read.jdbc(self.url, query, properties=self.properties)
         return counted.select(counted[0].cast("bigint").alias("row_count"))
 
-    def read(self, table: str, **options: str) -> DataFrame:
-        """A table. Pass Spark's JDBC partitioning ``options`` to read a large one in parallel."""
-        return self.spark.read.options(**options).jdbc(self.url, table, properties=self.properties)
-
-    def replace_tables(self, tables: Mapping[str, DataFrame], indexed: str | None = None) -> None:
-        """Replace ``tables`` by name, all at once, with an index on their column ``indexed``."""
-        existing = self._table_names()
-        with self._staging_names(tables) as staging:
-            loads = (
-                partial(self._stage, rows, staging[name], rows.columns, indexed)
-                for name, rows in tables.items()
-            )
-            in_parallel(self.spark, *loads)
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table or view. With ``split_by``, a code that tends to end in a digit, eleven tasks share it."""
+        predicates = None
+        if split_by:
+            endings = [f"{self._quoted(split_by)} LIKE '%{digit}'" for digit in range(10)]
+            predicates = [*endings, f"{self._quoted(split_by)} IS NULL OR NOT ({' OR '.join(endings)})"]
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
+
+    def replace_tables(
+        self,
+        tables: Mapping[str, DataFrame],
+        indexed: str | None = None,
+        codes: Collection[str] = (),
+        views: Mapping[str, str] | None = None,
+    ) -> None:
+        """Replace ``tables`` and the ``views`` over them by name, all at once, with an index on ``indexed``.
+
+        The views' statements put column names in double quotes.
+        """
+        existing, views = self._table_names(), views or {}
+
+        def build(rows: DataFrame, table: str) -> None:
+            with self._staged(rows) as staged:
+                self._execute(self._create(table, rows, {indexed, *codes}), f"INSERT INTO {table} SELECT * FROM {staged}")
+            if indexed:
+                self._execute(f"CREATE INDEX {table}_key ON {table} ({self._quoted(indexed)})")
+
+        quote = self._quoted("")[0]
+        with self._staging_names(tables) as built:
+            in_parallel(self.spark, *(partial(build, rows, built[name]) for name, rows in tables.items()))
             self._execute(
+                *(f"DROP VIEW {name}" for name in views if name.lower() in existing),
                 *(f"DROP TABLE {name}" for name in tables if name.lower() in existing),
-                *(self._rename(staging[name], name) for name in tables),
+                *(self._rename(built[name], name) for name in tables),
+                *(f"CREATE VIEW {name} AS " + query.replace('"', quote) for name, query in views.items()),
             )
 
-    def upsert(self, table: str, rows: DataFrame, key: str) -> None:
-        """Insert ``rows`` or replace whole rows by their unique ``key``. Creates an absent table."""
-        exists = table.lower() in self._table_names()
-        with self._staging_names([table]) as staging:
-            staged = staging[table]
-            self._stage(rows, staged, [key], key)
-            if not exists:
-                self._execute(self._rename(staged, table))
-                return
-            quoted_key, *quoted = map(self._dialect.quoteIdentifier, (key, *rows.columns))
-            columns = ", ".join(quoted)
+    def upsert(self, table: str, rows: DataFrame, key: str, codes: Collection[str] = ()) -> None:
+        """Insert ``rows`` or replace whole rows by ``key``. Creates an absent table with that primary key."""
+        creation = [] if table.lower() in self._table_names() else [self._create(table, rows, {key, *codes}, key)]
+        columns = ", ".join(map(self._quoted, self._column_names(rows)))
+        with self._staged(rows) as staged:
+            staged_key = self._quoted(f"c{rows.columns.index(key)}")
             self._execute(
-                f"DELETE FROM {table} WHERE {quoted_key} IN (SELECT {quoted_key} FROM {staged})",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}",
+                *creation,
+                f"DELETE FROM {table} WHERE {self._quoted(key)} IN "
+                f"(SELECT CAST({staged_key} AS VARCHAR({self.code_width})) FROM {staged})",
+                f"INSERT INTO {table} ({columns}) SELECT * FROM {staged}",
             )
 
     @contextmanager
@@ -108,26 +132,47 @@ class SqlDatabase:
             left_over = self._table_names().intersection(staging.values())
             self._execute(*(f"DROP TABLE {name}" for name in left_over))
 
-    def _stage(self, rows: DataFrame, table: str, sized: list[str], indexed: str | None) -> None:
-        """Fill a staging table with exactly ``rows``.
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A staging table of Spark's default types that holds exactly ``rows``, in numbered columns.
 
         A task that commits and is then lost gets run again, so the rows are counted afterwards.
         """
-        rows = _finite_only(rows)
-        expected, widths = rows.count(), _text_widths(rows.select(*sized))
+        rows = _finite_only(rows.toDF(*(f"c{place}" for place in range(len(rows.columns)))))
+        expected = rows.count()
         writer = rows.write.options(numPartitions=self.connections_per_table, batchsize=10_000)
-        if widths:
-            types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items())
-            writer = writer.option("createTableColumnTypes", types)
-        for _ in range(_LOAD_ATTEMPTS):
-            writer.jdbc(self.url, table, "overwrite", self.properties)
-            if self.row_count(table).first().row_count == expected:
-                break
-        else:
-            raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written to it")
-        if indexed in widths:
-            column = self._dialect.quoteIdentifier(indexed)
-            self._execute(f"CREATE INDEX {table}_key ON {table} ({column})")
+        with self._staging_names(["staged"]) as names:
+            table = names["staged"]
+            for _ in range(_LOAD_ATTEMPTS):
+                writer.jdbc(self.url, table, "overwrite", self.properties)
+                if self.row_count(table).first().row_count == expected:
+                    break
+            else:
+                raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written to it")
+            yield table
+
+    def _create(self, table: str, rows: DataFrame, codes: Collection[str], key: str | None = None) -> str:
+        """The statement that creates a table for ``rows``, from their schema alone."""
+        spark_jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        definitions = []
+        for name, (own_name, kind), field in zip(self._column_names(rows), rows.dtypes, rows._jdf.schema().fields()):
+            default = spark_jdbc.JdbcUtils.getJdbcType(field.dataType(), self._dialect).databaseTypeDefinition()
+            sql_type = f"VARCHAR({self.code_width})" if kind == "string" and own_name in codes else default
+            definitions.append(f"{self._quoted(name)} {sql_type}{' NOT NULL PRIMARY KEY' * (own_name == key)}")
+        return f"CREATE TABLE {table} ({', '.join(definitions)})"
+
+    def _column_names(self, rows: DataFrame) -> list[str]:
+        """The names of ``rows``. One that is too long for the database is cut and ends in its position."""
+        with self._connect() as connection:
+            longest = connection.getMetaData().getMaxColumnNameLength() or math.inf
+        return [
+            name if len(name.encode()) <= longest else f"{name.encode()[: longest - 6].decode(errors='ignore')}_{place}"
+            for place, name in enumerate(rows.columns, start=1)
+        ]
+
+    def _quoted(self, name: str) -> str:
+        quote = self._dialect.quoteIdentifier("")[0]
+        return quote + name.replace(quote, quote * 2) + quote
 
     def _rename(self, old: str, new: str) -> str:
         if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):

@@ -1,8 +1,10 @@
 """Parquet tables that can be replaced, appended to and upserted, safely across retries."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,9 +13,13 @@ from aulario.operators.keyed import dedup_keep_first, join_keys
 from aulario.sinks import versions
 from aulario.storage import Folder, materialize
 
-# An upsert writes only its own rows. Beyond this many live versions, they are folded into one.
+# A write adds only its own rows. Beyond this many live versions, the newest are folded into one.
 MAX_LIVE_VERSIONS = 8
 
+# A lookup of up to this many values reads only the pages that hold them. More would touch most pages.
+MAX_SOUGHT_VALUES = 64
+_PAGE_ROWS = 2_000
+
 
 class StoredTable:
     """A table kept as the versions of a folder, with one row per ``keys`` if any are given.
@@ -21,11 +27,15 @@ class StoredTable:
     Plain Parquet has no MERGE and can't be overwritten while it is read, which is why changes are
     written beside the rows that they change. A write that names its ``batch`` takes effect once,
     however often it is repeated.
+
+    Each file is sorted by ``sorted_by``, by default the first key, so that Parquet's page index lets a
+    small batch skip nearly all stored rows.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str] = ()):
+    def __init__(self, folder: Folder, keys: Sequence[str] = (), sorted_by: str | None = None):
         self.folder = folder
         self.keys = list(keys)
+        self._sorted_by = sorted_by or next(iter(keys), None)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -37,22 +47,25 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't affect the returned DataFrame."""
-        base, *parts = self._live_paths()
-        if not (self.keys and parts):
-            return self._scan(base, *parts)
-        changes = self._numbered(parts)
-        untouched = join_keys(self._scan(base), changes, self.keys, "anti")
-        return untouched.unionByName(self._newest(changes) if len(parts) > 1 else self._scan(*parts))
+        return self._combined(self._live_paths())
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys are in ``wanted``. If that is small, only those rows are shuffled."""
+        """The rows whose keys are in ``wanted``. If that is small, little else is read or shuffled."""
         paths = self._live_paths()
-        found = join_keys(self._numbered(paths), wanted, self.keys, "semi")
+        found = join_keys(self._numbered(paths).where(self.near(wanted)), wanted, self.keys, "semi")
         return self._newest(found) if len(paths) > 1 else found.drop("_write")
 
+    def near(self, wanted: DataFrame) -> Column:
+        """A filter for the scan that passes at least the rows whose ``sorted_by`` value is in ``wanted``."""
+        sought = wanted.select(self._sorted_by).distinct().take(MAX_SOUGHT_VALUES + 1)
+        if len(sought) > MAX_SOUGHT_VALUES:
+            return F.lit(True)
+        # Parquet would treat a long IN list as the range from its least to its greatest value.
+        return reduce(or_, (F.col(self._sorted_by).eqNullSafe(value) for (value,) in sought), F.lit(False))
+
     def replace(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        path = versions.replace_output(self.folder, rows.write.format("parquet"), _label(batch))
+        path = versions.replace_output(self.folder, self._writer(rows), _label(batch))
         self._schema = rows.schema
         return self._scan(path)
 
@@ -64,9 +77,9 @@ class StoredTable:
         written = self._written_by(batch)
         if written:
             return self._scan((self.folder / written.name).path)
-        writer = rows.write.format("parquet")
-        path = versions.add_version(self.folder, writer, _label(batch), full=False)
+        path = versions.add_version(self.folder, self._writer(rows), _label(batch), versions.PART)
         self._schema = rows.schema
+        self._fold()
         return self._scan(path)
 
     def upsert(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
@@ -76,10 +89,7 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"the table in {self.folder.path} has no key to upsert by")
-        changes = self.append(rows, batch)
-        if len(versions.live_versions(self.folder)) > MAX_LIVE_VERSIONS:
-            self.replace(self.read())
-        return changes
+        return self.append(rows, batch)
 
     def merge(
         self,
@@ -99,6 +109,35 @@ class StoredTable:
             rows = rows.unionByName(self.read_keys(rows))
         self.upsert(combine(rows), batch)
 
+    def _fold(self) -> None:
+        """Fold the newest versions into one if there are too many, sparing those that outweigh them.
+
+        So a large table is rewritten only once its changes have grown to half its size.
+        """
+        live = versions.live_versions(self.folder)
+        if len(live) <= MAX_LIVE_VERSIONS:
+            return
+        folders = [self.folder / version.name for version in live]
+        sizes, first = [folder.size_bytes() for folder in folders], len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        writer = self._writer(self._combined([folder.path for folder in folders[first:]]))
+        versions.add_version(self.folder, writer, None, f"from{live[first].first_number}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._sorted_by is None:
+            return rows.write.format("parquet")
+        ordered = rows.sortWithinPartitions(self._sorted_by)
+        return ordered.write.format("parquet").option("parquet.page.row.count.limit", _PAGE_ROWS)
+
+    def _combined(self, paths: Sequence[str]) -> DataFrame:
+        base, *parts = paths
+        if not (self.keys and parts):
+            return self._scan(*paths)
+        changes = self._numbered(parts)
+        untouched = join_keys(self._scan(base), changes, self.keys, "anti")
+        return untouched.unionByName(self._newest(changes) if len(parts) > 1 else self._scan(*parts))
+
     def _written_by(self, batch: str | int | None) -> versions.Version | None:
         if batch is None:
             return None

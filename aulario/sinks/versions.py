@@ -14,22 +14,31 @@ from pyspark.sql import DataFrameWriter
 from aulario.storage import Folder
 
 _LABEL = "[A-Za-z0-9][A-Za-z0-9_-]*"
-_VERSION_NAME = re.compile(rf"v([0-9]+)\.(full|part)(?:\.({_LABEL}))?")
+_VERSION_NAME = re.compile(rf"v([0-9]+)\.(full|part|from[0-9]+)(?:\.({_LABEL}))?")
+
+FULL, PART = "full", "part"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: the ``full`` output, or a part that adds to the versions before it."""
+    """One write: the ``full`` output, a ``part`` that adds to it, or the parts ``from`` a number on in one."""
 
     number: int
-    full: bool
+    kind: str
     label: str | None
 
     @property
     def name(self) -> str:
-        name = f"v{self.number:06d}.{'full' if self.full else 'part'}"
+        name = f"v{self.number:06d}.{self.kind}"
         return name if self.label is None else f"{name}.{self.label}"
 
+    @property
+    def first_number(self) -> int:
+        """The number of the oldest write that this version stands for."""
+        if self.kind == PART:
+            return self.number
+        return 0 if self.kind == FULL else int(self.kind.removeprefix("from"))
+
 
 def check_label(label: str) -> str:
     """``label``, if it is safe as part of a folder name."""
@@ -40,7 +49,7 @@ def check_label(label: str) -> str:
 
 def _started(folder: Folder) -> list[Version]:
     matches = filter(None, map(_VERSION_NAME.fullmatch, folder.names()))
-    versions = [Version(int(match[1]), match[2] == "full", match[3]) for match in matches]
+    versions = [Version(int(match[1]), match[2], match[3]) for match in matches]
     return sorted(versions, key=lambda version: version.number, reverse=True)
 
 
@@ -52,12 +61,11 @@ def complete_versions(folder: Folder, label: str | None = None) -> Iterator[Vers
 
 
 def live_versions(folder: Folder) -> list[Version]:
-    """The versions that make up the output now: the last full one and all after it, oldest first."""
+    """The versions that make up the output now, oldest first. Superseded ones aren't even looked into."""
     live = []
-    for version in complete_versions(folder):
-        live.append(version)
-        if version.full:
-            break
+    for version in _started(folder):
+        if (not live or version.number < live[-1].first_number) and folder.holds(f"{version.name}/_SUCCESS"):
+            live.append(version)
     return live[::-1]
 
 
@@ -69,7 +77,7 @@ def paths_before(folder: Folder, version_name: str) -> list[str]:
 
 
 def superseded_paths(folder: Folder) -> list[str]:
-    """The versions of an export or stored table that a retention job may delete. Nothing here does.
+    """The versions of a stored table that a retention job may delete.
 
     A version's name is the record that its batch was applied. The last batch's is never listed, since a
     stream may replay that one at any time; keep others for as long as their batches could be sent again.
@@ -77,18 +85,18 @@ def superseded_paths(folder: Folder) -> list[str]:
     live = live_versions(folder)
     if not live:
         return []
-    batches = ((folder / version.name).path for version in complete_versions(folder) if version.label)
-    last_batch = next(batches, None)
-    return [path for path in paths_before(folder, live[0].name) if path != last_batch]
+    last_batch = next((version for version in complete_versions(folder) if version.label), None)
+    old = (version for version in _started(folder) if version.number < live[-1].number)
+    return [(folder / version.name).path for version in old if version not in (*live, last_batch)]
 
 
-def add_version(folder: Folder, writer: DataFrameWriter, label: str | None, *, full: bool) -> str:
+def add_version(folder: Folder, writer: DataFrameWriter, label: str | None, kind: str) -> str:
     """Save ``writer`` as the next version and return its path. Allows one writer at a time."""
     number = max((version.number for version in _started(folder)), default=0) + 1
-    version = Version(number, full, None if label is None else check_label(label))
+    version = Version(number, kind, None if label is None else check_label(label))
     path = (folder / version.name).path
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-    return path
+    return (folder / version.name).mark_as_own().path
 
 
 def replace_output(folder: Folder, writer: DataFrameWriter, label: str | None = None) -> str:
@@ -97,14 +105,6 @@ def replace_output(folder: Folder, writer: DataFrameWriter, label: str | None =
     If the output already is what ``label`` wrote, as in a retried run, nothing is written.
     """
     newest = next(complete_versions(folder), None)
-    if label is not None and newest is not None and newest.full and newest.label == label:
+    if label is not None and newest is not None and newest.kind == FULL and newest.label == label:
         return (folder / newest.name).path
-    return add_version(folder, writer, label, full=True)
-
-
-def current_path(folder: Folder) -> str:
-    """The files of an output that is always replaced whole."""
-    newest = next(complete_versions(folder), None)
-    if newest is None:
-        raise FileNotFoundError(f"nothing has been written to {folder.path}")
-    return (folder / newest.name).path
+    return add_version(folder, writer, label, FULL)

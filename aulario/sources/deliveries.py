@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +40,10 @@ def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
     names start with ``_`` or ``.``, don't count as delivered.
     """
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    uris = scan.inputFiles()
-    if not uris:
+    listing = _listing(scan)
+    if listing.isEmpty():
         # Far likelier a wrong path or a failed transfer than a reason to publish empty tables.
         raise FileNotFoundError(f"there are no files in {path}")
-    listing = spark.createDataFrame(pa.table({"uri": uris}))
     listed_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     empty = (
         listing.select(F.regexp_replace(listed_path, r"\A(\w+):///", "$1:/").alias("path"))
@@ -55,6 +53,14 @@ def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
     return as_file_table(union_all([scan, empty]))
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for ``scan``. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("uri")
+
+
 @dataclass(frozen=True)
 class InputFolders:
     """Where the roster, grade and enrollment files lie.

@@ -94,7 +94,7 @@ def expand(parsed: DataFrame) -> DataFrame:
 
     per_file = {
         "_places": F.struct(*(_place(name).alias(name) for name in ROSTER_FIELDS)),
-        "_extra_places": F.when(F.col("record_count") > 0, _extra_places()),
+        "_extra_places": F.when(verdicts.is_usable(), _extra_places()),
     }
     return verdicts.explode_records(parsed.withColumns(per_file)).select(
         *verdicts.FILE_COLUMNS,

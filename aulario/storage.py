@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +17,9 @@ from aulario.session import is_single_process
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("scratch folders of the current scope")
 
+# An empty file of this name marks the outputs that this application wrote. It removes no others.
+_OWN_MARK = f"_written-by-{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -65,20 +68,41 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in this folder, which appears whole or not at all."""
+        unfinished = self / f"_{uuid.uuid4().hex}"
+        with closing(self._file_system.create(unfinished._location, False)) as stream:
+            stream.write(text.encode())
+        unfinished.move_to(self / name)
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def mark_as_own(self) -> Folder:
+        """Note that this application has just written this output, which lets it ``remove_if_own``."""
+        self._file_system.createNewFile((self / _OWN_MARK)._location)
+        return self
+
+    def foreign_names(self) -> list[str]:
+        """The children of an output that neither Spark nor this library put there."""
+        return [name for name in self.names() if not name.startswith(("part-", "_SUCCESS", "_written-by-"))]
+
+    def remove_if_own(self) -> None:
+        """Remove an output if this application wrote it and nobody has added anything to it."""
+        if self.holds(_OWN_MARK) and not self.foreign_names():
+            self._file_system.delete(self._location, True)
+
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_single_process(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aulario-"))
-    return context.getCheckpointDir()
+    return root or tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder under ``spark.checkpoint.dir``.
+    """A new, empty folder under ``spark.checkpoint.dir``, which only local mode may leave unset.
 
     It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
     """

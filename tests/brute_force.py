@@ -27,6 +27,7 @@ class Reading(NamedTuple):
     verdict: str
     columns: list[str] = []
     records: list[dict] = []
+    extras: list[dict] = []
 
 
 def read_roster(text: str) -> Reading:
@@ -38,12 +39,13 @@ def read_roster(text: str) -> Reading:
         return Reading("malformed")
     if "id_alumno" not in header:
         return Reading("missing_column", header)
-    records = []
+    records, extras = [], []
     for row in rows:
         padded = ["" if value in MISSING_MARKERS else value for value in row] + [""] * len(header)
         known = {name: padded[header.index(name)] for name in header}
         records.append({name: known.get(name, "") for name in ROSTER_FIELDS})
-    return Reading("ok", header, records)
+        extras.append({name: value for name, value in known.items() if name not in ROSTER_FIELDS})
+    return Reading("ok", header, records, extras)
 
 
 def strict_json(text: str):
@@ -69,7 +71,8 @@ def read_grades(text: str) -> Reading:
     if not ({"id_alumno", "nota"} <= set(keys) and {"asignatura", "materia"} & set(keys)):
         return Reading("missing_column", keys)
     records = [{name: scalar_text(item.get(name)) for name in GRADE_FIELDS} for item in objects]
-    return Reading("ok", keys, records)
+    extras = [{key: scalar_text(item[key]) for key in item if key not in GRADE_FIELDS} for item in objects]
+    return Reading("ok", keys, records, extras)
 
 
 def _child_text(element: minidom.Element, name: str) -> str:

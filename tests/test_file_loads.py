@@ -1,6 +1,6 @@
 """Queries on delivered files, against Python's own parsers followed by the SQL for landed rows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
@@ -125,6 +125,44 @@ def test_daily_reload_keeps_both_run_records(spark, delivered, landed, landed_ea
     assert_rows(queries.daily_reload(spark, delivered), expected)
 
 
+def test_extra_columns_reach_the_tables_and_the_export(spark, delivered, landed):
+    enrollments = dict(select(landed, "id_alumno, count(*)", "final_dataset", "GROUP BY ALL"))
+    expected = Counter()
+    for source, clean in ((STUDENTS, "clean_students"), (GRADES, "clean_grades")):
+        files = {file["archivo_id"]: reading for file, reading in read_files(delivered, source)}
+        for file, number, student in select(landed, f"{FILE_AND_NUMBER}, id_alumno", clean):
+            for name, value in files[file].extras[number - 1].items():
+                expected[source, student, name, value] += 1
+                for output in ("dataset_final", "csv_export") if source == STUDENTS else ():
+                    expected[output, student, name, value] = enrollments[student]
+    rows = [(*key, count) for key, count in expected.items() if key[-1]]
+    assert_rows(queries.extra_source_columns(spark, delivered), rows)
+
+
+def test_the_fixed_paths_hold_exactly_the_last_run(spark, delivered, landed, landed_earlier):
+    columns = "id_alumno, count(*), 1, coalesce(asignaturas_cursadas, 0), promedio_general, promedio_general"
+    expected = [
+        (run_id, *row)
+        for run_id, folder in ((queries.EARLIER_RUN, landed_earlier), (queries.LATER_RUN, landed))
+        for row in select(folder, columns, "final_dataset", "GROUP BY ALL")
+    ]
+    assert_rows(queries.fixed_path_exports(spark, delivered), expected)
+
+
+def test_the_outside_database_has_both_views_and_both_runs(spark, delivered, landed, landed_earlier):
+    students = "id_alumno, promedio_general, asignaturas_aprobadas, asignaturas_reprobadas, estado_matricula"
+    subjects = "asignatura, promedio_asignatura, aprobados, reprobados, NULL"
+    expected = [
+        *select(landed, f"'vista_rendimiento_alumno', {students}, NULL", "student_report"),
+        *select(landed, f"'vista_rendimiento_asignatura', {subjects}, NULL", "subject_report"),
+        *(
+            ("etl_monitor", run_id, None, None, None, "OK", len(sql_rows(folder, "final_dataset")))
+            for run_id, folder in ((queries.EARLIER_RUN, landed_earlier), (queries.LATER_RUN, landed))
+        ),
+    ]
+    assert_rows(queries.refresh_to_database(spark, delivered), expected)
+
+
 def test_resumed_refresh_has_every_output_once(spark, delivered, landed):
     counted = {
         "alumnos": "clean_students",

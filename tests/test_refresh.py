@@ -1,5 +1,6 @@
 """The daily job on folders of loose files, and its command line. The files are made up."""
 
+import csv
 import json
 import re
 import sys
@@ -8,15 +9,16 @@ from pathlib import Path
 
 import pytest
 
-from aulario import Settings, cli
+from aulario import Settings, cli, storage
+from aulario.plans.archive import archive_of, archive_students
 from aulario.plans.refresh import Run, Target, refresh
 from aulario.plans.stage import Stage
-from aulario.records import files
+from aulario.records import documents, files
 from aulario.sinks.catalog import Database, unique_database_name
-from aulario.sinks.versions import current_path
+from aulario.sinks.jdbc import SqlDatabase
 from aulario.sources.deliveries import InputFolders
 from aulario.sources.verdicts import RejectedFilesError
-from tests.support import assert_rows, dicts, tuples
+from tests.support import assert_rows, dicts, frame, tuples
 
 FILES = {
     "alumnos/a/lista.csv": "id_alumno,nombre,fecha_nacimiento,acudiente\n"
@@ -61,11 +63,11 @@ def test_a_run_publishes_everything(inputs, target):
     result = refresh(inputs, target)
 
     assert lines(result.csv_path) == [
-        "007,Íñigo,,,,2013-05-02,Rut,2024,,,3.85,3.2,4.5,2,2,0,Bueno",
-        "007,Íñigo,,,,2013-05-02,Rut,2025,Activa,M,3.85,3.2,4.5,2,2,0,Bueno",
-        "S2,Eva,,,,,,,,,,,,1,0,0,Sin Calificaciones",
-        "S3,Luz,,,,,,,,,,,,,,,Sin Calificaciones",
-        "id_alumno,nombre,apellido,grado,correo,fecha_nacimiento,acudiente,anio,estado,jornada,"
+        "007,Íñigo,,,,2013-05-02,Rut,,2024,,,3.85,3.2,4.5,2,2,0,Bueno",
+        "007,Íñigo,,,,2013-05-02,Rut,,2025,Activa,M,3.85,3.2,4.5,2,2,0,Bueno",
+        "S2,Eva,,,,,,,,,,,,,1,0,0,Sin Calificaciones",
+        "S3,Luz,,,,,,y,,,,,,,,,,Sin Calificaciones",
+        "id_alumno,nombre,apellido,grado,correo,fecha_nacimiento,acudiente,estado_x,anio,estado_y,jornada,"
         "promedio_general,nota_minima,nota_maxima,asignaturas_cursadas,aprobadas,reprobadas,"
         "clasificacion_rendimiento",
     ]
@@ -78,7 +80,7 @@ def test_a_run_publishes_everything(inputs, target):
     ]
     subjects = target.database.read("vista_rendimiento_asignatura")
     assert tuples(subjects) == [("Arte", 2, 3.85, 3.2, 4.5, 2, 0, 66.7)]
-    assert target.database.read("alumnos").where("id_alumno = 'S3'").first().extras == {"estado": "y"}
+    assert target.database.read("alumnos").where("id_alumno = 'S3'").first().estado == "y"
 
     (record,) = dicts(target.monitor.read())
     assert re.fullmatch(r"\d{14}-[0-9a-f]{6}", record["run_id"])
@@ -115,9 +117,11 @@ def test_extracting_again_replaces_the_stage(inputs, folder):
 
 
 def test_a_second_run_repeats_the_data_and_adds_a_record(inputs, target):
-    first, second = refresh(inputs, target), refresh(inputs, target)
-    assert lines(second.csv_path) == lines(first.csv_path)
-    assert lines(second.documents_path) == lines(first.documents_path)
+    first = refresh(inputs, target)
+    exported = lines(first.csv_path), lines(first.documents_path)
+    second = refresh(inputs, target)
+    assert (lines(second.csv_path), lines(second.documents_path)) == exported
+    assert refresh(NOWHERE, target, run_id=second.run_id) == second
     assert target.database.read("dataset_final").count() == 4
     assert target.monitor.read().count() == 2 and len(events(target)) == 4
 
@@ -161,15 +165,66 @@ def test_a_failed_run_is_finished_from_its_stage_without_the_input(inputs, targe
     assert tuples(restarted.monitor.read().select("status", "source_csv_rows")) == [("OK", 4)]
 
 
-def test_a_failed_load_leaves_the_exports_and_offers_nothing_for_deletion(inputs, target, monkeypatch):
+def test_a_failed_load_changes_nothing_and_a_finished_one_leaves_nothing_old(inputs, target, monkeypatch):
     good = refresh(inputs, target, run_id="good")
+    exported, note = lines(good.csv_path), Path(good.csv_path) / "README.txt"
+    note.write_text("not ours")
+    (Path(inputs.students) / "c.csv").write_text("id_alumno\nS4\n")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Database, "register_tables", lose_the_cluster)
         refresh(inputs, target, run_id="next")
-    assert current_path(target.csv_export) == good.csv_path
-    assert target.superseded_paths() == []
-    refresh(inputs, target, run_id="next")
-    assert [Path(path).name for path in target.superseded_paths()] == ["v000001.full.good"] * 6
+    assert lines(good.csv_path) == exported and target.database.read("alumnos").count() == 3
+    drafts = target.superseded_paths()
+    assert [Path(path).name[:6] for path in drafts] == ["_draft"] * 2
+
+    assert refresh(inputs, target, run_id="next").csv_path == good.csv_path
+    assert len(lines(good.csv_path)) == len(exported) + 1 and note.read_text() == "not ours"
+    assert target.superseded_paths() == drafts and not Run(target, "next").staged_folders()
+    assert (target.database.folder / "alumnos").names() == ["v000002.full.next"]
+
+
+def test_what_another_application_wrote_is_set_aside_but_not_removed(spark, inputs, target, monkeypatch):
+    refresh(inputs, target, run_id="yesterday")
+    monkeypatch.setattr(storage, "_OWN_MARK", "_written-by-another")
+    result = refresh(inputs, target, run_id="today")
+    assert spark.read.csv(result.csv_path, header=True).count() == 4
+    assert spark.read.csv(target.csv_export.path, header=True, recursiveFileLookup=True).count() == 4
+    names = [Path(path).name.partition("-")[0] for path in target.superseded_paths()]
+    assert names == ["_superseded"] * 2 + ["v000001.full.yesterday"] * 4
+
+
+def test_a_document_too_large_for_a_row_fails_the_run_before_anything_is_published(inputs, target, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_DOCUMENT_GRADES", 1)
+    with pytest.raises(ValueError, match="'007' has 2 grades"):
+        refresh(inputs, target)
+    assert not target.database.folder.exists() and not target.csv_export.exists()
+
+
+def test_an_outside_database_gets_the_same_tables_views_and_run_record(spark, inputs, target):
+    long_name = "ñ" * 200
+    (Path(inputs.students) / "c.csv").write_text(f'id_alumno,{long_name},"a""b"\nS4,x,y', encoding="utf-8")
+    target.outside = SqlDatabase.of_session(spark)
+    refresh(inputs, target, Settings(pass_mark=4))
+    for view in ("vista_rendimiento_alumno", "vista_rendimiento_asignatura"):
+        assert_rows(target.outside.read(view), target.database.read(view))
+    assert_rows(target.outside.read("dataset_final"), target.database.read("dataset_final"))
+    assert_rows(target.outside.read("etl_monitor"), target.monitor.read())
+    by_status = '(SELECT "estado_y", COUNT(*) AS n FROM dataset_final GROUP BY "estado_y") counted'
+    assert_rows(target.outside.read(by_status), [(None, 3), ("", 1), ("Activa", 1)])
+
+
+def test_archiving_survives_a_failure_and_changes_nothing_the_second_time(spark, inputs, target, monkeypatch):
+    result, leavers = refresh(inputs, target), frame(spark, "id_alumno string", [("007",)])
+    grades = tuples(target.database.read("calificaciones").where("id_alumno = '007'"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Database, "register_tables", lose_the_cluster)
+        archive_students(target, leavers)
+    for _ in range(2):
+        archive_students(target, leavers)
+        assert_rows(archive_of(target, "calificaciones").read(), grades)
+        assert (target.database.folder / "calificaciones").names() == ["v000003.full"]
+    assert_rows(target.database.read("vista_rendimiento_alumno").select("id_alumno"), [("S2",), ("S3",)])
+    assert "007" not in "".join(lines(result.csv_path) + lines(result.documents_path))
 
 
 def test_a_run_is_not_resumed_with_other_settings_or_over_newer_data(inputs, target):
@@ -192,13 +247,26 @@ def test_a_file_in_another_encoding_is_rejected_and_the_failure_can_be_queried(i
     assert tuples(session.sql("SELECT status FROM etl_monitor")) == [("FAILED",)]
 
 
-def test_no_header_name_can_break_the_dataset(inputs, target):
-    names = ["enrollment_fila", "FILA", "extras", "Aprobadas", "_parts", "a.b", "", "count", "Sede", "sede"]
-    (Path(inputs.students) / "c.csv").write_text(",".join(["id_alumno", *names]) + "\nS4" + ",x" * len(names))
-    refresh(inputs, target)
-    assert target.database.read("dataset_final").columns[6:10] == ["acudiente", "Sede", "count", "anio"]
-    student = target.database.read("alumnos").where("id_alumno = 'S4'").first()
-    assert student.extras == dict.fromkeys(names, "x")
+def test_every_extra_column_reaches_the_tables_and_the_csv_whatever_its_name(inputs, target):
+    plain = ["enrollment_fila", "extras", "_parts", "a.b`", "count", "Sede", "e-mail", " tel.", "x" * 300, "sede_2"]
+    stored = {name: name for name in (*plain, *(f"column {number}" for number in range(250)))}
+    stored |= {"sede": "sede_3", "Correo": "Correo_2", "": "_2"}
+    in_table = stored | {"estado": "estado", "aprobadas": "aprobadas", "FILA": "FILA_2"}
+    in_dataset = stored | {"estado": "estado_x", "aprobadas": "aprobadas_x", "FILA": "FILA"}
+    record = ",".join(["S4", *(f"of {name}" for name in in_table)])
+    (Path(inputs.students) / "c.csv").write_text(",".join(["id_alumno", *in_table]) + "\n" + record)
+    (Path(inputs.students) / "d.csv").write_text("id_alumno,never filled")
+    (Path(inputs.grades) / "3.json").write_text('[{"id_alumno": "S4", "materia": "A", "nota": 3, "Nota": " 7"}]')
+    result = refresh(inputs, target)
+
+    def student(table):
+        return dicts(target.database.read(table).where("id_alumno = 'S4'"))[0]
+
+    (exported,) = (row for row in csv.DictReader(lines(result.csv_path)[::-1]) if row["id_alumno"] == "S4")
+    for row, names in ((student("alumnos"), in_table), (student("dataset_final"), in_dataset), (exported, in_dataset)):
+        assert [row[column] for column in names.values()] == [f"of {name}" for name in names]
+        assert row["never filled"] == ""
+    assert exported["aprobadas_y"] == "1" and student("calificaciones")["Nota_2"] == " 7"
 
 
 def test_a_strict_run_names_the_rejected_file_and_changes_nothing(inputs, target):
@@ -208,7 +276,7 @@ def test_a_strict_run_names_the_rejected_file_and_changes_nothing(inputs, target
     with pytest.raises(RejectedFilesError, match=r"3\.json.*no record has nota"):
         refresh(inputs, target, Settings(strict=True), "strict")
 
-    assert current_path(target.csv_export) == good.csv_path
+    assert len(lines(good.csv_path)) == 5
     assert target.database.read("vista_rendimiento_alumno").count() == 3
     assert_rows(target.monitor.read().select("run_id", "status"), [("good", "OK"), ("strict", "FAILED")])
     (error,) = (event for event in events(target) if event.get("level") == "ERROR")

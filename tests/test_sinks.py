@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -66,6 +67,18 @@ def test_a_batch_counts_once_even_after_compaction(spark, folder):
     assert len(versions.live_versions(folder)) == 3
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_small_writes_are_folded_without_rewriting_a_large_table(spark, folder, keys):
+    table = StoredTable(folder, keys)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS k", "0L AS v"))
+    for batch in range(MAX_LIVE_VERSIONS + 1):
+        table.append(frame(spark, PAIRS, [("7", batch)]), batch)
+    assert [version.kind for version in versions.live_versions(folder)] == ["full", "from2", "part"]
+    expected = [MAX_LIVE_VERSIONS] if keys else [0, *range(MAX_LIVE_VERSIONS + 1)]
+    assert_rows(table.read().where("k = '7'"), [("7", value) for value in expected])
+    assert len(versions.superseded_paths(folder)) == MAX_LIVE_VERSIONS
+
+
 def test_the_last_batch_is_never_offered_for_deletion(spark, folder):
     table = StoredTable(folder, ["k"])
     for batch in range(MAX_LIVE_VERSIONS + 1):
@@ -158,6 +171,17 @@ def test_sql_database_round_trip(spark):
     assert_rows(database.read("runs"), [("a", "x", 1.0), ("b", None, None), ("c", "z" * 900, 3.0)])
 
 
+def test_sql_types_and_keys_do_not_depend_on_the_values(spark):
+    database = SqlDatabase.of_session(spark)
+    database.code_width = 5
+    database.replace_tables({"pairs": frame(spark, PAIRS, [(None, 1), ("", 2), ("", 3)])}, indexed="k")
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.replace_tables({"pairs": frame(spark, PAIRS, [("too long", 1)])}, indexed="k")
+    assert_rows(database.read('(SELECT "k", SUM("v") AS v FROM pairs GROUP BY "k") sums'), [(None, 1), ("", 5)])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.upsert("runs", frame(spark, PAIRS, [("a", 1), ("a", 2)]), "k")
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_not_published(spark, monkeypatch):
     write, doubled = DataFrameWriter.jdbc, []
 

@@ -117,7 +117,7 @@ def test_extra_columns_and_keys_are_kept(spark):
     roster = expanded(spark, STUDENTS, ["sede,id_alumno,sede,x\nNorte,S1,Sur"])
     grades = expanded(spark, GRADES, ['[{"id_alumno":1,"materia":2,"nota":3,"anio":2.50,"x":["=",1.0]}]'])
     assert verdicts.only_records(roster).first().extras == {"sede": "Norte", "x": ""}
-    assert verdicts.only_records(grades).first().extras == {"anio": "2.50", "x": '["=",1.0]'}
+    assert verdicts.only_records(grades).first().extras == {"anio": "2.50", "x": None}
 
 
 def test_very_wide_files_stay_small_and_quick(spark):
