@@ -15,11 +15,6 @@ _TUNING = {
     # Delivered text compresses tenfold and is costly to clean, so small splits pay off.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A stream's state may have a row per student, which is more than an executor's heap can hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

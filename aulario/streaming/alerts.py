@@ -80,7 +80,8 @@ class RiskAlerts(StreamingJob):
         firsts = _first_per_course(failing.withColumn("is_new", F.lit(True)))
         if self._failures.exists():
             firsts = materialize(firsts)
-            earlier = self._failures.read().join(firsts, list(STUDENT_YEAR), "semi")
+            nearby = self._failures.read().where(self._failures.near(firsts))
+            earlier = nearby.join(firsts, list(STUDENT_YEAR), "semi")
             firsts = _first_per_course(union_all([firsts, earlier]))
         ranked = top_per_key(firsts, STUDENT_YEAR, ["fila"], ALERT_SUBJECTS, "place")
         return ranked.where("is_new").drop("is_new")

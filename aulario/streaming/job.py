@@ -2,14 +2,24 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aulario.settings import DEFAULTS, Settings
 from aulario.sinks.tables import StoredTable
 from aulario.storage import Folder, scratch_scope
 
+# A stream's state may have a row per student, which is more than an executor's heap can hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 class StreamingJob(ABC):
     """A job whose tables and saved progress lie together in ``folder``."""
@@ -18,13 +28,27 @@ class StreamingJob(ABC):
         self.folder = folder
         self.settings = settings
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job over a stream, ready to start. It goes on from where it last stopped."""
-        return self._sink(arrivals).option("checkpointLocation", (self.folder / "progress").path)
+    def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
+        """Start the job over a stream, from where it last stopped, with Spark's ``trigger`` options.
+
+        State is kept in RocksDB unless the session has chosen a store. A stream copies the session's
+        options as it starts, so the caller's session is left as it was.
+        """
+        writer = self._sink(arrivals).option("checkpointLocation", (self.folder / "progress").path)
+        options = arrivals.sparkSession.conf
+        with _starting:
+            unset = _STATE_ON_DISK.keys() - options.getAll.keys()
+            try:
+                for name in unset:
+                    options.set(name, _STATE_ON_DISK[name])
+                return (writer.trigger(**trigger) if trigger else writer).start()
+            finally:
+                for name in unset:
+                    options.unset(name)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process all that has arrived by now, and stop."""
-        self.writer(arrivals).trigger(availableNow=True).start().awaitTermination()
+        self.start(arrivals, availableNow=True).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -34,8 +58,8 @@ class StreamingJob(ABC):
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
         """The job's transformations and the place where their rows go."""
 
-    def _table(self, name: str, *keys: str) -> StoredTable:
-        return StoredTable(self.folder / name, keys)
+    def _table(self, name: str, *keys: str, sorted_by: str | None = None) -> StoredTable:
+        return StoredTable(self.folder / name, keys, sorted_by)
 
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -55,7 +55,7 @@ class ExportMatcher(StreamingJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._events = self._table("events")
+        self._events = self._table("events", sorted_by="day")
         self._matches = self._table("matches", "linea_id")
 
     def read(self) -> DataFrame:
@@ -72,19 +72,18 @@ class ExportMatcher(StreamingJob):
             (log_lines.text_of("event") == log_lines.EXPORT_EVENT).alias("is_export"),
         )
         relevant = where_computed(events, F.col("run_id").isNotNull() | F.col("is_export"))
-        return for_each_batch(relevant.withColumn("slot", _slot(F.col("moment"))), self._apply)
+        slotted = relevant.withColumn("slot", _slot(F.col("moment"))).withColumn("day", _day(F.col("slot")))
+        return for_each_batch(slotted, self._apply)
 
     def _apply(self, arrived: DataFrame, batch: int) -> None:
         new = self._events.append(arrived, batch)
-        # The bounds reach the scan, which then skips the files of other days.
-        first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        events = self._events.read().where(F.col("slot").between(first, last))
         # Runs in a new event's slot or the one before are affected. Their exports may lie one further.
         slots = (
             new.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
             .groupBy("log_path", (F.col("slot") + F.col("offset")).alias("slot"))
             .agg((F.min("offset") < 1).alias("affected"))
         )
+        events = self._events.read().where(self._events.near(slots.select(_day(F.col("slot")).alias("day"))))
         near = lookup_join(events, slots, ["log_path", "slot"], split_by="linea_id")
         runs = near.where(F.col("affected") & F.col("run_id").isNotNull())
         self._matches.upsert(match_exports(runs, near.where("is_export")), batch)
@@ -96,6 +95,11 @@ def _slot(moment: Column) -> Column:
     return F.floor(seconds_between(epoch, moment) / EXPORT_WAIT_SECONDS)
 
 
+def _day(slot: Column) -> Column:
+    """The day of a slot. Events are stored in order of it, so a batch reads only the days that it touches."""
+    return F.floor(slot * EXPORT_WAIT_SECONDS / (24 * 60 * 60))
+
+
 def match_exports(runs: DataFrame, exports: DataFrame) -> DataFrame:
     """Each run event with the first export of its log within the waiting time, if there is one."""
     candidates = exports.select(

@@ -1,38 +1,39 @@
 """Every student's indicators, kept current while deliveries are still coming in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aulario.functions.scores import looks_like_percent
 from aulario.operators.joins import lookup_join
-from aulario.operators.keyed import upsert_by_key
 from aulario.records import results
-from aulario.records.cleaning import delivery_ceiling, detect_rescale, score_as, tidy_grades
+from aulario.records.cleaning import delivery_ceiling, score_as, tidy_grades
 from aulario.settings import DEFAULTS, Settings
 from aulario.storage import Folder, materialize
 from aulario.streaming.job import StreamingJob, for_each_batch
 
 
 class LiveStudentSummary(StreamingJob):
-    """Folds each batch of grade rows into stored totals per student.
+    """Folds each batch of grade rows into stored counts of each student's scores.
 
     A delivery's scale is decided from all of its rows, so a later row can overturn what earlier ones
-    added. Only then are old scores read again, and only the students of that delivery recomputed.
+    added. Only that delivery's rows are then read again: their old scores are taken off the counts and
+    their new ones put on. There are few distinct scores, so a hot id has no more counts than any other.
 
-    A batch writes its scores, its deliveries and its totals, in that order and each once, so a replay
+    A batch writes its scores, its deliveries and its counts, in that order and each once, so a replay
     goes on with the first of them that is missing.
     """
 
     def __init__(self, folder: Folder, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
-        self._scores = self._table("scores")
+        self._scores = self._table("scores", sorted_by="lote")
         self._deliveries = self._table("deliveries", "lote")
-        self._totals = self._table("totals", "id_alumno")
+        self._counts = self._table("score_counts", "id_alumno", "nota")
 
     def read(self) -> DataFrame:
-        summary = results.with_class(results.with_mean(self._totals.read()))
-        return summary.select("id_alumno", *results.RESULT_COLUMNS)
+        counts = self._counts.read().where(F.col("times") > 0)
+        totals = counts.groupBy("id_alumno").agg(*results.counted_totals(self.settings.pass_mark, "times"))
+        return results.with_class(results.with_mean(totals)).select("id_alumno", *results.RESULT_COLUMNS)
 
     def _sink(self, arrivals: DataFrame) -> DataStreamWriter:
         scores = tidy_grades(arrivals).select("fila", "lote", "id_alumno", "parsed_score")
@@ -41,49 +42,44 @@ class LiveStudentSummary(StreamingJob):
     def _apply(self, arrived: DataFrame, batch: int) -> None:
         scores = self._scores.append(arrived, batch)
         deliveries = self._deliveries.upsert(self._updated_deliveries(scores), batch)
-        totals = self._totals_of(scores, deliveries)
-        if self._totals.exists():
-            totals = self._added_to_stored(materialize(totals))
-            overturned = deliveries.where("overturned")
-            if not overturned.isEmpty():
-                totals = upsert_by_key(totals, self._recomputed(overturned), ["id_alumno"])
-        self._totals.upsert(totals, batch)
+        # New rows first count under the earlier decision. If that is overturned, they move with the rest.
+        changes = self._changes(scores, deliveries, earlier_ceiling=1)
+        overturned = deliveries.where(self._is_percent("earlier_ceiling") != self._is_percent("scale_ceiling"))
+        if not overturned.isEmpty():
+            theirs = self._scores.read().where(self._scores.near(overturned))
+            changes = changes.union(self._changes(theirs, overturned, earlier_ceiling=-1, scale_ceiling=1))
+        self._counts.merge(changes, _add_up, batch)
 
     def _updated_deliveries(self, scores: DataFrame) -> DataFrame:
-        """The deliveries of a batch with their ceiling so far, and whether it ``overturned`` their scale."""
+        """The deliveries of a batch with their ceilings after and before it. A new one's are equal."""
         arrived = scores.groupBy("lote").agg(delivery_ceiling())
         if not self._deliveries.exists():
-            return arrived.withColumn("overturned", F.lit(False))
+            return arrived.withColumn("earlier_ceiling", F.col("scale_ceiling"))
         arrived = materialize(arrived)
         before = self._deliveries.read_keys(arrived).select("lote", F.col("scale_ceiling").alias("before"))
-        was_percent, is_percent = (
-            looks_like_percent(F.col(name), self.settings.top_score)
-            for name in ("before", "scale_ceiling")
-        )
-        return (
-            arrived.join(before, "lote", "left")
-            .withColumn("scale_ceiling", F.greatest("scale_ceiling", "before"))
-            .select("lote", "scale_ceiling", (was_percent != is_percent).alias("overturned"))
+        return arrived.join(before, "lote", "left").select(
+            "lote",
+            F.greatest("scale_ceiling", "before").alias("scale_ceiling"),
+            F.coalesce("before", "scale_ceiling").alias("earlier_ceiling"),
         )
 
-    def _totals_of(self, scores: DataFrame, deliveries: DataFrame) -> DataFrame:
-        percent = deliveries.where(looks_like_percent(F.col("scale_ceiling"), self.settings.top_score))
-        judged = lookup_join(scores, percent.drop("overturned"), ["lote"], "left", split_by="fila")
-        return (
-            detect_rescale(judged, self.settings)
-            .withColumn("nota", score_as(F.col("rescaled"), self.settings.top_score))
-            .groupBy("id_alumno")
-            .agg(*results.grade_totals(self.settings.pass_mark))
+    def _is_percent(self, ceiling: str) -> Column:
+        if self.settings.scale_mode != "auto":
+            return F.lit(self.settings.scale_mode == "percent")
+        return looks_like_percent(F.col(ceiling), self.settings.top_score)
+
+    def _changes(self, scores: DataFrame, deliveries: DataFrame, **times_by_ceiling: int) -> DataFrame:
+        """Each score of ``deliveries`` as it reads under each named ceiling, to be counted that many times."""
+        readings = (
+            F.struct(
+                score_as(self._is_percent(ceiling), self.settings.top_score).alias("nota"),
+                F.lit(times).alias("times"),
+            )
+            for ceiling, times in times_by_ceiling.items()
         )
+        judged = lookup_join(scores, deliveries, ["lote"], split_by="fila")
+        return judged.select("id_alumno", F.inline(F.array(*readings)))
 
-    def _added_to_stored(self, totals: DataFrame) -> DataFrame:
-        stored = self._totals.read_keys(totals)
-        return totals.unionByName(stored).groupBy("id_alumno").agg(*results.merged_totals())
 
-    def _recomputed(self, overturned: DataFrame) -> DataFrame:
-        """Totals from all their scores for the students of ``overturned`` deliveries."""
-        scores = self._scores.read()
-        affected = lookup_join(scores, overturned.select("lote"), ["lote"], split_by="fila")
-        students = affected.select("id_alumno").distinct()
-        theirs = lookup_join(scores, students, ["id_alumno"], split_by="fila")
-        return materialize(self._totals_of(theirs, self._deliveries.read()))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id_alumno", "nota").agg(F.sum("times").alias("times"))

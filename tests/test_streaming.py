@@ -94,3 +94,9 @@ def test_rejected_files_and_unreadable_lines_are_set_aside(spark, odd_dir, folde
     assert_rows(loader.rejected_files().dropna().select("archivo_id", "verdict"), rejected)
     replay(monitor, read_table(spark, odd_dir, LOG), "linea_id", batches=2)
     assert monitor.unreadable.read().count() == 6
+
+
+def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, odd_dir, folder):
+    RosterDeduplicator(folder).catch_up(deliver(read_table(spark, odd_dir, STUDENTS), folder))
+    assert "RocksDBStateStoreProvider" in (folder / "progress/offsets").read_text("0")
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
