@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from aulario.incremental import roster
 from aulario.incremental.documents import DocumentCollection
 from aulario.incremental.grades import CurrentScores, StudentSummary, yearly_batches
+from aulario.incremental.repair import GradeBook, faulty_deliveries
 from aulario.records.documents import student_documents
 from aulario.records.landed import Records
 from aulario.records.results import result_changes
+from aulario.schemas import GRADES
 from aulario.sinks.tables import StoredTable
 from aulario.sources.landed import received_before
 from aulario.storage import scratch_folder
@@ -42,6 +44,13 @@ def grade_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def grade_delivery_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw deliveries that came twice, reload misjudged ones, and show the results that changed."""
+    records, book = Records(spark, data_dir), GradeBook(scratch_folder(spark, "grade-book"))
+    book.load(records.grades)
+    return book.repair(faulty_deliveries(records.raw(GRADES)))
+
+
 def incremental_student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id's indicators, folded in year by year, with the last year sent a second time."""
     records = Records(spark, data_dir)

@@ -1,6 +1,6 @@
 """Checks on grade deliveries: doubtful scale decisions, scores still owed, delays, hand audits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.scores import looks_like_percent
@@ -14,11 +14,12 @@ from aulario.schemas import COURSE, STUDENT_YEAR, TERMS
 from aulario.settings import DEFAULTS, Settings
 
 
-def scale_decisions(tidy_grades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def scale_decisions(tidy_grades: DataFrame, settings: Settings = DEFAULTS, *measures: Column) -> DataFrame:
     """Each delivery's automatic scale decision, the passes that hang on it, and a ``finding``.
 
     A delivery is ``crushed`` if a few stray high scores had it divided as percentages, and ``clamped``
-    if a gap or a value over 100 kept real percentages from being divided.
+    if a gap or a value over 100 kept real percentages from being divided. ``measures`` are further
+    aggregates, taken in the same pass.
     """
     score, rescaled = F.col("parsed_score"), F.col("rescaled")
     twice_above, scored = F.col("above_five") * 2, F.col("grade_rows") - F.col("null_scores")
@@ -38,6 +39,7 @@ def scale_decisions(tidy_grades: DataFrame, settings: Settings = DEFAULTS) -> Da
                 F.count_if(score_as(is_percent, settings.top_score) >= settings.pass_mark).alias(name)
                 for name, is_percent in (("passed", True), ("passed_unscaled", False))
             ),
+            *measures,
         )
         .withColumn("passed", F.when(rescaled, F.col("passed")).otherwise(F.col("passed_unscaled")))
         .withColumn("finding", finding)

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from aulario.analytics import reach
 from aulario.incremental.documents import DocumentCollection
 from aulario.incremental.grades import CurrentScores, StudentSummary
+from aulario.incremental.repair import GradeBook, faulty_deliveries
 from aulario.incremental.roster import StudentTable
 from aulario.monitoring.monitor import Monitor
+from aulario.records.cleaning import clean_grades
 from aulario.records.documents import student_documents
 from aulario.records.landed import Records
-from aulario.records.results import CLASS
+from aulario.records.results import CLASS, grade_summary, with_class
+from aulario.schemas import GRADES
 from aulario.sinks.exports import read_document_export
 from aulario.sinks.tables import StoredTable
 from aulario.storage import materialize
@@ -70,3 +73,15 @@ def test_a_later_report_erases_fields_and_one_without_a_run_is_set_aside(spark,
         monitor.apply(frame(spark, ddl, [(2, "a", None, *times, 7), (3, None, "OK", *times, 7)]))
     assert tuples(monitor.read().select("run_id", "status", "duration_s")) == [("a", None, 11.365607)]
     assert tuples(monitor.unidentified.read().select("report_id")) == [(3,)]
+
+
+def test_repaired_results_follow_from_the_repaired_grades_and_stay(spark, odd_dir, folder):
+    records, book = Records(spark, odd_dir), GradeBook(folder)
+    copies = records.raw(GRADES).where("lote % 2 = 0").withColumns({n: F.col(n) + 10**6 for n in ("fila", "lote")})
+    landed = materialize(records.raw(GRADES).union(copies))
+    book.load(clean_grades(landed))
+    faults = faulty_deliveries(landed)
+    assert book.repair(faults).agg(F.sum("deleted_rows")).first()[0] == copies.count()
+    assert_rows(book.results.read(), with_class(grade_summary(book.grades.read())))
+    written = book.grades.folder.names(), book.results.folder.names()
+    assert book.repair(faults).isEmpty() and (book.grades.folder.names(), book.results.folder.names()) == written
