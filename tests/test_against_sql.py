@@ -24,6 +24,7 @@ ROWS_WITHOUT_INPUT = {
     "quality_counters": 1,
     "refresh_resume": 9,
     "refresh_strict_abort": 2,
+    "refresh_to_database": 2,
     "row_counts": 4,
 }
 
@@ -51,6 +52,11 @@ def on_odd_rows(request, spark, odd_dir):
         return _check_selected(request, _comparison(spark, odd_dir))
 
 
+@pytest.fixture(scope="module")
+def on_nulls_and_repeats(request, spark, given_odd_dir):
+    return _check_selected(request, _comparison(spark, given_odd_dir))
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
     return _check_selected(request, lambda name: QUERIES[name](spark, empty_dir).collect())
@@ -66,6 +72,11 @@ def test_matches_sql_on_odd_rows_as_if_large(on_odd_rows, name):
     on_odd_rows[name].result()
 
 
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if not QUERIES[name].__module__.endswith("steps")])
+def test_matches_sql_on_the_test_tables_with_nulls_and_repeats(on_nulls_and_repeats, name):
+    on_nulls_and_repeats[name].result()
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables_and_invents_no_rows(on_empty_tables, name):
     assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
