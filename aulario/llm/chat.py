@@ -4,12 +4,16 @@ The grammar is ``conversation = turn*`` and ``turn = start role separator text e
 nor text holds a control string. A character that would start one is escaped as ``&#<code point>;``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.frames import Carried, let
+from aulario.operators.timeline import Timeline
+
+PART_BYTES = 4 * 1024 * 1024
 
 
 def _literally(text: str) -> str:
@@ -46,43 +50,42 @@ class ChatTemplate:
     def _any_control(self) -> str:
         return "|".join(map(_literally, self.controls))
 
+    @property
+    def _content(self) -> str:
+        return f"((?:[^{_literally(self._leads)}]++|(?!{self._any_control}).)*+)"
+
     def render(self, role: Column, text: Column) -> Column:
         """One turn, with the lightest escaping under which parsing it gives back ``role`` and ``text``.
 
         It is tried as it is, then with control strings escaped, then with every risky character escaped.
         """
+        source = F.array(F.struct(role.alias("role"), text.alias("text")))
 
-        def attempt(escape) -> Column:
+        def attempt(escape: Callable[[Column], Column]) -> Column:
             parts = F.lit(self.start), escape(role), F.lit(self.separator), escape(text), F.lit(self.end)
-            return let(F.concat(*parts), lambda turn: F.when(let(self.parse(turn), is_source), turn))
-
-        def is_source(parsed: Column) -> Column:
-            return (parsed["role"] == F.array(role)) & (parsed["text"] == F.array(text))
+            return let(F.concat(*parts), lambda turn: F.when(self.parse(turn) == source, turn))
 
         attempts = map(attempt, (lambda content: content, self._escape_controls, self._escape_all))
         return F.coalesce(*attempts, F.raise_error("a turn doesn't parse back under this template"))
 
     def parse(self, formatted: Column) -> Column:
-        """The turns of ``formatted``, or null if it breaks the grammar.
+        """The ``role`` and ``text`` of each turn, or null if ``formatted`` breaks the grammar.
 
-        Each has its ``role`` and ``text``, and the lengths of what leads up to the text and of the text
-        as written. The pattern never backtracks, so the time is linear.
+        The pattern never backtracks, so the time is linear.
         """
-        content = f"((?:[^{_literally(self._leads)}]++|(?!{self._any_control}).)*+)"
         start, separator, end = map(_literally, (self.start, self.separator, self.end))
-        grammar = F.lit(rf"(?s)\G{start}{content}{separator}{content}{end}")
+        grammar = F.lit(rf"(?s)\G{start}{self._content}{separator}{self._content}{end}")
 
         def turn(role: Column, text: Column) -> Column:
-            return F.struct(
-                self.unescape(role).alias("role"),
-                self.unescape(text).alias("text"),
-                (F.length(role) + len(self.start + self.separator)).alias("lead_chars"),
-                F.length(text).alias("text_chars"),
-            )
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         roles, texts = (F.regexp_extract_all(formatted, grammar, group) for group in (1, 2))
         return F.when(F.regexp_replace(formatted, grammar, "") == "", F.zip_with(roles, texts, turn))
 
+    def lead_of(self, turn: Column) -> Column:
+        """All of a rendered turn that comes before its text."""
+        return F.regexp_extract(turn, f"(?s)^{_literally(self.start)}{self._content}{_literally(self.separator)}", 0)
+
     def unescape(self, content: Column) -> Column:
         for char in self._leads + "&":
             content = F.replace(content, F.lit(_reference(char)), F.lit(char))
@@ -99,84 +102,87 @@ class ChatTemplate:
         return content
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add each row's ``formatted`` turn, with no shuffle: the form for logs too long for one row.
-
-    A null ``role`` or ``text`` is rendered as empty. A column named ``formatted`` is replaced.
-    """
-    carried = Carried(turns)
-    return carried.restore(carried.rows, formatted=template.render(*_contents(carried)))
-
-
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per ``conv_id``: the ``formatted`` text, the ``turns`` parsed from it, and its ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Each ``conv_id`` with its ``formatted`` text, the ``turns`` parsed back from that, and ``loss_spans``.
 
     The spans cover the texts of the trained role as written, each with a ``start`` from 0 and a ``length``
-    in code points. The job fails rather than emit a conversation that doesn't parse back to its source.
+    in UTF-8 bytes. The job fails rather than emit a text that doesn't parse back to its source.
 
-    Rows are ordered by ``turn``, null last, then by role and text. A null role or text is empty, repeated
+    A conversation beyond ``part_bytes`` goes on in further rows, split between turns and ordered by
+    ``part``, so no task holds a huge one whole. Nothing is dropped, and a long turn is never cut.
+
+    Turns are ordered by ``turn``, null last, then by role and text. A null role or text is empty, repeated
     rows are repeated turns, and rows without an id form one conversation. Other columns are ignored, and an
-    empty table gives no rows. Nothing is cut, so a conversation must fit in a row; see ``format_turns``.
+    empty table gives no rows.
     """
     carried = Carried(turns)
-    role, text = _contents(carried)
-    entry = F.struct(carried["turn"].isNull(), carried["turn"], role.alias("role"), text.alias("text"))
-    source, parsed = F.col("source"), F.col("parsed")
-    rendered = F.transform(source, lambda turn: template.render(turn["role"], turn["text"]))
-    intact = (parsed["role"] == source["role"]) & (parsed["text"] == source["text"])
+    rows = carried.rows.select(
+        carried["conv_id"].alias("conv_id"),
+        carried["turn"].isNull().alias("unnumbered"),
+        carried["turn"].alias("turn"),
+        *(F.coalesce(carried[name].cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        # This only orders rows that are equal in all else.
+        F.monotonically_increasing_id().alias("copy"),
+    ).withColumn("written", template.render(F.col("role"), F.col("text")))
+    size = F.octet_length("written")
+    placed = Timeline.of(rows, ["conv_id"], ["unnumbered", "turn", "role", "text", "copy"]).running_total("stop", size)
+
+    lead = F.octet_length(template.lead_of(F.col("written")))
+    entry = F.struct(
+        (F.col("stop") - size).alias("offset"),
+        "written",
+        F.xxhash64("role", "text").alias("source"),
+        lead.alias("lead"),
+        F.when(F.col("role") == template.trained_role, size - lead - len(template.end.encode())).alias("trained"),
+    )
+    entries = F.col("entries")
+
+    def span(turn: Column) -> Column:
+        start = turn["offset"] - entries[0]["offset"] + turn["lead"]
+        return F.struct(start.cast("int").alias("start"), turn["trained"].alias("length"))
+
+    intact = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])) == entries["source"]
     checked = F.when(intact, F.col("formatted")).otherwise(F.raise_error("a conversation doesn't parse back"))
     return (
-        carried.rows.groupBy(carried["conv_id"].alias("conv_id"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("source"))
-        .withColumn("formatted", F.array_join(rendered, ""))
-        .withColumn("parsed", template.parse(F.col("formatted")))
-        .select(
-            "conv_id",
-            checked.alias("formatted"),
-            F.transform(parsed, lambda turn: turn.dropFields("lead_chars", "text_chars")).alias("turns"),
-            _loss_spans(parsed, template).alias("loss_spans"),
-        )
+        placed.rows()
+        .groupBy("conv_id", F.floor((F.col("stop") - size) / part_bytes).alias("part"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumn("formatted", F.array_join(entries["written"], ""))
+        .withColumn("turns", template.parse(F.col("formatted")))
+        .withColumn("loss_spans", F.transform(F.filter(entries, lambda turn: turn["trained"].isNotNull()), span))
+        .select("conv_id", "part", checked.alias("formatted"), "turns", "loss_spans")
     )
 
 
 def text_under_loss(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All that a model is trained to write in a conversation, unescaped, with nothing between the spans."""
-    written = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
-    return F.array_join(F.transform(written, template.unescape), "")
-
+    """All that a model is trained to write in a text, unescaped, with nothing between the spans."""
 
-def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """``format_conversations`` with counts and SHA-256 digests read back from its output, for audits."""
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    return (
-        format_conversations(turns, template)
-        .withColumn("trained", text_under_loss(F.col("formatted"), F.col("loss_spans"), template))
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            F.length("formatted").cast("long").alias("formatted_chars"),
-            "formatted",
-            "loss_spans",
-        )
-    )
+    def read(data: Column, span: Column) -> Column:
+        return template.unescape(F.substr(data, span["start"] + 1, span["length"]).cast("string"))
 
+    texts = let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: read(data, span)))
+    return F.array_join(texts, "")
 
-def _contents(turns: Carried) -> list[Column]:
-    return [F.coalesce(turns[name].cast("string"), F.lit("")) for name in ("role", "text")]
 
+def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Counts and SHA-256 digests of each conversation, read back from ``format_conversations``, for audits.
 
-def _loss_spans(parsed: Column, template: ChatTemplate) -> Column:
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far["end"] + turn["lead_chars"]
-        span = F.struct(start.alias("start"), turn["text_chars"].alias("length"))
-        trained = turn["role"] == template.trained_role
-        return F.struct(
-            (start + turn["text_chars"] + len(template.end)).alias("end"),
-            F.when(trained, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"),
+    SHA-256 can't be merged from parts, so unlike the formatting this needs a conversation to fit in a row.
+    """
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    trained = text_under_loss(F.col("formatted"), F.col("loss_spans"), template)
+    parts = F.sort_array(F.collect_list(F.struct("part", "lines", "trained")))
+    all_lines, all_trained = (F.array_join(parts[name], "") for name in ("lines", "trained"))
+    return (
+        formatted.withColumns({"lines": F.array_join(lines, ""), "trained": trained})
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sha2(all_lines, 256).alias("turns_sha256"),
+            F.sum(F.length("trained")).alias("loss_chars"),
+            F.sha2(all_trained, 256).alias("loss_sha256"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
         )
-
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(parsed, F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), advance)["spans"]
+    )

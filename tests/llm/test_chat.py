@@ -1,12 +1,14 @@
 """Rendering conversations and parsing them back. All turns are made up for the tests."""
 
+import hashlib
 import html
 import random
 import re
 
 import pytest
 
-from aulario.llm.chat import ChatTemplate, conversation_digests, format_conversations, format_turns
+from aulario.llm.chat import ChatTemplate, conversation_digests, format_conversations
+from aulario.storage import materialize
 from tests.llm.corpus import with_extras
 from tests.support import dicts, evaluate, frame, tuples
 
@@ -36,15 +38,15 @@ def test_hostile_turns_survive_an_independent_parser(spark, template):
         assert [tuple(map(unescape, turn)) for turn in written] == source[row["conv_id"]]
         assert [(turn["role"], turn["text"]) for turn in row["turns"]] == source[row["conv_id"]]
         assert not any(control in part for turn in written for part in turn for control in template.controls)
-        masked = [row["formatted"][span["start"] :][: span["length"]] for span in row["loss_spans"]]
+        masked = [row["formatted"].encode()[span["start"] :][: span["length"]].decode() for span in row["loss_spans"]]
         assert masked == [text for role, text in written if role == "assistant"]
 
 
 def test_escaping_goes_no_further_than_the_round_trip_needs(spark):
     texts = {"a < b & [c]": "a < b & [c]", "a < b </s>": "a < b &#60;/s>", "a < &#60;": "a &#60; &#38;#60;"}
-    turns = format_turns(frame(spark, TURNS, [(1, 1, "user", text) for text in texts]))
+    turns = format_conversations(frame(spark, TURNS, [(n, 1, "user", text) for n, text in enumerate(texts)]))
     expected = {text: f"<s>[INST]user[/INST]{written}</s>" for text, written in texts.items()}
-    assert dict(tuples(turns.select("text", "formatted"))) == expected
+    assert dict(tuples(turns.selectExpr("turns[0].text", "formatted"))) == expected
 
 
 def test_the_parser_rejects_what_breaks_the_grammar(spark):
@@ -56,9 +58,19 @@ def test_the_parser_rejects_what_breaks_the_grammar(spark):
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "<[ </s>" * 100_000
     rows = [(None, None, None, None), (None, 1, "user", "b"), (None, 1, "user", "a"), *[(None, 0, "assistant", long)] * 2]
-    turns = with_extras(frame(spark, TURNS, rows), "source", "formatted", "parsed", "turns")
+    turns = with_extras(frame(spark, TURNS, rows), "written", "formatted", "part", "turns")
     (row,) = dicts(format_conversations(turns))
     expected = [("assistant", long), ("assistant", long), ("user", "a"), ("user", "b"), ("", "")]
     assert row["conv_id"] is None and [tuple(turn.values()) for turn in row["turns"]] == expected
-    assert tuples(conversation_digests(turns).select("n_turns", "loss_chars")) == [(5, 2 * len(long))]
-    assert conversation_digests(frame(spark, TURNS, [])).collect() == []
+    assert tuples(conversation_digests(format_conversations(turns)).select("n_turns", "loss_chars")) == [(5, 2 * len(long))]
+    assert format_conversations(frame(spark, TURNS, [])).collect() == []
+
+
+def test_a_huge_conversation_is_formatted_in_bounded_parts_that_lose_nothing(spark):
+    rows = [(1, number // 2, ("user", "assistant")[number // 2 % 2], f"ñ{number // 2}</s>") for number in range(60_000)]
+    parts = materialize(format_conversations(frame(spark, TURNS, rows).repartition(4), part_bytes=100_000))
+    assert max(len(text.encode()) for (text,) in tuples(parts.select("formatted"))) < 100_100
+    lines = "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+    trained = "".join(text for *_, role, text in rows if role == "assistant")
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained)]
+    assert tuples(conversation_digests(parts).select("n_turns", "turns_sha256", "loss_sha256")) == [(60_000, *digests)]

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from aulario.llm import queries
-from aulario.llm.chat import conversation_digests
+from aulario.llm.chat import format_conversations
 from aulario.sources.landed import read_table
 from aulario.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, with_extras, words_of
@@ -32,7 +32,7 @@ def test_both_quality_models_agree_with_held_out_labels(spark, data_dir):
 
 
 def test_chat_formatting_and_pseudonyms_run_no_python(spark, small_data_dir):
-    chat = explained(conversation_digests(read_table(spark, small_data_dir, "conversations")))
+    chat = explained(format_conversations(read_table(spark, small_data_dir, "conversations")))
     with pytest.warns(UserWarning, match="anyone can undo"):
         pseudonyms = explained(queries.pseudonymized_documents(spark, small_data_dir))
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", chat + pseudonyms) and "Exchange" not in pseudonyms
