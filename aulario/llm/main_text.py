@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -15,6 +15,7 @@ from aulario.llm.frames import Carried, chunked_udf
 # HTML elements by the part they play. All others are inline, and their tags are simply dropped.
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre address caption figcaption summary".split())
 _CONTAINERS = set("article main section div form center blockquote figure details ul ol dl table tr td th".split())
+_PARTS_OF_PROSE = set("ul ol dl li blockquote".split())
 _FURNITURE = set("nav menu header footer aside dialog fieldset".split())
 _UNREAD = set("title script style noscript template iframe object svg canvas audio video button select textarea".split())
 _TREE = _PARAGRAPHS | _CONTAINERS | _FURNITURE | _UNREAD
@@ -39,6 +40,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _CONTENT_BONUS = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SIBLING_SHARE = 0.2
+_SIBLING_POINTS = 10
 _WRAPPER_SHARE = 0.5
 _MAX_LINK_DENSITY = 0.5
 
@@ -88,14 +90,26 @@ class _Node:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def heads_article(self) -> bool:
+        return self.tag == "header" and self.parent.tag == "article"
+
+    @property
+    def is_furniture(self) -> bool:
+        """Of an article's own header, only the headline is no furniture."""
+        if self.parent is not None and self.parent.heads_article:
+            return self.tag != "h1"
+        return self.hidden or (self.tag in _FURNITURE and not self.heads_article)
+
     @property
     def is_clutter(self) -> bool:
-        return self.hidden or self.tag in _FURNITURE or not self.names.isdisjoint(_CLUTTER_WORDS)
+        return not self.names.isdisjoint(_CLUTTER_WORDS)
 
     @property
     def is_layout(self) -> bool:
@@ -116,7 +130,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks = [_Node("body", None, set())], []
-        self._open, self._open_tags = self.nodes[0], Counter()
+        self._open, self._holder, self._open_tags = self.nodes[0], self.nodes[0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         self.feed(html.removeprefix("\ufeff"))
         self.close()
@@ -143,16 +157,17 @@ class _Page(HTMLParser):
         if tag == "a":
             self._in_link = False
         elif tag in self._open_tags:
+            while self._leave() != tag:
+                pass
             if tag not in _UNREAD and not self._unread:
                 self._end_block()
                 self._in_link = False
-            while self._leave() != tag:
-                pass
         elif tag == "p":
             self._end_block()
 
     def handle_data(self, data):
         if not self._unread:
+            self._holder = self._open
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * self._in_link
 
@@ -173,7 +188,7 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._open, text, min(self._link_chars, len(text))))
+            self.blocks.append((self._holder, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def subtrees(self, is_top: Callable[[_Node], bool]) -> set[_Node]:
@@ -184,6 +199,14 @@ class _Page(HTMLParser):
                 found.add(node)
         return found
 
+    def wrappers(self, inner: Iterable[_Node]) -> set[_Node]:
+        """The nodes that hold one of ``inner`` and most of the page's text."""
+        holders = set(inner)
+        for node in reversed(self.nodes[1:]):
+            if node in holders:
+                holders.add(node.parent)
+        return {node for node in holders if node.chars > _WRAPPER_SHARE * self.nodes[0].chars}
+
     def measure(self) -> None:
         """Sum up the blocks for every node above them."""
         for node in self.nodes:
@@ -199,20 +222,18 @@ class _Page(HTMLParser):
 def _drop_furniture(page: _Page) -> None:
     """Remove the blocks that tags and names mark as no part of an article.
 
-    Some sites wrap the whole page in a form or a layout class. Such wrappers are spared if they hold
-    every container that calls itself content, and most of the page's text.
+    Some sites wrap the whole page in a form, or in a class such as ``sidebar-left``. A wrapper is spared
+    if that would leave no container that calls itself content.
     """
     page.measure()
-    clutter = page.subtrees(lambda node: node.is_clutter)
+    headlined = page.wrappers(node for node in page.nodes if node.tag == "h1")
+    clutter = page.subtrees(lambda node: node.is_furniture or (node.is_clutter and node not in headlined))
     dropped = clutter | page.subtrees(lambda node: node.is_layout)
     claims = {node for node in page.nodes if node.claims_content and node.chars and node not in clutter}
-    if claims and claims <= dropped:
-        for node in reversed(page.nodes[1:]):
-            if node in claims:
-                claims.add(node.parent)
-        spared = {node for node in claims if node.chars > _WRAPPER_SHARE * page.nodes[0].chars}
+    if claims <= dropped:
+        spared = page.wrappers(claims) if claims else headlined
         dropped = clutter | page.subtrees(lambda node: node.is_layout and node not in spared)
-    page.blocks = [block for block in page.blocks if block[0] not in dropped]
+    page.blocks = [block for block in page.blocks if block[0] not in dropped and not block[0].heads_article]
 
 
 def _pass_points(page: _Page) -> None:
@@ -221,6 +242,7 @@ def _pass_points(page: _Page) -> None:
     for node, text, _ in page.blocks:
         points = min(len(text) / 25, 1) + text.count(",") + text.count("，") + min(len(text) / 100, 3)
         ancestor = node.parent if node.tag in _PARAGRAPHS else node
+        ancestor.own_points += points
         for share in _ANCESTOR_SHARES:
             if ancestor is not None:
                 ancestor.points += points * share
@@ -235,7 +257,7 @@ def _whole_article(best: _Node) -> _Node:
     if node is not None:
         return node
     while best.parent is not None and not best.claims_content:
-        if best.parent.chars > best.chars and best.tag not in ("ul", "ol", "dl", "li", "blockquote"):
+        if best.parent.chars > best.chars and best.tag not in _PARTS_OF_PROSE:
             break
         best = best.parent
     return best
@@ -252,4 +274,6 @@ def _continues(sibling: _Node, best: _Node) -> bool:
         return True
     if best.claims_content and not sibling.claims_content:
         return False
-    return sibling.tag in _PARAGRAPHS or sibling.points >= max(_SIBLING_SHARE * best.points, 5)
+    # Only a sibling's own paragraphs count: a thread of comments has each in a box of its own.
+    enough = max(_SIBLING_SHARE * best.points, _SIBLING_POINTS / (2 if alike else 1))
+    return sibling.tag in _PARAGRAPHS | _PARTS_OF_PROSE or sibling.own_points >= enough

@@ -49,6 +49,16 @@ def test_a_wrapper_around_the_whole_page_is_no_clutter(wrapper):
     assert main_text(f"{wrapper}<nav>Home</nav><article>{BODY}</article>") == TEXT
 
 
+def test_an_articles_own_header_gives_its_headline_and_a_misleading_name_is_overruled():
+    page = f'<article class="comments-open"><header>By <p>us</p><h1>Flood</h1></header><p>{FIRST}<button>More</article>'
+    assert main_text(page) == f"Flood {FIRST}"
+
+
+def test_an_unmarked_thread_of_comments_is_no_sibling():
+    thread = f'<div><a href="/user">Someone</a><p>{OTHER}</p></div>' * 2
+    assert main_text(f"<div>{BODY}</div><div>{thread}</div>") == TEXT
+
+
 def test_scores_alone_tell_the_article_from_unmarked_boxes():
     assert main_text(f"<div>Open daily</div><div>{BODY}</div><div>{LINKS}</div><div>All rights reserved</div>") == TEXT
 
