@@ -1,7 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,27 +31,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each pass every node takes the name of the
     neighbour that hashes lowest, and nodes with the same name merge. The graph shrinks by a constant
     factor in expectation, so even a long chain takes a logarithmic number of passes, and finished
-    components drop out at once.
+    components drop out at once. The last edges, no more than the rows of an ordinary key, are joined up
+    in one task, since further passes over so few would be all overhead.
     """
-    remaining = _proper_edges(edges)
-    passes = []
-    while edge_count := remaining.count():
-        renaming = materialize(_lowest_neighbours(remaining, seed=len(passes)))
-        may_have_hubs = edge_count > hot_key_rows(edges.sparkSession)
-        passes.append((renaming, may_have_hubs))
+    remaining, renamings = _proper_edges(edges), []
+    while remaining.count() > hot_key_rows(edges.sparkSession):
+        renamings.append(materialize(_lowest_neighbours(remaining, seed=len(renamings))))
         renamed = remaining.withColumn("_edge", F.xxhash64("a", "b"))
         for end in "ab":
-            renamed = _rename(renamed, end, renaming, split_by="_edge" if may_have_hubs else None)
+            renamed = _rename(renamed, end, renamings[-1], split_by="_edge")
         remaining = _proper_edges(renamed)
-    if not passes:
-        return remaining.toDF("node", "component")
-    components, _ = passes.pop()
-    for renaming, may_have_hubs in reversed(passes):
-        components = _rename(renaming, "component", components, split_by="node" if may_have_hubs else None)
+    components = materialize(_join_up(remaining))
+    for renaming in reversed(renamings):
+        components = _rename(renaming, "component", components, split_by="node")
     return components
 
 
-def _rename(rows: DataFrame, column: str, renaming: DataFrame, split_by: str | None) -> DataFrame:
+def _join_up(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for a bounded number of edges, by union-find."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent, schema = {}, None
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                lower, higher = sorted(map(root, ends))
+                parent[higher] = lower
+        if parent:
+            yield pa.record_batch([list(parent), list(map(root, parent))], schema=schema)
+
+    return edges.coalesce(1).mapInArrow(join_up, edges.schema).toDF("node", "component")
+
+
+def _rename(rows: DataFrame, column: str, renaming: DataFrame, split_by: str) -> DataFrame:
     """Give the nodes in ``column`` their new names, if they have any."""
     joined = salted_join(rows, renaming.toDF(column, "_new"), [column], "left", split_left_by=split_by)
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
