@@ -29,6 +29,9 @@ PLACEHOLDER_DATE = "1900-01-01"
 # An email that comes with this many different birth dates is an office's, not a pupil's.
 OFFICE_EMAIL_BIRTH_DATES = 3
 
+# A nickname after a given name, in quotes or brackets, is no second name.
+_NICKNAME = r'\s(?:"[^"]*+"|\([^()]*+\))'
+
 MERGED_FIELDS = ("nombre", "apellido", "grado", "correo", "fecha_nacimiento", "sede")
 
 # Names are compared in parts, so that one typing error leaves the other parts in agreement.
@@ -56,16 +59,16 @@ _PATTERN_KEY = ("pattern", "hash", "check")
 def comparison_fields(roster_rows: DataFrame) -> DataFrame:
     """Each clean roster row's ``fila`` and comparable fields, which are null where they tell nothing."""
 
-    def words(name: str) -> Column:
-        return F.trim(F.regexp_replace(fold_spelling(F.col(name)), r"[^\p{L}\p{N}]+", " "))
+    def words(name: Column) -> Column:
+        return F.trim(F.regexp_replace(fold_spelling(name), r"[^\p{L}\p{N}]+", " "))
 
     def known(text: Column, unknown: str = "") -> Column:
         return F.nullif(text, F.lit(unknown))
 
-    surnames = F.split(words("apellido"), " ", 2)
+    surnames = F.split(words(F.col("apellido")), " ", 2)
     folded = roster_rows.select(
         "fila",
-        known(words("nombre")).alias("given_name"),
+        known(words(F.regexp_replace("nombre", _NICKNAME, ""))).alias("given_name"),
         known(F.get(surnames, 0)).alias("first_surname"),
         F.get(surnames, 1).alias("other_surnames"),
         known(F.col("fecha_nacimiento"), PLACEHOLDER_DATE).alias("birth_date"),

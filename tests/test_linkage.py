@@ -9,7 +9,7 @@ import pytest
 
 from aulario.identity import linkage, queries
 from aulario.storage import materialize
-from tests.support import dicts, frame, sql_rows, tuples
+from tests.support import dicts, frame, run_sql, sql_rows, tuples
 
 DDL = "fila bigint, id_alumno string, " + ", ".join(f"{name} string" for name in linkage.MERGED_FIELDS)
 
@@ -74,14 +74,14 @@ def test_re_registrations_are_found_and_look_alikes_are_not(planted):
 def test_twins_stay_apart_despite_a_shared_email_or_close_names(spark, planted):
     twins = [("Lucas", "Uriz Ybar"), ("Valentina", "Uriz Ybar"), ("Mario", "Zubi"), ("María", "Zubi")]
     twins += [(name, "Pérez Gómez") for name in ("Juan Carlos", "Juan David", "Juan")]
-    twins += [("José Mario", "Vax"), ("José María", "Vax"), ("Ana Lucía", "Wex"), ("Ana", "Wex")]
+    twins += [("José Mario", "Vax"), ("José María", "Vax"), ("Ana Lucía", "Wex"), ("Ana (Nita)", "Wex")]
     rows = [
         (-number, f"T{number}", name, surnames, "5", f"{surnames[0]}@casa.example", "2012-03-04", "SD1")
         for number, (name, surnames) in enumerate(twins, 1)
     ]
     linked = linkage.link_rows(planted[1].union(frame(spark, DDL, rows)))
     pupil = dict(tuples(linked.where("fila < 0").select("nombre", "pupil")))
-    assert pupil.pop("Ana") == pupil["Ana Lucía"] and len(set(pupil.values())) == len(pupil)
+    assert pupil.pop("Ana (Nita)") == pupil["Ana Lucía"] and len(set(pupil.values())) == len(pupil)
 
 
 def test_chance_agreement_equals_that_of_all_pairs(planted):
@@ -117,3 +117,11 @@ def test_every_row_and_id_belongs_to_exactly_one_pupil(spark, any_dir):
     assert Counter(pupil for _, pupil in crosswalk) == {
         pupil["pupil_id"]: pupil["student_ids"] for pupil in pupils if pupil["student_ids"]
     }
+
+
+def test_agrees_with_the_clerks_reviews_which_it_never_sees(spark, data_dir):
+    pupil = dict(tuples(queries.student_id_crosswalk(spark, data_dir)))
+    reviews = tuples(run_sql(data_dir, "SELECT id_a, id_b, misma_persona FROM revisiones"))
+    outcomes = Counter((pupil[a] == pupil[b], same) for a, b, same in reviews if a in pupil and b in pupil)
+    assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False])
+    assert outcomes[True, True] >= 0.85 * (outcomes[True, True] + outcomes[False, True])
