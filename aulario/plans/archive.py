@@ -15,6 +15,7 @@ from aulario.plans.refresh import Target
 from aulario.records.documents import student_documents
 from aulario.session import in_parallel
 from aulario.sinks import exports
+from aulario.sinks.catalog import TableVersion
 from aulario.sinks.tables import StoredTable
 from aulario.sources.landed import received_before
 from aulario.storage import materialize
@@ -41,13 +42,13 @@ def archive_students(target: Target, ids: DataFrame) -> None:
     call that is cut short loses nothing, and repeating it archives no row twice. A table that holds none of
     the ids isn't written again.
     """
-    database, ids = target.database, materialize(ids)
+    database, moved = target.database, materialize(ids.withColumn("_moves", F.lit(1)))
     pass_mark = publish.published_pass_mark(database)
 
-    def move(name: str, version: str):
+    def move(name: str, version: str) -> TableVersion:
         live = database.version(name, version)
         told_apart = live.rows.withColumn("_row_hash", F.xxhash64(*map(exactly, live.rows.columns)))
-        marked = lookup_join(told_apart, ids.withColumn("_moves", F.lit(1)), ["id_alumno"], "left", split_by="_row_hash")
+        marked = lookup_join(told_apart, moved, ["id_alumno"], "left", split_by="_row_hash")
         parted = materialize(marked.drop("_row_hash"), partition_by="_moves")
         moving, staying = (
             parted.where(F.col("_moves").isNull() == stays).select(*map(exactly, live.rows.columns))

@@ -95,7 +95,8 @@ class SqlDatabase:
 
         def build(rows: DataFrame, table: str) -> None:
             with self._staged(rows) as staged:
-                self._execute(self._create(table, rows, {indexed, *codes}), f"INSERT INTO {table} SELECT * FROM {staged}")
+                creation = self._create(table, rows, {indexed, *codes})
+                self._execute(creation, f"INSERT INTO {table} SELECT * FROM {staged}")
             if indexed:
                 self._execute(f"CREATE INDEX {table}_key ON {table} ({self._quoted(indexed)})")
 
