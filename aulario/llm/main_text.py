@@ -17,7 +17,9 @@ _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre address caption figcaption s
 _CONTAINERS = set("article main section div form center blockquote figure details ul ol dl table tr td th".split())
 _PARTS_OF_PROSE = set("ul ol dl li blockquote".split())
 _FURNITURE = set("nav menu header footer aside dialog fieldset".split())
-_UNREAD = set("title script style noscript template iframe object svg canvas audio video button select textarea".split())
+_UNREAD = set(
+    "title script style noscript template iframe object svg canvas audio video button select textarea".split()
+)
 _TREE = _PARAGRAPHS | _CONTAINERS | _FURNITURE | _UNREAD
 # The open elements that a start tag ends, besides an open p.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}

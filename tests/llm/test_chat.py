@@ -57,12 +57,14 @@ def test_the_parser_rejects_what_breaks_the_grammar(spark):
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "<[ </s>" * 100_000
-    rows = [(None, None, None, None), (None, 1, "user", "b"), (None, 1, "user", "a"), *[(None, 0, "assistant", long)] * 2]
+    rows = [(None, None, None, None), (None, 1, "user", "b"), (None, 1, "user", "a")]
+    rows += [(None, 0, "assistant", long)] * 2
     turns = with_extras(frame(spark, TURNS, rows), "written", "formatted", "part", "turns")
     (row,) = dicts(format_conversations(turns))
     expected = [("assistant", long), ("assistant", long), ("user", "a"), ("user", "b"), ("", "")]
     assert row["conv_id"] is None and [tuple(turn.values()) for turn in row["turns"]] == expected
-    assert tuples(conversation_digests(format_conversations(turns)).select("n_turns", "loss_chars")) == [(5, 2 * len(long))]
+    digests = conversation_digests(format_conversations(turns))
+    assert tuples(digests.select("n_turns", "loss_chars")) == [(5, 2 * len(long))]
     assert format_conversations(frame(spark, TURNS, [])).collect() == []
 
 

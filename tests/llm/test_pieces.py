@@ -36,7 +36,8 @@ def tiny_model(scores: dict[str, float]) -> PieceModel:
 def test_the_trie_finds_every_key_at_every_position(keys, text):
     values, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode()
     found = DoubleArrayTrie.build(values).matches(np.array([*data, END_OF_TEXT], np.uint8), np.arange(len(data)))
-    expected = [(at, at + len(key), values[key]) for key in values for at in range(len(data)) if data.startswith(key, at)]
+    places = [(at, key) for key in values for at in range(len(data)) if data.startswith(key, at)]
+    expected = [(at, at + len(key), values[key]) for at, key in places]
     assert sorted(zip(*found)) == sorted(expected)
 
 
