@@ -89,8 +89,8 @@ class MinHash:
             bounds[compared] = int((linked < self.miss_probability / len(looks)).sum())
         return bounds
 
-    def exact_links(self, texts: pa.Array, partners: list[np.ndarray]) -> list[tuple[int, int]]:
-        """Compare the full set of each text with those of its ``partners``, word by word.
+    def exact_links(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+        """Compare the full sets of the pairs ``left``, ``right`` of ``texts``, word by word.
 
         Returns a spanning forest of the links: a pair that is connected already adds nothing.
         """
@@ -101,7 +101,9 @@ class MinHash:
         shingles, offsets = np.concatenate(sets), offsets_of(sizes)
         least = Fraction(self.threshold).limit_denominator(10**6)
         held, tree, links = np.zeros(len(starts), np.int32), np.arange(len(texts)), []
-        for own, others in enumerate(partners):
+        order = np.argsort(left, kind="stable")
+        owners, firsts = np.unique(left[order], return_index=True)
+        for own, others in zip(owners.tolist(), np.split(right[order], firsts[1:])):
             others = others[tree[others] != tree[own]]
             if not len(others):
                 continue
@@ -110,18 +112,22 @@ class MinHash:
             held[sets[own]] = 0
             shared = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
             linked = others[least.denominator * shared >= least.numerator * (sizes[own] + sizes[others] - shared)]
-            joined, firsts = np.unique(tree[linked], return_index=True)
-            links += [(own, other) for other in linked[firsts].tolist()]
+            joined, one_each = np.unique(tree[linked], return_index=True)
+            links += [(own, other) for other in linked[one_each].tolist()]
             tree[np.isin(tree, joined)] = tree[own]
         return links
 
 
-def survivors(signatures: pa.Array, left: np.ndarray, right: np.ndarray, bounds: dict[int, int]) -> np.ndarray:
-    """The places of the pairs ``left``, ``right`` of ``signatures`` that meet all ``pruning_bounds``."""
-    marks = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, max(bounds))
+def signature_matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of bytes for each of one or more signatures."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
+
+
+def survivors(signatures: np.ndarray, left: np.ndarray, right: np.ndarray, bounds: dict[int, int]) -> np.ndarray:
+    """The places of the pairs of rows ``left``, ``right`` that meet all ``pruning_bounds``."""
     alive, agreed, seen = np.arange(len(left)), np.zeros(len(left), np.int64), 0
     for compared, fewest in bounds.items():
-        batch = marks[:, seen:compared]
+        batch = signatures[:, seen:compared]
         agreed = agreed + np.count_nonzero(batch[left[alive]] == batch[right[alive]], axis=1)
         alive, agreed, seen = alive[agreed >= fewest], agreed[agreed >= fewest], compared
     return alive

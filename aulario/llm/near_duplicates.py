@@ -20,17 +20,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.llm.frames import Carried, chunked_udf
-from aulario.llm.minhash import SKETCH, MinHash, survivors
+from aulario.llm.minhash import SKETCH, MinHash, signature_matrix, survivors
+from aulario.llm.words import offsets_of
 from aulario.operators.components import connected_components
 from aulario.operators.joins import salted_join
 from aulario.storage import materialize
 
 # The expected size of one side of a tile. These bound a task's memory and don't affect the result.
-TILE_NODES = 512
+TILE_NODES = 2048
 TILE_WORDS = 400_000
+_PAIRS_AT_ONCE = 250_000
 
 _TILE = ["low_block", "high_block"]
-_REQUESTS = "low_block long, high_block long, node long, partners array<long>"
+_REQUESTS = "low_block long, high_block long, nodes array<long>, left array<long>, right array<long>"
 
 
 def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -97,10 +99,11 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     """``node`` and ``component`` for the nodes that have a link."""
     members = materialize(_shared_buckets(nodes))
     suspects = materialize(_blocks(members, nodes).join(texts, "key").dropDuplicates(["node"]))
-    components = connected_components(_verify(_screen_pivots(members, suspects, minhash), suspects, minhash))
-    components = materialize(components)
-    untested = _with_component(members.where(F.col("node") != F.col("pivot")).drop("pivot"), components)
-    further = materialize(_verify(_screen_rest(materialize(untested), suspects, minhash), suspects, minhash))
+    links = _verify(_screen_pivots(members, suspects, minhash), suspects, minhash)
+    components = materialize(connected_components(links))
+    untested = members.where(F.col("node") != F.col("pivot")).select("bucket", "node")
+    requests = _screen_rest(materialize(_with_component(untested, components)), suspects, minhash)
+    further = materialize(_verify(requests, suspects, minhash))
     return components if further.isEmpty() else connected_components(further.union(components))
 
 
@@ -109,23 +112,28 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``pivot`` for the members of buckets of two or more.
+    """``bucket``, ``node``, ``pivot`` and the pivot's ``first_id`` for the members of buckets of two or more.
 
     The pivot is the member with the smallest id, which tends to be the original of the others.
     """
-    age = F.coalesce(F.col("key.doc_id").try_cast("long"), "node")
-    entries = nodes.select("node", age.alias("age"), F.explode("buckets").alias("bucket"))
+    doc_id = F.coalesce(F.col("key.doc_id").try_cast("long"), "node")
+    entries = nodes.select("node", doc_id.alias("doc_id"), F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min_by("node", "age").alias("pivot"), F.count("*").alias("size"))
+        .agg(F.min_by("node", "doc_id").alias("pivot"), F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return salted_join(entries, shared, ["bucket"], split_left_by="node").select("bucket", "node", "pivot")
+    return salted_join(entries, shared, ["bucket"], split_left_by="node").drop("doc_id", "size")
 
 
 def _blocks(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nodes that have a candidate, each in a ``block`` of bounded size with its likely partners."""
-    anchored = members.groupBy("node").agg(F.min("pivot").alias("anchor")).join(nodes, "node")
+    """The nodes that have a candidate, each in a ``block`` of bounded size with its likely partners.
+
+    Near copies mostly reach the same oldest pivot. Cutting blocks along it keeps a group in few of them,
+    and a text is copied once for each block that it meets.
+    """
+    oldest_pivot = F.min_by("pivot", F.struct("first_id", "pivot"))
+    anchored = members.groupBy("node").agg(oldest_pivot.alias("anchor")).join(nodes, "node")
     load = F.greatest(F.count("*") / TILE_NODES, F.sum("n_words") / TILE_WORDS)
     sizes = anchored.groupBy("anchor").agg(F.ceil(load).alias("parts"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts")))
@@ -142,7 +150,7 @@ def _screen_pivots(members: DataFrame, suspects: DataFrame, minhash: MinHash) ->
         for batch in batches:
             ends = pa.Table.from_struct_array(pa.concat_arrays([batch["own"], batch["other"]]))
             left = np.arange(len(batch))
-            alive = survivors(ends["signature"], left, left + len(batch), bounds)
+            alive = survivors(signature_matrix(ends["signature"]), left, left + len(batch), bounds)
             yield from _requests(ends, alive + len(batch), alive).to_batches()
 
     sketches = suspects.select("node", F.struct("node", "block", "signature"))
@@ -159,14 +167,18 @@ def _screen_rest(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> D
         bucket, low_part, high_part = (value.as_py() for value in key)
         component = tile["component"].to_numpy()
         side = np.arange(len(tile)) if low_part == high_part else tile["part"].to_numpy()
-        left, right = np.nonzero((side[:, None] < side) & (component[:, None] != component))
-        alive = survivors(tile["signature"], left, right, bounds)
-        # A pair that shares several buckets is left to the first of them.
-        for band in pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1).T:
-            if band[0] == bucket:
-                break
-            alive = alive[band[left[alive]] != band[right[alive]]]
-        return _requests(tile, left[alive], right[alive])
+        signatures = signature_matrix(tile["signature"])
+        bands = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(tile), -1).T
+        pairs = []
+        for rows in np.array_split(np.arange(len(tile)), len(tile) ** 2 // _PAIRS_AT_ONCE + 1):
+            left, right = np.nonzero((side[rows, None] < side) & (component[rows, None] != component))
+            left = rows[left]
+            alive = survivors(signatures, left, right, bounds)
+            # A pair that shares several buckets is left to the first of them.
+            for band in bands[: np.argmax(bands[:, 0] == bucket)]:
+                alive = alive[band[left[alive]] != band[right[alive]]]
+            pairs.append(np.array([left[alive], right[alive]], np.int32))
+        return _requests(tile, *np.hstack(pairs))
 
     sketched = _parts(members).join(suspects.select("node", "block", "signature", "buckets"), "node")
     return (
@@ -205,31 +217,30 @@ def _parts(members: DataFrame) -> DataFrame:
 
 
 def _requests(nodes: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """One row for each node that a tile needs. A pair is listed among the partners of its left end."""
-    node, block = nodes["node"].to_numpy(), nodes["block"].to_numpy()
-    tile = dict(zip(_TILE, np.sort([block[left], block[right]], axis=0)))
-    keys = [*_TILE, "node"]
-    asking = pa.table({**tile, "node": node[left], "partner": node[right]})
-    asking = asking.group_by(keys, use_threads=False).aggregate([("partner", "list")])
-    asking = asking.select(keys).append_column("partners", asking["partner_list"])
-    asked = pa.table({**tile, "node": node[right]}).group_by(keys, use_threads=False).aggregate([])
-    return pa.concat_tables([asking, asked], promote_options="default")
+    """The pairs of rows ``left``, ``right`` as one request for each tile, with the nodes that it needs."""
+    node = nodes["node"].to_numpy()
+    blocks, block = np.unique(nodes["block"].to_numpy(), return_inverse=True)
+    tile = np.minimum(block[left], block[right]) * len(blocks) + np.maximum(block[left], block[right])
+    tiles, sizes = np.unique(tile, return_counts=True)
+    order = np.argsort(tile, kind="stable")
+    ends = [pa.ListArray.from_arrays(offsets_of(sizes), node[end[order]]) for end in (left, right)]
+    needed = [np.union1d(pc.unique(one.values), pc.unique(other.values)) for one, other in zip(*ends)]
+    columns = [*blocks[np.array(np.divmod(tiles, len(blocks)))], pa.array(needed, pa.list_(pa.int64())), *ends]
+    return pa.table(columns, names=[*_TILE, "nodes", "left", "right"])
 
 
 def _verify(requests: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """Edges ``a``, ``b`` that connect all requested pairs whose full sets reach the threshold."""
 
-    def verify(tile: pa.Table) -> pa.Table:
-        nodes, partners = tile["node"].combine_chunks(), tile["partners"].combine_chunks()
-        places = pc.index_in(partners.flatten(), nodes).to_numpy()
-        by_node = np.split(places, np.cumsum(partners.value_lengths().to_numpy())[:-1])
-        links = np.array(minhash.exact_links(tile["text"].combine_chunks(), by_node), np.int64).reshape(-1, 2)
-        return pa.table({"a": nodes.take(links[:, 0]), "b": nodes.take(links[:, 1])})
-
-    return (
-        requests.groupBy(*_TILE, "node")
-        .agg(F.flatten(F.collect_list("partners")).alias("partners"))
-        .join(suspects.select("node", "text"), "node")
-        .groupBy(*_TILE)
-        .applyInArrow(verify, "a long, b long")
-    )
+    def verify(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        nodes = texts["node"].combine_chunks()
+        left, right = (pc.index_in(pc.list_flatten(pairs[end]), nodes).to_numpy() for end in ("left", "right"))
+        links = np.array(minhash.exact_links(texts["text"].combine_chunks(), left, right), np.int64)
+        return pa.table(list(nodes.to_numpy()[links.reshape(-1, 2).T]), names=["a", "b"])
+
+    requests = materialize(requests)
+    # Each request is a subset of its tile's nodes, so their union is bounded too.
+    union = F.array_distinct(F.flatten(F.collect_set("nodes")))
+    needs = requests.groupBy(*_TILE).agg(union.alias("nodes")).select(*_TILE, F.explode("nodes").alias("node"))
+    texts = needs.join(suspects.select("node", "text"), "node").toDF("node", "low", "high", "text")
+    return requests.groupBy(*_TILE).cogroup(texts.groupBy("low", "high")).applyInArrow(verify, "a long, b long")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from aulario.llm import near_duplicates
-from aulario.llm.minhash import MinHash, survivors
+from aulario.llm.minhash import MinHash, signature_matrix, survivors
 from aulario.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, TEXTS, made_up_words, with_extras, words_of
 from tests.support import assert_rows, frame
@@ -45,7 +45,7 @@ def borderline_texts():
     return [*map(" ".join, texts), " ".join(original).upper(), "ONE", "one one", "É", "é", *ODD_TEXTS * 2]
 
 
-@pytest.mark.parametrize(("width", "tile_nodes"), [(2, 8), (5, 512)])
+@pytest.mark.parametrize(("width", "tile_nodes"), [(2, 8), (5, near_duplicates.TILE_NODES)])
 def test_matches_all_pairs_whatever_the_tiles(spark, monkeypatch, width, tile_nodes):
     monkeypatch.setattr(near_duplicates, "TILE_NODES", tile_nodes)
     texts = borderline_texts()
@@ -62,7 +62,7 @@ def test_the_sequential_test_keeps_pairs_at_the_threshold_and_prunes_distant_one
     def surviving(edits):
         copies = [edited(words, edits, "copy") for words in originals]
         signatures = minhash.sketch(pa.array(map(" ".join, originals + copies))).field("signature")
-        return len(survivors(signatures, pairs, pairs + 300, minhash.pruning_bounds()))
+        return len(survivors(signature_matrix(signatures), pairs, pairs + 300, minhash.pruning_bounds()))
 
     assert (surviving(edits=10), surviving(edits=30)) == (300, 0)
     assert MinHash(miss_probability=1e-9).pruning_bounds()[192] < minhash.pruning_bounds()[192]
@@ -70,8 +70,7 @@ def test_the_sequential_test_keeps_pairs_at_the_threshold_and_prunes_distant_one
 
 def test_the_exact_test_links_at_the_threshold_and_not_below():
     texts = pa.array(["a b c d", "a b c d e", "a b c x"])
-    none = np.array([], int)
-    assert MinHash(shingle_words=1).exact_links(texts, [np.array([1, 2]), none, none]) == [(0, 1)]
+    assert MinHash(shingle_words=1).exact_links(texts, np.array([0, 0]), np.array([1, 2])) == [(0, 1)]
 
 
 def test_one_row_of_each_group_stays_with_null_ids_repeats_long_texts_and_clashing_columns(spark):
