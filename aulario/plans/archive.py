@@ -38,11 +38,12 @@ def archive_of(target: Target, table: str) -> StoredTable:
 def archive_students(target: Target, ids: DataFrame) -> None:
     """Move all published rows of the distinct ``ids``, unchanged, to the archive, and export what remains.
 
-    Rows are archived before they leave their table, under the name of the version that they come from. So a
-    call that is cut short loses nothing, and repeating it archives no row twice. A table that holds none of
-    the ids isn't written again.
+    Rows are archived before they leave their table, as a batch named after the table's version and the ids.
+    So a call that is cut short loses nothing, and repeating it archives no row twice. A table that holds none
+    of the ids isn't written again.
     """
     database, moved = target.database, materialize(ids.withColumn("_moves", F.lit(1)))
+    (ids_digest,) = moved.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("id_alumno"))))).first()
     pass_mark = publish.published_pass_mark(database)
 
     def move(name: str, version: str) -> TableVersion:
@@ -54,7 +55,7 @@ def archive_students(target: Target, ids: DataFrame) -> None:
             parted.where(F.col("_moves").isNull() == stays).select(*map(exactly, live.rows.columns))
             for stays in (False, True)
         )
-        archive_of(target, name).append(moving, batch=version.partition(".")[0])
+        archive_of(target, name).append(moving, batch=f"{version.partition('.')[0]}-{ids_digest}")
         return live if moving.isEmpty() else database.write_tables({name: staying})[0]
 
     published = publish.published_versions(database).items()

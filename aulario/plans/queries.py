@@ -120,10 +120,18 @@ def fixed_path_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(found)
 
 
+def _read_exports(target: Target) -> dict[str, DataFrame]:
+    """Everything at the two export paths, read with the schemas that follow from the published tables."""
+    documents = student_documents(*map(target.database.read, schemas.SOURCES))
+    return {
+        "csv_export": exports.read_csv_export(target.csv_export, target.database.read(schemas.FINAL_DATASET).schema),
+        "document_export": exports.read_document_export(target.document_export, documents.schema),
+    }
+
+
 def _exported_students(target: Target) -> DataFrame:
-    records = exports.read_csv_export(target.csv_export, target.database.read(schemas.FINAL_DATASET).schema)
-    document_schema = student_documents(*map(target.database.read, schemas.SOURCES)).schema
-    documents = exports.read_document_export(target.document_export, document_schema).select(
+    records, documents = _read_exports(target).values()
+    documents = documents.select(
         F.col("_id").alias("id_alumno"),
         F.size("calificaciones").cast("bigint").alias("grade_count"),
         F.col("resumen_academico.promedio_general").alias("document_mean"),
@@ -178,10 +186,7 @@ def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh(inputs, target, run_id=RESUMED_RUN)
     outputs = {
         **{name: target.database.read(name) for name in (*publish.TABLES, *publish.VIEWS)},
-        "csv_export": exports.read_csv_export(target.csv_export, run.dataset().schema),
-        "document_export": exports.read_document_export(
-            target.document_export, run.documents().schema
-        ),
+        **_read_exports(target),
         schemas.MONITOR: target.monitor.read(),
     }
     return row_counts(outputs).withColumnRenamed("name", "output_name")

@@ -38,17 +38,20 @@ def expand(parsed: DataFrame) -> DataFrame:
     """One row per record, with values as they were written and other keys in the map ``extras``.
 
     A file is one delivery and is still in one row here, so each record gets the file's
-    ``scale_ceiling`` at no cost in shuffles.
+    ``scale_ceiling`` at no cost in shuffles. The ``extras`` of the file's own row name all its other keys.
     """
     record = F.col("record")
     # One step per transform, since a lambda computes a subexpression anew wherever it is used.
     tagged = F.transform("records", lambda one: json_text.member(one, "nota"))
     typed = F.transform(tagged, json_text.scalar_text)
     ceilings = F.transform(typed, lambda score: scale_ceiling(coerce_numeric(score)))
+    other_keys = F.array_except("columns", F.lit(list(GRADE_FIELDS)))
+    of_file = F.map_from_entries(F.transform(other_keys, lambda key: F.struct(key, F.lit(""))))
+    extras = F.when(record.isNotNull(), json_text.other_members(record, GRADE_FIELDS))
     return verdicts.explode_records(parsed.withColumn("scale_ceiling", F.array_max(ceilings))).select(
         *verdicts.FILE_COLUMNS,
         "record_no",
         *(json_text.scalar_text(json_text.member(record, name)).alias(name) for name in GRADE_FIELDS),
-        json_text.other_members(record, GRADE_FIELDS).alias("extras"),
+        extras.when(verdicts.is_usable(), of_file).alias("extras"),
         "scale_ceiling",
     )

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aulario.catalogue import all_queries
@@ -14,6 +15,7 @@ from aulario.sources.landed import read_table
 from aulario.streaming.runs import ExportMatcher
 from aulario.streaming.summary import LiveStudentSummary
 from tests.support import AS_IF_LARGE, configured, tuples
+from tests.test_plans import explained
 from tests.test_sinks import add_up
 from tests.test_streaming import deliver
 
@@ -43,6 +45,19 @@ def test_the_grades_are_scanned_no_more_often_when_they_are_large(spark, data_di
     assert round(volume.read / grades) == scans
 
 
+@pytest.mark.parametrize("name", ["standardized_scores", "student_grade_pages"])
+def test_the_grades_are_shuffled_by_delivery_only_once(spark, as_if_large, small_data_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note_plan(writer, *args, **kwargs):
+        plans.append(explained(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    plans.append(explained(all_queries()[name](spark, small_data_dir)))
+    assert "".join(plans).count("Left keys [2]: [lote") == 1
+
+
 def test_merging_one_row_reads_little_of_the_table(spark, folder):
     rows = spark.range(HISTORY, numPartitions=1).selectExpr("string(xxhash64(id)) AS k", "1L AS v")
     table, one = StoredTable(folder, ["k"]), spark.range(1).selectExpr("string(xxhash64(id)) AS k", "2L AS v")

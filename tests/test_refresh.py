@@ -225,6 +225,8 @@ def test_archiving_survives_a_failure_and_changes_nothing_the_second_time(spark,
         assert (target.database.folder / "calificaciones").names() == ["v000003.full"]
     assert_rows(target.database.read("vista_rendimiento_alumno").select("id_alumno"), [("S2",), ("S3",)])
     assert "007" not in "".join(lines(result.csv_path) + lines(result.documents_path))
+    archive_students(target, frame(spark, "id_alumno string", [("S3",)]))
+    assert_rows(archive_of(target, "alumnos").read().select("id_alumno"), [("007",), ("S3",)])
 
 
 def test_a_run_is_not_resumed_with_other_settings_or_over_newer_data(inputs, target):
