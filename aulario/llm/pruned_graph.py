@@ -9,6 +9,9 @@ import numpy as np
 
 _BATCH = 256
 _RANDOM_ENTRIES = 64
+_EXPANDED_PER_STEP = 6
+# Vectors are gathered for this many queries at a time, so that they are still in the cache when multiplied.
+_GATHERED = 8
 
 
 @dataclass(frozen=True)
@@ -63,33 +66,44 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query, the ``width`` points with the largest inner product that a greedy walk finds.
 
-    The beam starts on the first points, and its best unexpanded point is expanded until none is left.
+    The beam starts on the first points, and its best unexpanded points are expanded until none is left.
     A graph no larger than the beam is therefore searched exactly.
     """
     if len(queries) > _BATCH:
         batches = np.array_split(queries, -(-len(queries) // _BATCH))
         return np.vstack([beam_search(points, edges, batch, width) for batch in batches])
     width = min(width, len(points))
+    at_once = min(width, _EXPANDED_PER_STEP)
     beam, scores = np.tile(np.arange(width), (len(queries), 1)), queries @ points[:width].T
     waiting = np.ones(beam.shape, bool)
-    # The last column stands for the missing edge, -1.
+    # The first column stands for the missing edge, -1.
     seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, :width] = seen[:, -1] = True
+    seen[:, : width + 1] = True
     while len(active := np.flatnonzero(waiting.any(axis=1))):
-        best = np.where(waiting[active], scores[active], -np.inf).argmax(axis=1)
-        waiting[active, best] = False
-        reached = edges[beam[active, best]]
-        fresh = ~seen[active[:, None], reached]
-        asker, found = active[np.nonzero(fresh)[0]], reached[fresh]
-        seen[asker, found] = True
-        reached_scores = np.full(reached.shape, -np.inf)
-        reached_scores[fresh] = np.einsum("ij,ij->i", points[found], queries[asker])
+        promise = np.where(waiting[active], -scores[active], np.inf)
+        arrivals = []
+        for best in np.argpartition(promise, at_once - 1, axis=1)[:, :at_once].T:
+            waiting[active, best] = False
+            ends = edges[beam[active, best]]
+            marks = active[:, None] * (len(points) + 1) + 1 + ends
+            arrivals.append(np.where(seen.take(marks), -1, ends))
+            seen.put(marks, True)
+        reached = np.sort(np.hstack(arrivals), axis=1)
+        reached = reached[:, (reached >= 0).any(axis=0)]
+        fresh = reached >= 0
+        reached_scores = np.where(fresh, _inner_products(points, reached, queries[active]), -np.inf)
         keep = np.argpartition(-np.hstack([scores[active], reached_scores]), width - 1, axis=1)[:, :width]
-        for state, arrivals in ((beam, reached), (scores, reached_scores), (waiting, fresh)):
-            state[active] = np.take_along_axis(np.hstack([state[active], arrivals]), keep, axis=1)
+        for state, added in ((beam, reached), (scores, reached_scores), (waiting, fresh)):
+            state[active] = np.take_along_axis(np.hstack([state[active], added]), keep, axis=1)
     return beam
 
 
+def _inner_products(points: np.ndarray, chosen: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query's products with its own row of ``chosen`` points."""
+    parts = (slice(start, start + _GATHERED) for start in range(0, len(queries), _GATHERED))
+    return np.vstack([points.take(chosen[part], axis=0) @ queries[part, :, None] for part in parts])[:, :, 0]
+
+
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, shape: GraphShape) -> np.ndarray:
     """For each of ``nodes`` on the unit sphere, up to ``shape.degree`` diverse ``candidates``.
 
