@@ -1,9 +1,10 @@
 """How many rows jobs read, as counted by Spark's own task metrics."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -30,11 +31,13 @@ def metered(spark):
     def next_stage() -> int:
         return context.dagScheduler().nextStageId()
 
-    volume, first = SimpleNamespace(), next_stage()
+    volume, first = SimpleNamespace(read=0), next_stage()
     yield volume
     context.listenerBus().waitUntilEmpty()
-    known = (stage for stage in range(first, next_stage()) if spark.sparkContext.statusTracker().getStageInfo(stage))
-    volume.read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    for stage in range(first, next_stage()):
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            volume.read += context.statusStore().lastStageAttempt(stage).inputRecords()
 
 
 @pytest.mark.parametrize(("name", "scans"), [("final_dataset", 2), ("subject_report", 2), ("student_documents", 3)])
@@ -64,7 +67,7 @@ def test_merging_one_row_reads_little_of_the_table(spark, folder):
     table.replace(rows)
     with metered(spark) as volume:
         table.merge(one, add_up)
-    assert volume.read < HISTORY / 20 and tuples(table.read().agg(F.count("*"), F.max("v"))) == [(HISTORY, 3)]
+    assert 0 < volume.read < HISTORY / 20 and tuples(table.read().agg(F.count("*"), F.max("v"))) == [(HISTORY, 3)]
 
 
 def test_overturning_one_delivery_reads_little_of_the_history(spark, folder):
@@ -76,7 +79,7 @@ def test_overturning_one_delivery_reads_little_of_the_history(spark, folder):
     job.catch_up(deliver(grades(0, HISTORY, 4), folder))
     with metered(spark) as volume:
         job.catch_up(deliver(grades(HISTORY, 1, 80), folder))
-    assert volume.read < HISTORY / 10 and job.read().where("nota_minima = 0.2").count() == 5
+    assert 0 < volume.read < HISTORY / 10 and job.read().where("nota_minima = 0.2").count() == 5
 
 
 def test_late_log_lines_read_only_their_own_days(spark, folder):
@@ -89,4 +92,4 @@ def test_late_log_lines_read_only_their_own_days(spark, folder):
     first_and_last = spark.range(0, HISTORY, HISTORY - 1)
     with metered(spark) as volume:
         job.catch_up(deliver(lines(first_and_last, HISTORY, '{"event": "export_done"}'), folder))
-    assert volume.read < HISTORY / 3 and job.read().where("wait_s = 0").count() == 2
+    assert 0 < volume.read < HISTORY / 3 and job.read().where("wait_s = 0").count() == 2
