@@ -16,6 +16,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # The documents of one source and length are ranked in this many independent slices.
 SLICES = 4096
 
+# With one type on both sides of the join, the ranking after it needs no shuffle of its own.
+_CELL = "struct<source: struct<name: string>, size: long, slice: long>"
+
 
 def plan_mix(
     documents: DataFrame,
@@ -50,7 +53,7 @@ def plan_mix(
     # As fields of a struct, null sources are equal to each other in joins.
     source = F.struct(carried["source"].cast("string").alias("name")).alias("source")
     cell = F.struct(source, word_count(text).alias("size"), F.pmod("draw", F.lit(SLICES)).alias("slice"))
-    placed = drawn.withColumn("cell", cell)
+    placed = drawn.withColumn("cell", cell.cast(_CELL))
 
     cells = materialize(placed.groupBy("cell").count().select("cell.*", "count"))
     lengths = cells.groupBy("source", "size").agg(F.sum("count").alias("documents"))
@@ -58,7 +61,7 @@ def plan_mix(
     quotas = _quotas(lengths.join(targets, "source"), knapsack_words, seed)
     earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy("slice")) - F.col("count")
     by_cell = cells.join(quotas, ["source", "size"]).select(
-        F.struct("source", "size", "slice").alias("cell"),
+        F.struct("source", "size", "slice").cast(_CELL).alias("cell"),
         "source_size",
         "target",
         "epochs",
