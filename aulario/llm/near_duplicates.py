@@ -59,8 +59,9 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     firsts = _first_keys(documents, minhash).where(F.col("key") == F.col("first_key")).select("key")
     carried = Carried(documents)
     content = F.xxhash64(F.to_json(F.struct(*carried.rows.columns)))
+    # With one type on both sides of the join, the window after it needs no shuffle of its own.
     kept = (
-        carried.rows.withColumn("key", _key(carried))
+        carried.rows.withColumn("key", _key(carried).cast(firsts.schema["key"].dataType))
         .join(firsts, "key", "semi")
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(content)))
         .where(F.col("copy") == 1)

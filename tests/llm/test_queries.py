@@ -12,7 +12,7 @@ from aulario.sources.landed import read_table
 from aulario.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, prose, with_extras, words_of
 from tests.llm.test_near_duplicates import all_pairs
-from tests.support import assert_matches_sql, dicts, frame, tuples
+from tests.support import assert_matches_sql, configured, dicts, frame, tuples
 from tests.test_plans import explained
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -44,6 +44,13 @@ def test_row_by_row_queries_call_python_once_and_shuffle_nothing(spark, small_da
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix])
+def test_applying_the_decisions_shuffles_the_texts_once(spark, small_data_dir, stage):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explained(stage(spark, read_table(spark, small_data_dir, "documents"), small_data_dir))
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[_carried_0", plan)) == 1
+
+
 @pytest.mark.filterwarnings("ignore:.*anyone can undo")
 def test_each_stage_takes_effect_on_all_that_the_last_one_kept(spark, small_data_dir):
     tables = [read_table(spark, small_data_dir, "documents")]
