@@ -43,29 +43,31 @@ _DATE_FORMATS = (
     "MMMM d, yyyy",
     "d MMMM yyyy",
 )
-# The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+_FIRST_YEAR, _YEARS = 1900, 200
+# Under 4% of the permuted dates are impossible, so this many in a row have a chance below 1e-22.
+_DATE_ATTEMPTS = 16
 
 
-def feistel(key: str, symbols: Column, radices: Column, tweak: Column) -> Column:
-    """A keyed permutation of the arrays whose symbols each lie below their radix.
+def feistel(key: str, symbols: Column, radices: Column, tweak: Column, *, undo: bool = False) -> Column:
+    """A keyed permutation of the arrays whose symbols each lie below their radix, or with ``undo`` its inverse.
 
     The halves are the symbols at even and at odd places. Each round adds to one half a stream drawn from
     the SHA-256 digest of the key, the tweak, the round and the other half.
     """
+    first_turn, last_turn, sign = (ROUNDS, 1, -1) if undo else (1, ROUNDS, 1)
 
     def mix(radix: Column, own_tweak: Column, state: Column, turn: Column) -> Column:
         resting = F.filter(state, lambda _, place: place % 2 != turn % 2).cast("array<string>")
 
         def shift(digest: Column, symbol: Column, place: Column) -> Column:
-            moved = (symbol + F.pmod(F.xxhash64(digest, place), radix[place])) % radix[place]
+            moved = F.pmod(symbol + sign * F.pmod(F.xxhash64(digest, place), radix[place]), radix[place])
             return F.when(place % 2 == turn % 2, moved).otherwise(symbol)
 
         digest = F.sha2(F.concat_ws(" ", F.lit(key), own_tweak, turn, resting), 256)
         return let(digest, lambda bound: F.transform(state, lambda symbol, place: shift(bound, symbol, place)))
 
     def run(given: Column) -> Column:
-        turns, start = F.sequence(F.lit(1), F.lit(ROUNDS)), symbols.cast("array<long>")
+        turns, start = F.sequence(F.lit(first_turn), F.lit(last_turn)), symbols.cast("array<long>")
         return F.aggregate(turns, start, lambda state, turn: mix(given["radices"], given["tweak"], state, turn))
 
     return let(F.struct(radices.alias("radices"), tweak.alias("tweak")), run)
@@ -142,23 +144,42 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     return let(F.split(value, r"\.").cast("array<long>"), replace)
 
 
+def _other_day(day: Column, cipher: Cipher) -> Column:
+    """Month and day keep their number of digits, and a day that could be read as a month stays one that could.
+
+    So a date reads the same way round as its pseudonym. An impossible date is permuted again (cycle walking).
+    """
+    early_month, number = F.month(day) < 10, F.dayofmonth(day)
+    first_month, months = F.when(early_month, 1).otherwise(10), F.when(early_month, 9).otherwise(3)
+    first_day = F.when(number < 10, 1).when(number < 13, 10).otherwise(13)
+    radices = F.array(F.lit(_YEARS), months, F.when(number < 10, 9).when(number < 13, 3).otherwise(19))
+
+    def day_of(symbols: Column) -> Column:
+        month = F.make_date((symbols[0] + _FIRST_YEAR).cast("int"), (symbols[1] + first_month).cast("int"), F.lit(1))
+        reached = F.date_add(month, (symbols[2] + first_day - 1).cast("int"))
+        return F.when(reached <= F.last_day(month), reached)
+
+    def walk(symbols: Column, attempt: Column) -> Column:
+        unfinished = (attempt == 1) | day_of(symbols).isNull()
+        return F.when(unfinished, cipher(symbols, radices, radices.cast("string"))).otherwise(symbols)
+
+    start = F.array(F.year(day) - _FIRST_YEAR, F.month(day) - first_month, number - first_day).cast("array<long>")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_DATE_ATTEMPTS)), start, walk, day_of)
+
+
 def _date(value: Column, cipher: Cipher) -> Column:
     """A real day of the years 1900 to 2099 becomes another, whatever the format it is written in."""
-    first_day, (eras, era_days) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
 
     def read(layout: str) -> Column:
         day = F.try_to_date(value, layout)
-        found = F.struct(F.lit(layout).alias("layout"), F.datediff(day, first_day).alias("day"))
-        return F.when(F.date_format(day, layout) == value, found)
+        return F.when(F.date_format(day, layout) == value, F.struct(F.lit(layout).alias("layout"), day.alias("day")))
 
-    def write(own_layout: Column, new: Column) -> Column:
-        day = F.date_add(first_day, (new[0] * era_days + new[1]).cast("int"))
+    def write(own_layout: Column, day: Column) -> Column:
         return F.coalesce(*(F.when(own_layout == layout, F.date_format(day, layout)) for layout in _DATE_FORMATS))
 
     def replace(found: Column) -> Column:
-        day = found["day"]
-        new = cipher(F.array(F.floor(day / era_days), day % era_days), F.lit([eras, era_days]), F.lit(""))
-        return F.when(day.between(0, eras * era_days - 1), let(new, partial(write, found["layout"])))
+        in_range = F.year(found["day"]).between(_FIRST_YEAR, _FIRST_YEAR + _YEARS - 1)
+        return F.when(in_range, let(_other_day(found["day"], cipher), partial(write, found["layout"])))
 
     return let(F.coalesce(*map(read, _DATE_FORMATS)), replace)
 
@@ -229,16 +250,20 @@ KINDS = {
 }
 
 
-def with_pseudonyms(text: Column, key: str, kinds: Collection[str] = tuple(KINDS)) -> Column:
-    """``text`` with each valid value of the given ``KINDS`` replaced. All else stays, and so does the length."""
+def with_pseudonyms(text: Column, key: str, kinds: Collection[str] = tuple(KINDS), *, undo: bool = False) -> Column:
+    """``text`` with each valid value of the given ``KINDS`` replaced, or with ``undo`` put back.
+
+    All else stays. Only the name of a month can change the length.
+    """
     if not key or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"a key is needed, and some of the kinds {', '.join(KINDS)}")
     chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
+    ciphers = {name: partial(feistel, f"{name} {key}", undo=undo) for name in chosen}
     any_value = rf"(?<![\p{{L}}\d])(?:{'|'.join(kind.pattern for kind in chosen.values())})"
 
     def pseudonym(value: Column) -> Column:
         candidates = (
-            F.when(value.rlike(rf"^(?:{kind.pattern})\z"), kind.pseudonym(value, partial(feistel, f"{name} {key}")))
+            F.when(value.rlike(rf"^(?:{kind.pattern})\z"), kind.pseudonym(value, ciphers[name]))
             for name, kind in chosen.items()
         )
         return F.coalesce(*candidates, value)
@@ -252,12 +277,14 @@ def with_pseudonyms(text: Column, key: str, kinds: Collection[str] = tuple(KINDS
     return F.when(may_hold_value, let(F.regexp_extract_all(text, F.lit(any_value), 0), rewrite)).otherwise(text)
 
 
-def pseudonymize(documents: DataFrame, key: str, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:
+def pseudonymize(
+    documents: DataFrame, key: str, kinds: Collection[str] = tuple(KINDS), *, undo: bool = False
+) -> DataFrame:
     """``documents`` with the same rows and columns, and ``with_pseudonyms`` applied to each whole ``text``.
 
     A null text stays null and an empty one empty, repeated rows stay equal, and an empty table stays empty.
-    Whoever holds ``key`` can undo the pseudonyms. It is part of the query plan, so guard the event logs too.
+    Whoever holds ``key`` can ``undo`` the pseudonyms. It is part of the query plan, so guard the event logs too.
     """
     carried = Carried(documents)
-    text = with_pseudonyms(carried["text"].cast("string"), key, kinds)
+    text = with_pseudonyms(carried["text"].cast("string"), key, kinds, undo=undo)
     return carried.restore(carried.replace("text", text))
