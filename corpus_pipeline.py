@@ -7,6 +7,7 @@
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulario import start_session
 from aulario.llm.minhash import MinHash
@@ -31,8 +32,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts. They keep each text's length, so ``n_chars`` stays right."""
-    return pseudonymize(docs, pseudonym_key(spark))
+    """Put pseudonyms in the texts and count ``n_chars`` anew. A null text keeps the count that it had."""
+    replaced = pseudonymize(docs, pseudonym_key(spark))
+    return replaced.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
