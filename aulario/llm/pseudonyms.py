@@ -47,6 +47,24 @@ _FIRST_YEAR, _YEARS = 1900, 200
 # Under 4% of the permuted dates are impossible, so this many in a row have a chance below 1e-22.
 _DATE_ATTEMPTS = 16
 
+# The countries whose international bank account numbers (ISO 13616) have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|CR|DE|GB|IE",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|DO|GT|HU|PL|SV",
+    29: "BR|UA",
+    31: "MT",
+}
+
 
 def feistel(key: str, symbols: Column, radices: Column, tweak: Column, *, undo: bool = False) -> Column:
     """A keyed permutation of the arrays whose symbols each lie below their radix, or with ``undo`` its inverse.
@@ -108,6 +126,23 @@ def _card(value: Column, cipher: Cipher) -> Column:
     return let(_digits(value), replace)
 
 
+def _bank_account(value: Column, cipher: Cipher) -> Column:
+    """An IBAN that passes the check modulo 97 keeps its letters, and gets new digits and check digits."""
+    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+
+    def checked(number: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit("[A-Z0-9]"), 0)
+        remainder = F.aggregate(
+            F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int")),
+            F.lit(0),
+            lambda so_far, each: (so_far * F.when(each < 10, 10).otherwise(100) + each) % 97,
+        )
+        return F.format_string("%s%02d%s", country, 98 - remainder, number)
+
+    permuted = let(_digits(account), lambda digits: _permute_digits(digits, cipher, country))
+    return F.when(checked(account) == value, let(_in_layout(account, permuted), checked))
+
+
 def _phone(value: Column, cipher: Cipher) -> Column:
     """A number of 8 to 15 digits has its last ten permuted, but never a country code that is set apart."""
 
@@ -227,11 +262,13 @@ def _number(pattern: str) -> str:
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+_IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
 
 # Where patterns overlap, the first one wins.
 KINDS = {
     "email": Kind(r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++)++", _email),
     "secret": Kind(rf"{_SECRET_LEAD}[A-Za-z0-9_+/-]{{8,}}+", _secret),
+    "bank_account": Kind(rf"(?=[A-Z][A-Z]\d)(?:{_IBAN})(?![\p{{L}}\d])", _bank_account),
     "card": Kind(_number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
     "social_security_number": Kind(_number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     "ip_address": Kind(_number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),

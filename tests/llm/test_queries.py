@@ -70,6 +70,13 @@ def test_each_stage_takes_effect_on_all_that_the_last_one_kept(spark, small_data
     assert all(row["round_trips"] for row in encoded)
 
 
+@pytest.mark.filterwarnings("ignore:.*anyone can undo")
+def test_character_counts_follow_a_pseudonym_of_another_length(spark, small_data_dir):
+    rows = [(year, f"May 1, {year}", "en", "web", 11) for year in range(2000, 2010)]
+    replaced = dicts(corpus_pipeline.replace_personal_data(spark, frame(spark, DOCUMENTS, rows), small_data_dir))
+    assert [row["n_chars"] for row in replaced] == [len(row["text"]) for row in replaced] != [11] * len(rows)
+
+
 @pytest.mark.filterwarnings("ignore:.*anyone can undo")
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_data_dir, name, stage):
