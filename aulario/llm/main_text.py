@@ -20,16 +20,23 @@ _FURNITURE = set("nav menu header footer aside dialog fieldset".split())
 _UNREAD = set(
     "title script style noscript template iframe object svg canvas audio video button select textarea".split()
 )
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = {"html", "head", "body"}
 _TREE = _PARAGRAPHS | _CONTAINERS | _FURNITURE | _UNREAD
 # The open elements that a start tag ends, besides an open p.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
 
 # Words of a class, id or role. Those of layout may also be on a wrapper around the whole page.
-_CLUTTER_WORDS = set(
-    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo comment comments reply replies "
-    "discussion cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup share "
-    "sharing social related recommended breadcrumb breadcrumbs pagination pager copyright".split()
+_ADVERT_WORDS = set(
+    "ad ads adsense adsbygoogle adslot advert adverts advertisement advertising sponsor sponsored promo "
+    "anzeige werbung publicidad publicite".split()
+)
+_CLUTTER_WORDS = _ADVERT_WORDS | set(
+    "comment comments commentlist reply replies respond responses discussion disqus kommentar kommentare comentario "
+    "comentarios commentaire commentaires cookie cookies consent gdpr notice alert popup modal dialog newsletter "
+    "subscribe signup share sharing social related recommended breadcrumb breadcrumbs pagination pager "
+    "copyright".split()
 )
 _LAYOUT_WORDS = set(
     "nav navbar navigation menu header masthead banner topbar toolbar footer foot contentinfo sidebar side aside "
@@ -94,6 +101,13 @@ class _Node:
     points: float = 0.0
     own_points: float = 0.0
 
+    @classmethod
+    def of(cls, tag: str, parent: "_Node", attributes: list[tuple[str, str | None]]) -> "_Node":
+        given = {name: value or "" for name, value in attributes}
+        labels = " ".join(given.get(name, "") for name in ("class", "id", "role")) if given else ""
+        hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
+        return cls(tag, parent, {word.lower() for word in _NAME_WORDS.findall(labels)}, hidden)
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
@@ -134,11 +148,19 @@ class _Page(HTMLParser):
         self.nodes, self.blocks = [_Node("body", None, set())], []
         self._open, self._holder, self._open_tags = self.nodes[0], self.nodes[0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
+        # The inline element that is being left out, and how many of its tag are open.
+        self._skipped, self._skip_depth = None, 0
         self.feed(html.removeprefix("\ufeff"))
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag, attrs):
+        if self._skip_depth:
+            self._skip_depth += tag == self._skipped.tag
+        elif attrs and tag not in _TREE and tag not in _VOID and tag not in _WHOLE_PAGE:
+            inline = _Node.of(tag, self._open, attrs)
+            if inline.hidden or not inline.names.isdisjoint(_ADVERT_WORDS):
+                self._skipped, self._skip_depth = inline, 1
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in ("br", "hr"):
@@ -148,14 +170,13 @@ class _Page(HTMLParser):
                 self._end_block()
                 while self._open.tag == "p" or self._open.tag in _ENDS.get(tag, ()):
                     self._leave()
-            given = {name: value or "" for name, value in attrs}
-            labels = " ".join(given.get(name, "") for name in ("class", "id", "role")) if given else ""
-            hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
-            self._open = _Node(tag, self._open, {word.lower() for word in _NAME_WORDS.findall(labels)}, hidden)
+            self._open = _Node.of(tag, self._open, attrs)
             self._open_tags[tag] += 1
             self.nodes.append(self._open)
 
     def handle_endtag(self, tag):
+        if self._skip_depth:
+            self._skip_depth -= tag == self._skipped.tag
         if tag == "a":
             self._in_link = False
         elif tag in self._open_tags:
@@ -168,7 +189,7 @@ class _Page(HTMLParser):
             self._end_block()
 
     def handle_data(self, data):
-        if not self._unread:
+        if not self._skip_depth and not self._unread:
             self._holder = self._open
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * self._in_link
@@ -182,6 +203,8 @@ class _Page(HTMLParser):
         return not _UNREAD.isdisjoint(self._open_tags)
 
     def _leave(self) -> str:
+        if self._skip_depth and self._skipped.parent is self._open:
+            self._skip_depth = 0
         tag, self._open = self._open.tag, self._open.parent
         self._open_tags[tag] -= 1
         if not self._open_tags[tag]:

@@ -26,10 +26,12 @@ ARTICLES = [
 ]
 CLUTTER = [
     *(f"<{tag}><p>{OTHER}</p></{tag}>" for tag in ("nav", "header", "footer", "aside", "form", "noscript")),
-    *(f'<div class="{name}"><p>{OTHER}</p></div>' for name in ("ad", "cookie-notice", "leftSidebar")),
+    *(f'<div class="{name}"><p>{OTHER}</p></div>' for name in ("ad", "cookie-notice", "leftSidebar", "werbung")),
     f'<section id="comments">{f"<article><p>{OTHER}</p></article>" * 30}</section>',
     f'<div style="display: none">{OTHER}</div><!-- <p>{OTHER} --><script>a = "</p>"</script><style>p {{}}</style>',
     f"<div>{LINKS}</div>",
+    f'<ins class="adsbygoogle"><div>{OTHER}</div></ins><a class="sponsored" href="/buy">{OTHER}</a>',
+    f"<span hidden><span>{OTHER}</span>{OTHER}</span>",
 ]
 
 
@@ -54,6 +56,11 @@ def test_an_articles_own_header_gives_its_headline_and_a_misleading_name_is_over
     assert main_text(page) == f"Flood {FIRST}"
 
 
+def test_a_hidden_inline_element_ends_with_its_block_and_an_empty_one_hides_nothing():
+    first, second = f"<p>{FIRST}<span hidden>{OTHER}</p>", f'<p><img class="ad"><i hidden/><input hidden>{SECOND}'
+    assert main_text(f'<body class="ads"><article>{first}{second}') == f"{FIRST} {SECOND}"
+
+
 def test_an_unmarked_thread_of_comments_is_no_sibling():
     thread = f'<div><a href="/user">Someone</a><p>{OTHER}</p></div>' * 2
     assert main_text(f"<div>{BODY}</div><div>{thread}</div>") == TEXT
