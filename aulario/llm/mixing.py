@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.llm.frames import Carried
 from aulario.llm.words import word_count
+from aulario.operators.timeline import Timeline
 from aulario.storage import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -57,7 +58,7 @@ def plan_mix(
 
     cells = materialize(placed.groupBy("cell").count().select("cell.*", "count"))
     lengths = cells.groupBy("source", "size").agg(F.sum("count").alias("documents"))
-    targets = _targets(cells, weights, budget_share, max_epochs)
+    targets = _targets(_weighed_sources(cells, weights), budget_share, max_epochs)
     quotas = _quotas(lengths.join(targets, "source"), knapsack_words, seed)
     earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy("slice")) - F.col("count")
     by_cell = cells.join(quotas, ["source", "size"]).select(
@@ -85,36 +86,40 @@ def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
     return carried.restore(plan_mix(named, weights, **options).withColumn("copy", copy))
 
 
-def _weight(weights: Weights) -> Column:
+def _weighed_sources(cells: DataFrame, weights: Weights) -> DataFrame:
+    """Each source's ``source_size`` and ``weight``.
+
+    All share the key ``corpus``, so that a ``Timeline`` can order any number of them, such as web hosts.
+    """
     name = F.col("source.name")
+    sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    sources = materialize(sizes.withColumns({"corpus": F.lit(0), "unnamed": name.isNull()}))
     if isinstance(weights, Mapping):
         listed = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
-        return F.coalesce(*listed, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
+    pattern = F.lit([float(weight) for weight in weights])
+    ranked = Timeline.of(sources, ["corpus"], ["unnamed", "source"]).running_total("rank", F.lit(1))
+    return ranked.rows().withColumn("weight", pattern[((F.col("rank") - 1) % len(weights)).cast("int")])
 
 
-def _targets(cells: DataFrame, weights: Weights, budget_share: float, max_epochs: float) -> DataFrame:
-    """Each source's ``source_size`` and ``target``. The windows here see one row per source.
+def _targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
+    """The ``source_size`` and ``target`` of each of the ``_weighed_sources``.
 
     Sources fill up in the order of their limit per unit of weight. Supposing that all before a source
     are full gives a rate for the others, and the true rate is the highest of these.
     """
-    limit, weight = F.col("source_size") * float(max_epochs), F.col("weight")
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(everything) * float(budget_share)
-    budget_left = budget - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
-    weight_left = F.sum(weight).over(everything) - F.coalesce(F.sum(weight).over(before), F.lit(0.0))
-    target = F.when(weight > 0, F.least(limit, weight * F.max("rate").over(everything))).otherwise(0.0)
-    return (
-        cells.groupBy("source")
-        .agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-        .withColumn("weight", _weight(weights))
-        .withColumn("rate", F.when(weight > 0, F.try_divide(budget_left, weight_left)))
-        .select("source", "source_size", target.alias("target"))
+    size, weight = F.col("source_size"), F.col("weight")
+    words, weighed_words = sources.agg(F.sum(size), F.sum(F.when(weight > 0, size))).fillna(0).first()
+    filling = sources.where(weight > 0).withColumn("level", F.try_divide(size, weight))
+    from_each_on = (
+        Timeline.of(filling, ["corpus"], ["level", "source"])
+        .reversed()
+        .running_total("words_left", size)
+        .running_total("weight_left", weight)
     )
+    budget_left = words * float(budget_share) - (weighed_words - F.col("words_left")) * float(max_epochs)
+    (rate,) = from_each_on.rows().agg(F.zeroifnull(F.max(budget_left / F.col("weight_left")))).first()
+    return sources.select("source", size, F.least(size * float(max_epochs), weight * rate).alias("target"))
 
 
 def _quotas(lengths: DataFrame, knapsack_words: int, seed: int) -> DataFrame:

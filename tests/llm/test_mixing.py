@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 import pytest
@@ -41,7 +41,7 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_spread_of_lengths():
     assert lengths @ taken == budget and np.allclose(taken / counts, 1 / 3, atol=0.001)
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
+def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark, either_size):
     sizes = {"B": 10, "a": 1000, "é": 380, None: 610}
     rows = [(None, "word " * 10, source) for source, size in sizes.items() for _ in range(size // 10)]
     plan = plan_mix(frame(spark, DOCUMENTS, rows), (3, 1, 2), budget_share=1.5, max_epochs=2)
@@ -49,6 +49,20 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     assert targets == pytest.approx({"B": 20, "a": 1000, "é": 760, None: 1220}) and taken == targets
 
 
+def test_many_sources_get_the_targets_of_sharing_step_by_step(spark, as_if_large):
+    sizes = {f"host{number:03}": size for number, size in enumerate(random.Random(1).choices(range(60), k=300))}
+    weights = dict(zip(sizes, cycle((3, 1, 2, 5, 4, 1, 0))))
+    full, sharing = {}, dict(weights)
+    while True:
+        rate = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(sharing.values())
+        if not (above := {host: 2 * sizes[host] for host in sharing if rate * weights[host] > 2 * sizes[host]}):
+            break
+        full, sharing = full | above, {host: weights[host] for host in sharing if host not in above}
+    documents = frame(spark, DOCUMENTS, [(None, "w " * size, host) for host, size in sizes.items()])
+    _, targets = by_source(plan_mix(documents, (3, 1, 2, 5, 4, 1, 0), budget_share=1.5, max_epochs=2))
+    assert full and targets == pytest.approx(full | {host: rate * weight for host, weight in sharing.items()})
+
+
 def test_targets_are_met_and_the_choice_depends_only_on_the_seed(spark):
     chance = random.Random(0)
     rows = [(number, "w " * chance.randint(0, 400), chance.choice("aab")) for number in range(900)]
