@@ -5,6 +5,7 @@ exact statistics over all pairs of records without forming one. Records are then
 on each set of fields whose agreement makes a match likely, and across typing errors in the name.
 """
 
+from collections import defaultdict
 from functools import partial
 from itertools import combinations
 
@@ -52,7 +53,7 @@ _POSSIBLE_MATCHES = [
 
 _COUNTED_PATTERNS = [pattern for pattern in _PATTERNS if len(pattern) < 2 or pattern in _POSSIBLE_MATCHES]
 
-# A pattern's number in its list, and the fingerprint of a record's values in the pattern's fields.
+# A pattern's ``_bits``, and the fingerprint of a record's values in the pattern's fields.
 _PATTERN_KEY = ("pattern", "hash", "check")
 
 
@@ -104,52 +105,88 @@ def _with_whole_given_names(fields: DataFrame) -> DataFrame:
     return lookup_join(named, compounds, family, "left", split_by="fila").withColumn("given_name", completed)
 
 
+def _bits(pattern: Pattern) -> int:
+    """A set of compared fields as a number, with one bit for each field."""
+    return sum(1 << _COMPARED.index(field) for field in pattern)
+
+
+def _has(bits: Column | str, field: str) -> Column:
+    return F.getbit(bits, F.lit(_COMPARED.index(field))) == 1
+
+
 def _pattern_keys(records: DataFrame, patterns: list[Pattern], *carried: str) -> DataFrame:
-    """A ``_PATTERN_KEY`` for each record and each of ``patterns`` whose fields it has."""
-    masks = [sum(1 << _COMPARED.index(field) for field in pattern) for pattern in patterns]
+    """A ``_PATTERN_KEY`` for each record and each of ``patterns`` within its ``known`` fields."""
     hashes = {field: F.when(F.col(field).isNotNull(), F.xxhash64(field)) for field in _COMPARED}
-    chosen = {
-        field: F.when(F.getbit("mask", F.lit(bit)) == 1, F.col(field)).otherwise(0)
-        for bit, field in enumerate(_COMPARED)
-    }
+    known = sum(F.col(field).isNotNull().cast("int") * _bits(Pattern([field])) for field in _COMPARED)
     return (
-        records.withColumns(hashes)
-        .select("*", F.posexplode(F.lit(masks)).alias("pattern", "mask"))
-        .withColumns(chosen)
+        records.withColumns({**hashes, "known": known})
+        .withColumn("pattern", F.explode(F.lit(list(map(_bits, patterns)))))
+        .withColumns({field: F.when(_has("pattern", field), F.col(field)).otherwise(0) for field in _COMPARED})
         .dropna(subset=_COMPARED)
-        .select(*carried, "pattern", *fingerprint(*_COMPARED))
-        .toDF(*carried, *_PATTERN_KEY)
+        .select(*carried, "known", "pattern", *fingerprint(*_COMPARED))
+        .toDF(*carried, "known", *_PATTERN_KEY)
     )
 
 
 def learn(fields: DataFrame) -> MatchModel:
     """Fit the match model to all pairs of distinct ``comparison_fields``."""
-    size = F.col("count").cast("decimal(18,0)")
+    one, other = F.col("one"), F.col("other")
+    partners = other["count"] - (one["known"] == other["known"]).cast("int")
     doubled = (
         _pattern_keys(fields.select(*_COMPARED).distinct(), _COUNTED_PATTERNS)
-        .groupBy(*_PATTERN_KEY)
+        .groupBy(*_PATTERN_KEY, "known")
         .count()
-        .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)))
+        # However many records share a key, there are only 64 sets of fields that they can have.
+        .groupBy(*_PATTERN_KEY)
+        .agg(F.collect_list(F.struct("known", "count")).alias("kinds"), F.sum("count").alias("records"))
+        .where(F.col("records") > 1)
+        .withColumn("one", F.explode("kinds"))
+        .withColumn("other", F.explode("kinds"))
+        .groupBy(one["known"].bitwiseAND(other["known"]), "pattern")
+        .agg(F.sum(one["count"].cast("decimal(18,0)") * partners.cast("decimal(18,0)")))
+    )
+    named, at_least = {_bits(pattern): pattern for pattern in _PATTERNS}, defaultdict(dict)
+    for known, agreeing, pairs in sorted(doubled.collect()):
+        at_least[named[known]][named[agreeing]] = int(pairs) // 2
+    return MatchModel.fit(_COMPARED, at_least, _POSSIBLE_MATCHES)
+
+
+def _probability(model: MatchModel, known: Column) -> Column:
+    """That of a match on just the fields of ``pattern``, between records that both have the ``known`` ones."""
+    weights = (
+        F.when(_has("pattern", field), model.weight(field, agrees=True))
+        .when(_has(known, field), model.weight(field, agrees=False))
+        .otherwise(0.0)
+        for field in _COMPARED
     )
-    counted = dict(doubled.collect())
-    at_least = {pattern: int(counted.get(number, 0)) // 2 for number, pattern in enumerate(_COUNTED_PATTERNS)}
-    return MatchModel.fit(at_least, _POSSIBLE_MATCHES)
+    return 1 / (1 + F.exp(-model.prior_weight - sum(weights)))
 
 
-def _agreements(fields: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    """Edges, with their ``probability``, that connect the rows that agree on a likely pattern."""
-    probabilities = F.lit([model.probability(pattern) for pattern in _POSSIBLE_MATCHES])
-    likely = (
-        _pattern_keys(fields, _POSSIBLE_MATCHES, "fila")
-        .withColumn("probability", probabilities[F.col("pattern")])
-        .where(F.col("probability") >= threshold)
+def _agreements(fields: DataFrame, model: MatchModel) -> DataFrame:
+    """Edges, with their ``probability``, from the rows that agree on a pattern to one of them.
+
+    That one has the least to disagree on, so if it matches on the pattern alone, all of the others match it.
+    """
+    keys = _pattern_keys(fields, _POSSIBLE_MATCHES, "fila")
+    centres = (
+        keys.groupBy(*_PATTERN_KEY)
+        .agg(
+            F.min(F.struct(-_probability(model, F.col("known")), "fila", "known")).alias("centre"),
+            F.count("*").alias("members"),
+        )
+        .where(F.col("members") > 1)
+    )
+    in_common = F.col("known").bitwiseAND(F.col("centre.known"))
+    return (
+        lookup_join(keys, centres, _PATTERN_KEY, split_by="fila", counted_in="members")
+        .select("fila", "centre.fila", _probability(model, in_common))
+        .toDF("a", "b", "probability")
+        .where(F.col("a") != F.col("b"))
     )
-    return star_edges(likely, _PATTERN_KEY, "fila").select("a", "b", "probability")
 
 
 def _misspellings(fields: DataFrame) -> DataFrame:
-    """Edges both ways between rows of one birth date whose names agree but for a typing error.
+    """Edges between rows of one birth date whose names agree but for a typing error.
 
     Twins' names can be close too. So the given name may differ only by one edit in the whole name, and
     not in a word's final 'a' or 'o', which makes it another name: Mario and María, Daniel and Daniela.
@@ -162,13 +199,12 @@ def _misspellings(fields: DataFrame) -> DataFrame:
     )
     one, other = (F.substring_index(text, ",", 1) for text in ("text_a", "text_b"))
     same_stem = F.regexp_replace(one, r"[ao]\b", "") == F.regexp_replace(other, r"[ao]\b", "")
-    both_ways = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in ("ab", "ba")))
     return materialize(
         similar_texts(spellings, ["birth_date"], "name")
         .where((one == other) | ((F.col("distance") == 1) & ~same_stem))
         .join(spellings.toDF("birth_date", "text_a", "a"), ["birth_date", "text_a"])
         .join(spellings.toDF("birth_date", "text_b", "b"), ["birth_date", "text_b"])
-        .select(F.inline(both_ways))
+        .select("a", "b")
     )
 
 
@@ -186,15 +222,16 @@ def link_rows(roster_rows: DataFrame, threshold: float = MATCH_THRESHOLD) -> Dat
         partial(_misspellings, fields),
         partial(star_edges, rows.where(F.col("id_alumno") != ""), ["id_alumno"], "fila"),
     )
-    misspelt = misspelt.withColumn("probability", F.lit(model.probability(_NAME_PARTS | {"birth_date"})))
+    # A misspelling stands for rows with any email and school, so it must be likely even if both differ.
+    at_worst = model.probability(_NAME_PARTS | {"birth_date"}, known=Pattern(_COMPARED))
     matches = materialize(
-        union_all([_agreements(fields, model, threshold), misspelt])
+        union_all([_agreements(fields, model), misspelt.withColumn("probability", F.lit(at_worst))])
         .where(F.col("probability") >= threshold)
         .groupBy("a", "b")
         .agg(F.max("probability").alias("probability"))
     )
     pupils = connected_components(union_all(edges.select("a", "b") for edges in (matches, same_id)))
-    best = matches.groupBy("a").agg(F.max("probability"))
+    best = matches.withColumn("end", F.explode(F.array("a", "b"))).groupBy("end").agg(F.max("probability"))
     return (
         rows.join(pupils.toDF("fila", "pupil"), "fila", "left")
         .join(best.toDF("fila", "match_probability"), "fila", "left")

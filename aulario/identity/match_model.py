@@ -1,6 +1,7 @@
 """The Fellegi-Sunter model of whether two records describe one person, fitted by EM.
 
-It sees only how many pairs of records agree on each set of fields: a few dozen numbers.
+It sees only how many pairs of records have and agree on each set of fields: a few hundred numbers.
+A field that either record lacks is evidence neither for nor against a match.
 """
 
 from __future__ import annotations
@@ -20,55 +21,68 @@ _PRIOR_PAIRS = 2.0
 
 @dataclass(frozen=True)
 class MatchModel:
-    """How often each field agrees among matches and by chance, and the share of pairs that match."""
+    """How often each field agrees among matches and by chance, where known, and the share of pairs that match."""
 
     among_matches: Mapping[str, float]
     by_chance: Mapping[str, float]
     match_share: float
 
-    def probability(self, agreeing: Pattern) -> float:
-        """The probability that two records match if they agree on exactly these fields."""
+    @property
+    def prior_weight(self) -> float:
+        """The log odds of a match before any field is compared."""
+        return math.log(self.match_share / (1 - self.match_share))
 
-        def likelihood(rates: Mapping[str, float]) -> float:
-            return math.prod(rate if field in agreeing else 1 - rate for field, rate in rates.items())
+    def weight(self, field: str, agrees: bool) -> float:
+        """What a field that both records have adds to the log odds of a match."""
+        match, chance = self.among_matches[field], self.by_chance[field]
+        return math.log(match / chance if agrees else (1 - match) / (1 - chance))
 
-        match = self.match_share * likelihood(self.among_matches)
-        return match / (match + (1 - self.match_share) * likelihood(self.by_chance))
+    def probability(self, agreeing: Pattern, known: Pattern) -> float:
+        """The probability of a match between records that both have ``known`` and agree on just ``agreeing``."""
+        return 1 / (1 + math.exp(-self.prior_weight - sum(self.weight(each, each in agreeing) for each in known)))
 
     @classmethod
-    def fit(cls, at_least: Mapping[Pattern, float], possible: Collection[Pattern]) -> MatchModel:
+    def fit(
+        cls, fields: Collection[str], at_least: Mapping[Pattern, Mapping[Pattern, float]], possible: Collection[Pattern]
+    ) -> MatchModel:
         """Fit the model to pair counts.
 
         Args:
-            at_least: The pairs that agree on all of a set of fields: for the empty set, for each single
-                field, and for each of ``possible``.
+            fields: All compared fields.
+            at_least: For the pairs that have just a set of fields in common, those that agree on all of a
+                subset: the empty one, each single field, and each of ``possible``. Zeros may be left out.
             possible: The patterns that a match may have, with all their supersets. Pairs with any other
                 are known non-matches.
         """
-        fields = sorted(max(at_least, key=len))
-        all_pairs = at_least[Pattern()]
-        exactly = {pattern: _agreeing_exactly(pattern, at_least) for pattern in possible}
+        exactly = {
+            (agreeing, known): _agreeing_exactly(agreeing, counts)
+            for known, counts in at_least.items()
+            for agreeing in counts
+            if agreeing in possible
+        }
 
-        def share(pairs: float) -> float:
-            return (pairs + 0.5) / (all_pairs + 1)
+        def pairs(agreeing: Collection[str], having: Collection[str]) -> float:
+            return sum(counts.get(Pattern(agreeing), 0) for known, counts in at_least.items() if known >= set(having))
 
-        by_chance = {field: share(at_least[Pattern([field])]) for field in fields}
+        def share(count: float, having: Collection[str] = ()) -> float:
+            return (count + 0.5) / (pairs((), having) + 1)
+
+        by_chance = {field: share(pairs([field], [field]), [field]) for field in fields}
         model = cls(dict.fromkeys(fields, _PRIOR_AGREEMENT), by_chance, share(sum(exactly.values())))
         for _ in range(_ITERATIONS):
-            matches = {pattern: pairs * model.probability(pattern) for pattern, pairs in exactly.items()}
-            total = sum(matches.values())
-            among_matches = {
-                field: (
-                    sum(pairs for pattern, pairs in matches.items() if field in pattern)
-                    + _PRIOR_AGREEMENT * _PRIOR_PAIRS
-                )
-                / (total + _PRIOR_PAIRS)
-                for field in fields
-            }
-            model = cls(among_matches, by_chance, share(total))
+            matches = {outcome: count * model.probability(*outcome) for outcome, count in exactly.items()}
+            among_matches = {field: _agreement_rate(field, matches) for field in fields}
+            model = cls(among_matches, by_chance, share(sum(matches.values())))
         return model
 
 
+def _agreement_rate(field: str, matches: Mapping[tuple[Pattern, Pattern], float]) -> float:
+    """The share of the matches with a value for ``field`` on both sides that agree on it."""
+    agreed = sum(count for (agreeing, _), count in matches.items() if field in agreeing)
+    compared = sum(count for (_, known), count in matches.items() if field in known)
+    return (agreed + _PRIOR_AGREEMENT * _PRIOR_PAIRS) / (compared + _PRIOR_PAIRS)
+
+
 def _agreeing_exactly(pattern: Pattern, at_least: Mapping[Pattern, float]) -> float:
     """The pairs that agree on ``pattern`` and on nothing else, by inclusion and exclusion."""
     return sum(

@@ -90,11 +90,23 @@ def test_chance_agreement_equals_that_of_all_pairs(planted):
     pairs = list(combinations(records, 2))
     model = linkage.learn(fields)
     for name, rate in model.by_chance.items():
-        agreeing = sum(a[name] is not None and a[name] == b[name] for a, b in pairs)
-        assert rate == pytest.approx((agreeing + 0.5) / (len(pairs) + 1))
+        compared = [a[name] == b[name] for a, b in pairs if a[name] and b[name]]
+        assert rate == pytest.approx((sum(compared) + 0.5) / (len(compared) + 1))
         assert model.among_matches[name] > 4 * rate
 
 
+def test_a_missing_email_counts_for_more_than_another_one_and_less_than_the_same(spark, planted):
+    emails = {"Xul": ("x@aula.example",) * 2, "Yul": ("y@aula.example", ""), "Zul": ("z@aula.example", "z@casa.example")}
+    pupils = [(surname, email) for surname, both in emails.items() for email in both]
+    rows = [
+        (-number, f"T{number}", "Quim", surname, "5", email, f"201{ord(surname[0]) % 4}-03-04", "SD1")
+        for number, (surname, email) in enumerate(pupils, 1)
+    ]
+    linked = linkage.link_rows(planted[1].union(frame(spark, DDL, rows)))
+    probability = dict(tuples(linked.where("fila < 0").select("apellido", "match_probability")))
+    assert probability["Xul"] > probability["Yul"] > probability["Zul"]
+
+
 def test_a_merged_record_has_the_first_id_and_the_latest_values(spark):
     rows = [
         (1, "", "Ana", "Paz", "4", "", "2012-03-04", "Sur", 9, 0.95),
