@@ -105,21 +105,22 @@ def at_risk(
     """The students at risk whose last enrollment is active, with their failed subjects, worst first."""
     subject_mean = exact_mean("total_tenths", "scores")
     failed = F.when(subject_mean < pass_mark, F.struct(subject_mean, "asignatura"))
+    last = dedup_keep_first(enrollments, ["id_alumno"], F.desc("fila"))
+    active = students.join(last.where(F.col("estado") == ACTIVE), "id_alumno", "semi")
     totals = (
         grades.groupBy("id_alumno", "asignatura")
         .agg(*results.grade_totals(pass_mark))
-        .groupBy("id_alumno")
+        # Joining first spares gathering the subjects of placeholder ids, which are no student's.
+        .join(active, "id_alumno")
+        .groupBy("id_alumno", "sede", "correo")
         .agg(
             *results.merged_totals(),
             F.sort_array(F.collect_list(failed))["asignatura"].alias("failed_subjects"),
         )
     )
-    last = dedup_keep_first(enrollments, ["id_alumno"], F.desc("fila"))
     return (
         results.with_class(results.with_mean(totals))
         .where(F.col(CLASS) == AT_RISK)
-        .join(last.where(F.col("estado") == ACTIVE), "id_alumno", "semi")
-        .join(students, "id_alumno")
         .select(
             "id_alumno",
             "sede",
