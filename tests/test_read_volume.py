@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aulario.catalogue import all_queries
 from aulario.operators.skew import HOT_KEY_ROWS_OPTION
 from aulario.schemas import GRADES
+from aulario.sinks.catalog import Database, unique_database_name
 from aulario.sinks.tables import StoredTable
 from aulario.sources.landed import read_table
 from aulario.streaming.runs import ExportMatcher
@@ -70,6 +71,20 @@ def test_merging_one_row_reads_little_of_the_table(spark, folder):
     assert 0 < volume.read < HISTORY / 20 and tuples(table.read().agg(F.count("*"), F.max("v"))) == [(HISTORY, 3)]
 
 
+def test_a_published_table_keeps_a_students_rows_together_and_splits_a_hot_id(spark, folder):
+    student = "if(id % 3 = 0, 'hot', string(id % 1000)) AS id_alumno"
+    grades = spark.range(HISTORY, numPartitions=8).selectExpr(student, "xxhash64(id) AS fila")
+    database = Database(unique_database_name(), folder)
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        database.replace_tables({GRADES: grades})
+    stored = database.read(GRADES)
+    files = dict(tuples(stored.groupBy("id_alumno").agg(F.count_distinct("_metadata.file_name"))))
+    with metered(spark) as volume:
+        found = stored.where("id_alumno = '512'").count()
+    assert files.pop("hot") > 1 and list(files.values()).count(1) > 800
+    assert found == 67 and 0 < volume.read < HISTORY / 4
+
+
 def test_overturning_one_delivery_reads_little_of_the_history(spark, folder):
     def grades(first, count, score):
         columns = "id % 1000 AS lote", "string(id % 5000) AS id_alumno", "'Arte' AS asignatura", f"'{score}' AS nota"
