@@ -96,7 +96,7 @@ def test_chance_agreement_equals_that_of_all_pairs(planted):
 
 
 def test_a_missing_email_counts_for_more_than_another_one_and_less_than_the_same(spark, planted):
-    emails = {"Xul": ("x@aula.example",) * 2, "Yul": ("y@aula.example", ""), "Zul": ("z@aula.example", "z@casa.example")}
+    emails = {"Xul": ("x@a.example", "x@a.example"), "Yul": ("y@a.example", ""), "Zul": ("z@a.example", "z@b.example")}
     pupils = [(surname, email) for surname, both in emails.items() for email in both]
     rows = [
         (-number, f"T{number}", "Quim", surname, "5", email, f"201{ord(surname[0]) % 4}-03-04", "SD1")
