@@ -1,8 +1,11 @@
 """Backfilling a streaming job from a table that has already landed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.session import in_parallel
 from aulario.storage import scratch_folder
 from aulario.streaming.job import StreamingJob
 
@@ -18,17 +21,25 @@ def replay(job: StreamingJob, rows: DataFrame, order: str, batches: int = 3) ->
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", (folder / "inbox").create()
+
+    def write(number: int, part: DataFrame) -> None:
+        part.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet((waiting / f"batch-{number}").path)
+
+    # Rows pass straight through a write per range. One partitioned write would sort each task's whole input.
+    parts = _ranges(rows, order, batches)
+    in_parallel(spark, *(partial(write, number, part) for number, part in enumerate(parts)))
+    arrivals = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+    for number in range(len(parts)):
+        (waiting / f"batch-{number}").move_to(inbox / f"batch-{number}")
+        job.catch_up(arrivals)
+
+
+def _ranges(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """``rows`` in up to ``count`` ranges of ``order``, less the empty ones. An empty table is one range."""
     first, last = rows.agg(F.min(order), F.max(order)).first()
     if first is None:
-        rows.write.parquet((waiting / "_batch=0").path)
-    else:
-        width = (last - first) // batches + 1
-        batch = sum((F.col(order) >= start).cast("int") for start in range(first, last + 1, width))
-        writer = rows.withColumn("_batch", batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(waiting.path, partitionBy="_batch")
-    arrivals = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-    for number in range(batches + 1):
-        delivery = waiting / f"_batch={number}"
-        if delivery.exists():
-            delivery.move_to(inbox / f"batch-{number}")
-            job.catch_up(arrivals)
+        return [rows]
+    width = (last - first) // count + 1
+    starts = range(first, last + 1, width)
+    parts = (rows.where(F.col(order).between(start, min(start + width - 1, last))) for start in starts)
+    return [part for part in parts if not part.isEmpty()]
