@@ -5,7 +5,7 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from aulario.streaming.alerts import FailingGradeNotices
+from aulario.streaming.alerts import FailingGradeNotices, RiskAlerts
 from aulario.streaming.replay import replay
 from tests.support import assert_rows, tuples
 
@@ -64,3 +64,8 @@ def test_a_backfill_reaches_both_ends_of_the_order_and_skips_empty_ranges(spark,
     replay(job, grades(spark).where("fila < 2").withColumn("fila", F.lit(ends)[F.col("fila").cast("int")]), "fila")
     assert sorted(tuples(job.read().select("fila"))) == [(end,) for end in ends]
     assert sorted((folder / "progress/commits").names()) == ["0", "1"]
+
+
+def test_alerts_are_backfilled_without_sorting_the_grades(spark, folder):
+    alerts = replay_unbuffered(spark, RiskAlerts(folder))
+    assert_rows(alerts.select("id_alumno", "fila"), [(str(number), 200 + number) for number in range(STUDENT_ROWS)])
