@@ -5,6 +5,7 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from aulario.streaming.activity import SubjectWindows
 from aulario.streaming.alerts import FailingGradeNotices, RiskAlerts
 from aulario.streaming.replay import replay
 from tests.support import assert_rows, tuples
@@ -69,3 +70,8 @@ def test_a_backfill_reaches_both_ends_of_the_order_and_skips_empty_ranges(spark,
 def test_alerts_are_backfilled_without_sorting_the_grades(spark, folder):
     alerts = replay_unbuffered(spark, RiskAlerts(folder))
     assert_rows(alerts.select("id_alumno", "fila"), [(str(number), 200 + number) for number in range(STUDENT_ROWS)])
+
+
+def test_weeks_are_backfilled_without_sorting_the_grades(spark, folder):
+    weeks = replay_unbuffered(spark, SubjectWindows(folder))
+    assert_rows(weeks.select("asignatura", "grade_rows", "mean_score"), [(name, 10_000, 3.98) for name in "012"])
