@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from aulario import schemas
 from aulario.functions.text import normalize_key
-from aulario.operators.columns import exactly, union_all
-from aulario.operators.joins import lookup_join
+from aulario.operators.columns import union_all
+from aulario.operators.joins import KeyList
 from aulario.plans import publish
 from aulario.plans.refresh import Target
-from aulario.records.documents import student_documents
+from aulario.records.documents import stored_documents
 from aulario.session import in_parallel
 from aulario.sinks import exports
 from aulario.sinks.catalog import TableVersion
@@ -42,26 +42,20 @@ def archive_students(target: Target, ids: DataFrame) -> None:
     So a call that is cut short loses nothing, and repeating it archives no row twice. A table that holds none
     of the ids isn't written again.
     """
-    database, moved = target.database, materialize(ids.withColumn("_moves", F.lit(1)))
+    database, moved = target.database, materialize(ids.select("id_alumno"))
     (ids_digest,) = moved.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("id_alumno"))))).first()
-    pass_mark = publish.published_pass_mark(database)
+    leavers, pass_mark = KeyList(moved), publish.published_pass_mark(database)
 
     def move(name: str, version: str) -> TableVersion:
         live = database.version(name, version)
-        told_apart = live.rows.withColumn("_row_hash", F.xxhash64(*map(exactly, live.rows.columns)))
-        marked = lookup_join(told_apart, moved, ["id_alumno"], "left", split_by="_row_hash")
-        parted = materialize(marked.drop("_row_hash"), partition_by="_moves")
-        moving, staying = (
-            parted.where(F.col("_moves").isNull() == stays).select(*map(exactly, live.rows.columns))
-            for stays in (False, True)
-        )
+        moving, staying = leavers.split(live.rows)
         archive_of(target, name).append(moving, batch=f"{version.partition('.')[0]}-{ids_digest}")
-        return live if moving.isEmpty() else database.write_tables({name: staying})[0]
+        return live if moving.isEmpty() else database.write_clustered(name, staying)
 
     published = publish.published_versions(database).items()
     tables = in_parallel(target.spark, *(partial(move, name, version) for name, version in published))
     publish.publish(database, tables, pass_mark)
-    documents = student_documents(*map(database.read, schemas.SOURCES), pass_mark)
+    documents = stored_documents(*map(database.read, schemas.SOURCES), pass_mark)
     in_parallel(
         target.spark,
         partial(exports.export_csv, database.read(schemas.FINAL_DATASET), target.csv_export),

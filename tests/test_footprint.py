@@ -5,10 +5,16 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from aulario.operators import joins
+from aulario.plans import publish
+from aulario.plans.archive import archive_of, archive_students
+from aulario.plans.refresh import Target
+from aulario.schemas import ENROLLMENTS, FINAL_DATASET, GRADES, STUDENTS
+from aulario.sinks.catalog import unique_database_name
 from aulario.streaming.activity import SubjectWindows
 from aulario.streaming.alerts import FailingGradeNotices, RiskAlerts
 from aulario.streaming.replay import replay
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, frame, tuples
 
 GRADE_ROWS, STUDENT_ROWS = 30_000, 100
 
@@ -75,3 +81,30 @@ def test_alerts_are_backfilled_without_sorting_the_grades(spark, folder):
 def test_weeks_are_backfilled_without_sorting_the_grades(spark, folder):
     weeks = replay_unbuffered(spark, SubjectWindows(folder))
     assert_rows(weeks.select("asignatura", "grade_rows", "mean_score"), [(name, 10_000, 3.98) for name in "012"])
+
+
+def test_archiving_writes_the_remaining_grades_once_and_shuffles_them_only_for_the_documents(spark, folder):
+    target, roster = Target(spark, folder.path, unique_database_name()), students(spark)
+    enrollments = roster.selectExpr("1L AS fila", "id_alumno", "'2025' AS anio", "'Activa' AS estado", "'M' AS jornada")
+    tables = {STUDENTS: roster, GRADES: grades(spark), ENROLLMENTS: enrollments, FINAL_DATASET: roster}
+    publish.publish(target.database, target.database.write_tables(tables), 3.0)
+    with stages_run(spark) as stages:
+        archive_students(target, frame(spark, "id_alumno string", [("7",)]))
+    assert GRADE_ROWS < sum(stage.outputRecords() for stage in stages) < 1.1 * GRADE_ROWS
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * GRADE_ROWS
+
+    live = target.database.read(GRADES)
+    assert_rows(live, grades(spark).where("id_alumno != '7'"))
+    assert_rows(archive_of(target, GRADES).read(), grades(spark).where("id_alumno = '7'"))
+    span = F.max("_metadata.row_index") - F.min("_metadata.row_index") + 1
+    places = live.groupBy("id_alumno").agg(F.count_distinct("_metadata.file_name"), span)
+    assert set(tuples(places.drop("id_alumno"))) == {(1, GRADE_ROWS // STUDENT_ROWS)}
+
+
+def test_a_split_by_keys_is_exact_when_hashes_collide(spark, either_size, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 1)
+    listed, others = [(str(number),) for number in range(40)], [(None,), *((str(n),) for n in range(40, 200))]
+    keys = joins.KeyList(frame(spark, "word string", [*listed, (None,), ("absent",)]))
+    found, rest = keys.split(frame(spark, "word string", (listed + others) * 5))
+    assert_rows(found, listed * 5)
+    assert_rows(rest, others * 5)
