@@ -73,12 +73,18 @@ def mean_quantiles(student_results: DataFrame) -> DataFrame:
 
 
 def report_cards(students: DataFrame, grades: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
-    """One row per student, year and subject: each term's mean, and the mean of all the year's scores."""
+    """One row per student, year and subject: each term's mean, and the mean of all the year's scores.
+
+    Grades arrive term by term, so a task that summed them as read would hold a card for nearly every row.
+    They are first brought together by student, in partitions of even size that split a hot id.
+    """
     term_means = (
         rounded_average(F.when(F.col("periodo") == term, F.col("nota"))).alias(f"term_{term}")
         for term in TERMS
     )
-    cards = grades.groupBy(*COURSE).agg(*term_means, rounded_average().alias("year_mean"))
+    # Rebalanced by the id itself, a hot id would be kept in one partition for the sake of the grouping.
+    scores = grades.select(*COURSE, "periodo", "nota", F.hash("id_alumno").alias("_student"))
+    cards = scores.hint("rebalance", "_student").groupBy(*COURSE).agg(*term_means, rounded_average().alias("year_mean"))
     return of_known_students(cards, students).withColumn("passed", F.col("year_mean") >= pass_mark)
 
 

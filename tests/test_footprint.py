@@ -5,6 +5,7 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from aulario.analytics.students import report_cards
 from aulario.operators import joins
 from aulario.plans import publish
 from aulario.plans.archive import archive_of, archive_students
@@ -14,7 +15,7 @@ from aulario.sinks.catalog import unique_database_name
 from aulario.streaming.activity import SubjectWindows
 from aulario.streaming.alerts import FailingGradeNotices, RiskAlerts
 from aulario.streaming.replay import replay
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, configured, frame, tuples
 
 GRADE_ROWS, STUDENT_ROWS = 30_000, 100
 
@@ -108,3 +109,13 @@ def test_a_split_by_keys_is_exact_when_hashes_collide(spark, either_size, monkey
     found, rest = keys.split(frame(spark, "word string", (listed + others) * 5))
     assert_rows(found, listed * 5)
     assert_rows(rest, others * 5)
+
+
+def test_report_cards_hold_nothing_while_reading_and_share_out_a_hot_id(spark):
+    of_one_student = grades(spark).withColumn("id_alumno", F.when(F.col("fila") >= 0, "7"))
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}), stages_run(spark) as stages:
+        cards = sorted(tuples(report_cards(students(spark), of_one_student)))
+    assert cards == [("7", "2025", name, 3.98, None, None, None, 3.98, True) for name in "012"]
+    assert [stage.peakExecutionMemory() for stage in stages if stage.inputRecords() == GRADE_ROWS] == [0]
+    (summing,) = (stage for stage in stages if stage.shuffleReadRecords() == GRADE_ROWS)
+    assert summing.shuffleWriteRecords() > len(cards)
