@@ -35,12 +35,26 @@ def archive_of(target: Target, table: str) -> StoredTable:
     return StoredTable(target.folder / "archive" / table)
 
 
-def archive_students(target: Target, ids: DataFrame) -> None:
+def rows_by_id(target: Target) -> DataFrame:
+    """Each id's ``live_rows`` and ``archived_rows``, as read from each published table and its archive."""
+    rows = union_all(
+        table.select(F.lit(name).alias("object_name"), "id_alumno", F.lit(live).alias("live"))
+        for name in publish.TABLES
+        for table, live in ((target.database.read(name), True), (archive_of(target, name).read(), False))
+    )
+    return rows.groupBy("object_name", "id_alumno").agg(
+        F.count_if("live").alias("live_rows"), F.count_if(~F.col("live")).alias("archived_rows")
+    )
+
+
+def archive_students(target: Target, ids: DataFrame) -> DataFrame:
     """Move all published rows of the distinct ``ids``, unchanged, to the archive, and export what remains.
 
     Rows are archived before they leave their table, as a batch named after the table's version and the ids.
     So a call that is cut short loses nothing, and repeating it archives no row twice. A table that holds none
     of the ids isn't written again.
+
+    Returns ``rows_by_id`` after the move. The same counts size the document export and show it the hot ids.
     """
     database, moved = target.database, materialize(ids.select("id_alumno"))
     (ids_digest,) = moved.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("id_alumno"))))).first()
@@ -55,9 +69,12 @@ def archive_students(target: Target, ids: DataFrame) -> None:
     published = publish.published_versions(database).items()
     tables = in_parallel(target.spark, *(partial(move, name, version) for name, version in published))
     publish.publish(database, tables, pass_mark)
-    documents = stored_documents(*map(database.read, schemas.SOURCES), pass_mark)
+    counts = materialize(rows_by_id(target))
+    grade_counts = counts.where(F.col("object_name") == schemas.GRADES).withColumnRenamed("live_rows", "count")
+    documents = stored_documents(*map(database.read, schemas.SOURCES), pass_mark, grade_counts)
     in_parallel(
         target.spark,
         partial(exports.export_csv, database.read(schemas.FINAL_DATASET), target.csv_export),
         partial(exports.export_documents, documents, target.document_export),
     )
+    return counts

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from aulario.catalogue import all_queries
 from aulario.operators.skew import HOT_KEY_ROWS_OPTION
-from aulario.schemas import GRADES
+from aulario.plans import publish
+from aulario.plans.archive import archive_students
+from aulario.plans.refresh import Target
+from aulario.schemas import ENROLLMENTS, FINAL_DATASET, GRADES, STUDENTS
 from aulario.sinks.catalog import Database, unique_database_name
+from aulario.sinks.exports import current_path
 from aulario.sinks.tables import StoredTable
 from aulario.sources.landed import read_table
 from aulario.streaming.runs import ExportMatcher
 from aulario.streaming.summary import LiveStudentSummary
+from tests import test_footprint
 from tests.support import AS_IF_LARGE, configured, tuples
 from tests.test_plans import explained
 from tests.test_sinks import add_up
@@ -62,6 +67,27 @@ def test_the_grades_are_shuffled_by_delivery_only_once(spark, as_if_large, small
     assert "".join(plans).count("Left keys [2]: [lote") == 1
 
 
+def test_documents_scan_the_enrollments_once(spark, either_size, small_data_dir):
+    assert explained(all_queries()["student_documents"](spark, small_data_dir)).count(f"{ENROLLMENTS}.parquet") == 1
+
+
+def test_archiving_counts_the_remaining_grades_once(spark, folder):
+    target, roster = Target(spark, folder.path, unique_database_name()), test_footprint.students(spark)
+    grades = test_footprint.grades(spark).replace({"1": None, "2": "", "3": "unknown"}, subset="id_alumno")
+    enrollments = roster.selectExpr("1L AS fila", "id_alumno", "'2025' AS anio", "'Activa' AS estado", "'M' AS jornada")
+    tables = {STUDENTS: roster, GRADES: grades, ENROLLMENTS: enrollments.limit(0), FINAL_DATASET: roster.union(roster)}
+    publish.publish(target.database, target.database.write_tables(tables), 3.0)
+    with configured(spark, {HOT_KEY_ROWS_OPTION: "100"}), metered(spark) as volume:
+        counts = archive_students(target, roster.where("id_alumno = '7'"))
+    # The grades that move, those that stay, their counts and the documents.
+    assert round(volume.read / test_footprint.GRADE_ROWS) == 4
+    found = {(name, student): rows for name, student, *rows in tuples(counts)}
+    assert found[GRADES, None] == found[GRADES, ""] == found[GRADES, "unknown"] == [300, 0]
+    assert found[GRADES, "7"] == [0, 300] and found[FINAL_DATASET, "7"] == [0, 2]
+    exported = spark.read.json(current_path(target.document_export)).groupBy(F.size("calificaciones")).count()
+    assert dict(tuples(exported)) == {0: 3, 300: 96}
+
+
 def test_merging_one_row_reads_little_of_the_table(spark, folder):
     rows = spark.range(HISTORY, numPartitions=1).selectExpr("string(xxhash64(id)) AS k", "1L AS v")
     table, one = StoredTable(folder, ["k"]), spark.range(1).selectExpr("string(xxhash64(id)) AS k", "2L AS v")
