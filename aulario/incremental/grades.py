grade_corrections_merge: read only the years that a batch touches

Symptom: a batch with more than 64 students read and shuffled every stored score, also those of years it had no grade for.
Evidence: on 6.5 million grades, the second batch shuffled all 3,790,017 stored rows (148 MB) to find the 8,948 with one of its keys, after shuffling its own ids only to learn that they were many.
Fix: current scores are stored by year and then student, and a merge skips the pages of the years its batch lacks; a batch's first rows now tell whether it has too many students to look up one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1119 -> 851 s, shuffle 6.29 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.29 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 645 -> 645 MB; at 6 GB of input CPU 4491 -> 3465 s, shuffle 38.34 -> 30.93 GB, spill 0.23 -> 0.19 GB, read 24.51 -> 21.05 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 729 -> 783 s, shuffle 5.26 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.12 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 645 -> 645 MB.

@@ -7,7 +7,7 @@ from aulario.operators.joins import lookup_join
 from aulario.records import results
 from aulario.records.cleaning import delivery_ceiling, detect_rescale, score_as
 from aulario.settings import DEFAULTS, PASS_MARK, Settings
-from aulario.sinks.tables import StoredTable
+from aulario.sinks.tables import PeriodTable, StoredTable
 from aulario.storage import Folder, materialize
 
 SCORE_KEY = ("id_alumno", "anio", "periodo", "asignatura")
@@ -17,7 +17,7 @@ class CurrentScores:
     """The score that stands for each student, year, term and subject: the last one entered."""
 
     def __init__(self, folder: Folder):
-        self._table = StoredTable(folder, SCORE_KEY)
+        self._table = PeriodTable(folder, SCORE_KEY, period="anio")
 
     def read(self) -> DataFrame:
         """Each standing score with its ``fila``, and the number of ``versions`` seen for its key."""
@@ -34,7 +34,9 @@ class CurrentScores:
 def _last_entered(rows: DataFrame) -> DataFrame:
     # Structs order null first, so a grade without an entry time counts as the earliest.
     winner = F.max(F.struct("registrado", "fila", "nota")).alias("winner")
-    merged = rows.groupBy(*SCORE_KEY).agg(winner, F.sum("versions").alias("versions"))
+    # Grouping in the order in which the table is stored lets one sort serve both.
+    same_key = rows.groupBy("anio", "id_alumno", "periodo", "asignatura")
+    merged = same_key.agg(winner, F.sum("versions").alias("versions"))
     return merged.select(*SCORE_KEY, "winner.*", "versions")
 
 

@@ -1,10 +1,10 @@
 """Parquet tables that can be replaced, appended to and upserted, safely across retries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,11 +57,11 @@ class StoredTable:
 
     def near(self, wanted: DataFrame) -> Column:
         """A filter for the scan that passes at least the rows whose ``sorted_by`` value is in ``wanted``."""
-        sought = wanted.select(self._sorted_by).distinct().take(MAX_SOUGHT_VALUES + 1)
-        if len(sought) > MAX_SOUGHT_VALUES:
-            return F.lit(True)
-        # Parquet would treat a long IN list as the range from its least to its greatest value.
-        return reduce(or_, (F.col(self._sorted_by).eqNullSafe(value) for (value,) in sought), F.lit(False))
+        first = wanted.select(self._sorted_by).take(_PAGE_ROWS)
+        # The first rows settle it if they are all there is, or if they have too many values already.
+        if len(first) < _PAGE_ROWS or len(set(first)) > MAX_SOUGHT_VALUES:
+            return _seek(self._sorted_by, set(first))
+        return _seek_values_of(wanted, self._sorted_by)
 
     def replace(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -164,5 +164,38 @@ class StoredTable:
         return rows
 
 
+class PeriodTable(StoredTable):
+    """A keyed table that grows by ``period``, a key column such as the year.
+
+    Its files are sorted by period before the first key, so even a large batch skips the periods that it lacks.
+    """
+
+    def __init__(self, folder: Folder, keys: Sequence[str], period: str):
+        if period not in keys:
+            raise ValueError(f"the period {period!r} must be one of the keys")
+        super().__init__(folder, keys)
+        self._period = period
+
+    def near(self, wanted: DataFrame) -> Column:
+        """A filter for the scan that passes at least the rows whose period and first key are in ``wanted``."""
+        return _seek_values_of(wanted, self._period) & super().near(wanted)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions(self._period, self._sorted_by)
+        return ordered.write.format("parquet").option("parquet.page.row.count.limit", _PAGE_ROWS)
+
+
+def _seek_values_of(wanted: DataFrame, column: str) -> Column:
+    return _seek(column, wanted.select(column).distinct().take(MAX_SOUGHT_VALUES + 1))
+
+
+def _seek(column: str, sought: Collection[Row]) -> Column:
+    """Whether ``column`` has one of the ``sought`` values; always true if they are too many."""
+    if len(sought) > MAX_SOUGHT_VALUES:
+        return F.lit(True)
+    # Parquet would treat a long IN list as the range from its least to its greatest value.
+    return reduce(or_, (F.col(column).eqNullSafe(value) for (value,) in sought), F.lit(False))
+
+
 def _label(batch: str | int | None) -> str | None:
     return None if batch is None else str(batch)

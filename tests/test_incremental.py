@@ -1,5 +1,6 @@
 """Stored tables must end up the same however their input was split or repeated."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aulario.analytics import reach
@@ -14,7 +15,7 @@ from aulario.records.landed import Records
 from aulario.records.results import CLASS, grade_summary, with_class
 from aulario.schemas import GRADES
 from aulario.sinks.exports import read_document_export
-from aulario.sinks.tables import StoredTable
+from aulario.sinks.tables import MAX_SOUGHT_VALUES, StoredTable
 from aulario.storage import materialize
 from tests.support import assert_matches_sql, assert_rows, frame, tuples
 
@@ -26,6 +27,17 @@ def test_current_scores_do_not_depend_on_the_batches(spark, odd_dir, folder):
     assert_matches_sql(CurrentScores(folder).read(), odd_dir, "grade_corrections_merge")
 
 
+@pytest.mark.parametrize("years", [1, MAX_SOUGHT_VALUES + 1])
+def test_corrections_find_null_and_blank_keys_among_any_number_of_years(spark, folder, years):
+    ddl = "id_alumno string, anio string, periodo string, asignatura string, nota double, fila bigint"
+    keys = [(student, year, None, "") for student in (None, "", "S1") for year in (None, "", *map(str, range(years)))]
+    table = CurrentScores(folder)
+    for batch, copies in enumerate((1, 0, 2)):
+        grades = frame(spark, ddl, [(*key, float(batch), batch) for key in keys] * copies)
+        table.apply(grades.withColumn("registrado", F.lit(None).cast("timestamp_ntz")), batch)
+    assert_rows(table.read(), [(*key, 2.0, 2, 3) for key in keys])
+
+
 def test_an_old_batch_that_is_sent_again_counts_once(spark, odd_dir, folder):
     grades = Records(spark, odd_dir).grades
     for batch in (0, 1, 2, 0):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aulario.catalogue import all_queries
+from aulario.incremental.grades import CurrentScores
 from aulario.operators.skew import HOT_KEY_ROWS_OPTION
 from aulario.plans import publish
 from aulario.plans.archive import archive_students
@@ -97,6 +98,36 @@ def test_merging_one_row_reads_little_of_the_table(spark, folder):
     assert 0 < volume.read < HISTORY / 20 and tuples(table.read().agg(F.count("*"), F.max("v"))) == [(HISTORY, 3)]
 
 
+def test_a_large_batch_is_known_from_its_first_rows(spark, folder):
+    table = StoredTable(folder, ["k"])
+    batch = table.replace(spark.range(HISTORY, numPartitions=1).selectExpr("string(id) AS k"))
+    with metered(spark) as volume:
+        near = table.near(batch)
+    assert 0 < volume.read < HISTORY / 10 and batch.where(near).count() == HISTORY
+
+
+def test_values_behind_a_hot_one_are_sought_too(spark, folder):
+    table = StoredTable(folder, ["k"])
+    rows = table.replace(spark.range(HISTORY, numPartitions=1).selectExpr(f"greatest(id, {HISTORY - 3}) AS k"))
+    assert rows.where(table.near(rows.where(F.col("k") != HISTORY - 2))).count() == HISTORY - 1
+
+
+@pytest.mark.parametrize(("corrections", "share"), [(1, 0.05), (500, 0.2)])
+def test_corrections_read_only_their_own_year(spark, folder, corrections, share):
+    def grades(count, score):
+        key = "string(id % 10000) AS id_alumno", "string(2010 + id DIV 10000) AS anio", "'1' AS periodo"
+        entry = f"{score}D AS nota", f"{score}L AS fila", "timestamp_ntz '2025-03-03' AS registrado"
+        return spark.range(count, numPartitions=1).selectExpr(*key, "'Arte' AS asignatura", *entry)
+
+    table = CurrentScores(folder)
+    table.apply(grades(HISTORY, 2), "history")
+    with metered(spark) as volume:
+        table.apply(grades(corrections, 4), "corrections")
+    assert 0 < volume.read < HISTORY * share
+    standing = table.read().groupBy("nota", "versions").count()
+    assert sorted(tuples(standing)) == [(2.0, 1, HISTORY - corrections), (4.0, 2, corrections)]
+
+
 def test_a_published_table_keeps_a_students_rows_together_and_splits_a_hot_id(spark, folder):
     student = "if(id % 3 = 0, 'hot', string(id % 1000)) AS id_alumno"
     grades = spark.range(HISTORY, numPartitions=8).selectExpr(student, "xxhash64(id) AS fila")
