@@ -1,5 +1,6 @@
 """How many rows jobs read, as counted by Spark's own task metrics."""
 
+import json
 from contextlib import contextmanager, suppress
 from types import SimpleNamespace
 
@@ -13,16 +14,17 @@ from aulario.incremental.grades import CurrentScores
 from aulario.operators.skew import HOT_KEY_ROWS_OPTION
 from aulario.plans import publish
 from aulario.plans.archive import archive_students
-from aulario.plans.refresh import Target
-from aulario.schemas import ENROLLMENTS, FINAL_DATASET, GRADES, STUDENTS
+from aulario.plans.refresh import Run, Target
+from aulario.schemas import ENROLLMENTS, FINAL_DATASET, GRADES, SOURCES, STUDENTS
 from aulario.sinks.catalog import Database, unique_database_name
 from aulario.sinks.exports import current_path
 from aulario.sinks.tables import StoredTable
+from aulario.sources.deliveries import InputFolders
 from aulario.sources.landed import read_table
 from aulario.streaming.runs import ExportMatcher
 from aulario.streaming.summary import LiveStudentSummary
 from tests import test_footprint
-from tests.support import AS_IF_LARGE, configured, tuples
+from tests.support import AS_IF_LARGE, assert_rows, configured, tuples
 from tests.test_plans import explained
 from tests.test_sinks import add_up
 from tests.test_streaming import deliver
@@ -72,6 +74,40 @@ def test_documents_scan_the_enrollments_once(spark, either_size, small_data_dir)
     assert explained(all_queries()["student_documents"](spark, small_data_dir)).count(f"{ENROLLMENTS}.parquet") == 1
 
 
+def transformed_run(spark, path, roster, graded):
+    """A run that has staged the dataset of made-up files, with a grade for each id in ``graded``."""
+    grades = [{"id_alumno": student, "asignatura": "Arte", "nota": 4} for student in graded]
+    texts = "\n".join(["id_alumno,nombre", *(f"{student},Eva" for student in roster)]), json.dumps(grades), "<m/>"
+    for source, text in zip(SOURCES, texts):
+        (path / source).write_text(text)
+    run = Run(Target(spark, str(path / "out"), unique_database_name()), "night")
+    run.extract(InputFolders(*(str(path / source) for source in SOURCES)))
+    run.transform()
+    return run
+
+
+def test_a_run_counts_neither_its_grades_nor_its_dataset_again(spark, as_if_large, tmp_path):
+    run = transformed_run(spark, tmp_path, ["S1", "S1", "S2"], ["S1", "unknown", None] * 1_000)
+    with metered(spark) as volume:
+        assert run.counters()["final_rows"] == 2
+    assert volume.read == 0
+    with test_footprint.stages_run(spark) as stages:
+        assert_rows(run.documents().select("_id", F.size("calificaciones")), [("S1", 1_000), ("S2", 0)])
+    # One pass over the grades, which gathers neither of the hot ids outside the roster.
+    assert [stage.shuffleWriteRecords() for stage in stages if stage.inputRecords() >= 3_000] == [1]
+
+
+@pytest.mark.parametrize(
+    ("roster", "graded"), [([], ["S1"] * 5), (["S1"], []), (["S1"], ["S1"]), (["", "S1", "S1"], [None, " ", "S2"] * 5)]
+)
+def test_a_restarted_run_gives_the_same_documents_and_counters(spark, tmp_path, roster, graded):
+    with configured(spark, {HOT_KEY_ROWS_OPTION: "3"}):
+        run = transformed_run(spark, tmp_path, roster, graded)
+        restarted = Run(run.target, run.run_id)
+        assert run.counters() == restarted.counters() and run.counters()["final_rows"] == len(set(roster))
+        assert_rows(run.documents(), restarted.documents())
+
+
 def test_archiving_counts_the_remaining_grades_once(spark, folder):
     target, roster = Target(spark, folder.path, unique_database_name()), test_footprint.students(spark)
     grades = test_footprint.grades(spark).replace({"1": None, "2": "", "3": "unknown"}, subset="id_alumno")
